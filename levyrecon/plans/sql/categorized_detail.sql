@@ -1,0 +1,5 @@
+SELECT receiving_bank_account_number, receiving_bank_account_name, receiving_bvn,
+       sender_account_number, sender_account_name, sender_bvn, payment_type,
+       date_of_transaction, amount, account_type, account_class, country, le_book, tran_id,
+       part_tran_srl_num, category
+FROM categorized

@@ -1,0 +1,4 @@
+SELECT category, COUNT(*) AS count_txn, CAST(COUNT(*) * 50 AS BIGINT) AS volume_txn,
+       date_of_transaction, week_date
+FROM categorized
+GROUP BY category, date_of_transaction, week_date

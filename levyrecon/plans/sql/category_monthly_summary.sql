@@ -1,0 +1,13 @@
+, daily AS (
+    SELECT category, CAST(COUNT(*) AS DECIMAL(24, 4)) AS count_txn,
+           CAST(COUNT(*) * 50 AS DECIMAL(24, 2)) AS volume_txn, week_date
+    FROM categorized GROUP BY category, week_date
+    UNION ALL
+    SELECT category, count_txn, volume_txn, week_date FROM merchant_rows
+)
+SELECT CAST(date_trunc('month', week_date) AS DATE) AS month, category,
+       CAST(SUM(count_txn) AS DECIMAL(28, 4)) AS count_txn,
+       CAST(SUM(volume_txn) AS DECIMAL(28, 2)) AS volume_txn,
+       COUNT(count_txn) AS days
+FROM daily
+GROUP BY 1, 2

@@ -1,0 +1,6 @@
+SELECT cr_tran_id, cr_part_tran_srl_num, cr_tran_date, cr_value_date, cr_pstd_date,
+       cr_rcre_time, cr_tran_amt, cr_acid, cr_account, cr_account_name, cr_tran_particular,
+       dr_tran_id, dr_part_tran_srl_num, dr_tran_date, dr_value_date, dr_pstd_date,
+       dr_rcre_time, dr_tran_amt, dr_acid, account_type, dr_customer_id, dr_account,
+       dr_account_name, dr_tran_particular
+FROM pairs

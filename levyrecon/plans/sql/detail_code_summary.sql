@@ -1,0 +1,5 @@
+SELECT payment_type, account_type, COUNT(*) AS transaction_count,
+       CAST(COUNT(*) * 50 AS BIGINT) AS levy_amount,
+       CAST(SUM(amount) AS DECIMAL(28, 2)) AS amount, week_date
+FROM detail
+GROUP BY payment_type, account_type, week_date

@@ -1,0 +1 @@
+SELECT tran_date, tran_id, bank_id, source1 FROM funding

@@ -1,0 +1,16 @@
+-- standalone
+SELECT acid, foracid, acct_name, role FROM (
+    SELECT acid, foracid, acct_name,
+           CASE WHEN foracid LIKE 'NGN%2508080' THEN 'LEVY_POOL'
+                WHEN foracid LIKE 'NGN%2509558' OR foracid LIKE 'NGN%2528070'
+                  OR foracid LIKE 'NGN%2528071' OR foracid LIKE 'NGN%2527084'
+                  OR foracid LIKE 'NGN%2508303' OR foracid LIKE 'NGN%1210001'
+                  OR foracid LIKE 'NGN%2508058' OR foracid LIKE 'NGN%2508065'
+                  OR foracid LIKE 'NGN%1931114' OR foracid LIKE 'NGN%1211001'
+                  OR foracid LIKE 'NGN%1614059' OR foracid LIKE 'NGN%1931151'
+                  OR foracid LIKE 'USD%1220433' OR foracid LIKE 'USD%1220434'
+                  OR foracid LIKE 'GBP%1220434' OR foracid LIKE 'GBP%1220432'
+                  OR foracid LIKE 'EUR%1220435' OR foracid LIKE 'EUR%1220432' THEN 'INTERBANK'
+                WHEN foracid = '1022334931' THEN 'MERCHANT_POOL' END AS role
+    FROM account_master
+) WHERE role IS NOT NULL

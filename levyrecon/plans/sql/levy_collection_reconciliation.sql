@@ -1,0 +1,19 @@
+, credited AS (
+    SELECT l.tran_date AS week_date, COUNT(*) AS credited_legs,
+           CAST(SUM(l.tran_amt) AS DECIMAL(28, 2)) AS credited_amount
+    FROM ledger l JOIN account_master a ON a.acid = l.acid
+    WHERE l.part_tran_type = 'C' AND l.pstd_flg = 'Y' AND a.foracid LIKE 'NGN%2508080'
+    GROUP BY l.tran_date
+), reported AS (
+    SELECT week_date, COUNT(*) AS reported_rows FROM detail GROUP BY week_date
+)
+SELECT d.week_date,
+       CAST(COALESCE(c.credited_legs, 0) AS BIGINT) AS credited_legs,
+       CAST(COALESCE(c.credited_amount, 0) AS DECIMAL(28, 2)) AS credited_amount,
+       CAST(COALESCE(r.reported_rows, 0) AS BIGINT) AS reported_rows,
+       CAST(COALESCE(r.reported_rows, 0) * 50 AS DECIMAL(28, 2)) AS reported_amount,
+       CAST(COALESCE(c.credited_amount, 0) - COALESCE(r.reported_rows, 0) * 50
+            AS DECIMAL(28, 2)) AS difference
+FROM run_days d
+LEFT JOIN credited c ON c.week_date = d.week_date
+LEFT JOIN reported r ON r.week_date = d.week_date

@@ -1,0 +1,4 @@
+SELECT category, bank_id, tran_date, tran_id, part_tran_srl_num, part_tran_type, acid,
+       tran_amt, tran_type, tran_sub_type, tran_particular, pstd_user_id, pstd_flg, del_flg,
+       value_date, pstd_date, rcre_time
+FROM merchant

@@ -1,0 +1,10 @@
+, parsed AS (
+    SELECT m.*, regexp_extract(
+               replace(replace(tran_particular, '/', ''), '-019', '-2019'),
+               '(\d{1,2})-(\d{1,2})-(\d{4})', ['d', 'm', 'y']) AS p
+    FROM merchant m
+)
+SELECT tran_date, tran_id, part_tran_srl_num, category, tran_amt, tran_particular,
+       CAST(try_strptime(p.y || '-' || lpad(p.m, 2, '0') || '-' || lpad(p.d, 2, '0'), '%Y-%m-%d')
+            AS DATE) AS settlement_date
+FROM parsed

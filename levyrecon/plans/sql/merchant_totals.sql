@@ -1,0 +1 @@
+SELECT category, count_txn, volume_txn, week_date FROM merchant_rows

@@ -1,0 +1,17 @@
+, parsed AS (
+    SELECT m.*, regexp_extract(
+               replace(replace(tran_particular, '/', ''), '-019', '-2019'),
+               '(\d{1,2})-(\d{1,2})-(\d{4})', ['d', 'm', 'y']) AS p
+    FROM merchant m
+), dated AS (
+    SELECT category, tran_date, tran_amt,
+           CAST(try_strptime(p.y || '-' || lpad(p.m, 2, '0') || '-' || lpad(p.d, 2, '0'), '%Y-%m-%d')
+                AS DATE) AS settlement_date
+    FROM parsed
+)
+SELECT category, settlement_date, COUNT(*) AS legs,
+       CAST(SUM(tran_amt) / 50 AS DECIMAL(24, 4)) AS count_txn,
+       CAST(SUM(tran_amt) AS DECIMAL(24, 2)) AS volume_txn,
+       MIN(tran_date) AS first_tran_date, MAX(tran_date) AS last_tran_date
+FROM dated
+GROUP BY category, settlement_date

@@ -1,0 +1,5 @@
+SELECT tran_date, category, COUNT(*) AS legs,
+       CAST(SUM(tran_amt) / 50 AS DECIMAL(24, 4)) AS count_txn,
+       CAST(SUM(tran_amt) AS DECIMAL(24, 2)) AS volume_txn
+FROM merchant
+GROUP BY tran_date, category

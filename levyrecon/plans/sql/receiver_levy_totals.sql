@@ -1,0 +1,6 @@
+SELECT receiving_bank_account_number, COUNT(*) AS levied_credits,
+       CAST(COUNT(*) * 50 AS BIGINT) AS levy_charged,
+       CAST(SUM(amount) AS DECIMAL(28, 2)) AS amount_received,
+       MIN(date_of_transaction) AS first_date, MAX(date_of_transaction) AS last_date
+FROM detail
+GROUP BY receiving_bank_account_number

@@ -1,0 +1 @@
+SELECT foracid, tran_id, tran_date, part_tran_srl_num, acid FROM matches

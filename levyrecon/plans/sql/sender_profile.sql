@@ -1,0 +1,3 @@
+SELECT foracid, bank_id, tran_date, tran_id, customer_id, account_name, bvn,
+       sender_account_number, sender_bvn
+FROM profiles

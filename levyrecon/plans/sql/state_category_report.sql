@@ -1,0 +1,16 @@
+, rows AS (
+    SELECT k.week_date, k.category, COALESCE(j.state, 'NA') AS state, ac.corp_id
+    FROM categorized k
+    JOIN account_dim dl ON k.receiving_bank_account_number = dl.account_no
+    LEFT JOIN branch_state j
+      ON (CASE WHEN LENGTH(dl.vision_ouc) >= 7 THEN SUBSTR(dl.vision_ouc, 7, 4) END) = j.sol_id
+    JOIN customer_master ac ON dl.customer_id = ac.orgkey AND dl.country = ac.bank_id
+    WHERE dl.country = 'NG' AND dl.le_book = '01'
+)
+SELECT week_date AS datee, state, category,
+       COUNT(CASE WHEN corp_id IS NOT NULL AND corp_id <> '' THEN 1 END) AS corporate,
+       COUNT(CASE WHEN corp_id IS NULL OR corp_id = '' THEN 1 END) AS individual,
+       COUNT(*) AS transaction_count,
+       CAST(COUNT(*) * 50 AS BIGINT) AS cumulative_amount_charged
+FROM rows
+GROUP BY week_date, state, category

@@ -1,0 +1,7 @@
+SELECT week_date AS datee, state,
+       COUNT(CASE WHEN corp_id IS NOT NULL AND corp_id <> '' THEN 1 END) AS corporate,
+       COUNT(CASE WHEN corp_id IS NULL OR corp_id = '' THEN 1 END) AS individual,
+       COUNT(*) AS transaction_count,
+       CAST(COUNT(*) * 50 AS BIGINT) AS cumulative_amount_charged
+FROM state_rows
+GROUP BY week_date, state

@@ -1,0 +1 @@
+SELECT foracid, bank_id, tran_date, tran_id FROM senders

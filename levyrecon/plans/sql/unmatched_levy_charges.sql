@@ -1,0 +1,8 @@
+SELECT DISTINCT p.dr_tran_date, p.dr_tran_id, p.dr_part_tran_srl_num, p.dr_acid,
+       p.dr_account, p.dr_tran_amt, p.dr_pstd_date
+FROM pairs p
+WHERE NOT EXISTS (
+    SELECT 1 FROM levy_register r
+    WHERE r.foracid = p.dr_account AND r.chrg_tran_id = p.dr_tran_id
+      AND CAST(r.coll_date AS DATE) = CAST(p.dr_pstd_date AS DATE) AND r.coll_flg = 'Y'
+)
