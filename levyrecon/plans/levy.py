@@ -118,6 +118,15 @@ class LevyPlan:
             self.category_by_date if by_date is None else by_date, self.merchant_totals, self.cfg
         )
 
+    def use_stage(self, name: str, df: DataFrame) -> None:
+        """Replaces a stage by a stored copy (read back from a table), before later stages use it.
+
+        Reading a stored stage cuts the lineage: later stages recompute from the table.
+        """
+        if name not in type(self).__dict__:
+            raise ValueError(f"unknown stage {name}")
+        self.__dict__[name] = df
+
     def day(self, df: DataFrame, column: str = "week_date") -> DataFrame:
         """Rows of ``df`` that belong to the plan's run dates (a no-op filter for one plan)."""
         return df.where(self.days.contains(column))

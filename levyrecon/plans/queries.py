@@ -300,3 +300,81 @@ def levy_collection_reconciliation(
 def week_dates(df: DataFrame) -> DataFrame:
     """Distinct run dates present in an output (bounded by the number of days)."""
     return df.select("week_date").distinct().where(F.col("week_date").isNotNull())
+
+
+# Jobs that write tables -----------------------------------------------------------------------
+
+
+def _job_dir(spark, job, tables_dir, out_dir):
+    from levyrecon.session import job_dir
+
+    return out_dir or job_dir(spark, job, tables_dir)
+
+
+def daily_levy_run(
+    spark, tables_dir, run_date: DateLike = DEFAULT_RUN_DATE, out_dir: str | None = None,
+    cfg=DEFAULT_CONFIG,
+):
+    """Writes the run date's four outputs and returns how many rows each holds.
+
+    Without ``out_dir`` the tables go to a folder for these inputs under the shared checkpoint
+    folder.
+    """
+    from levyrecon.plans import daily
+
+    out = _job_dir(spark, "daily_levy_run", tables_dir, out_dir)
+    return daily.daily_levy_run(_inputs(spark, tables_dir), out, run_date, cfg)
+
+
+def levy_backfill(
+    spark, tables_dir, start_date=DEFAULT_START, end_date=DEFAULT_END,
+    out_dir: str | None = None, cfg=DEFAULT_CONFIG,
+):
+    """Runs the daily job for every day of the range (resumable); returns the category summaries."""
+    from levyrecon.plans import daily
+
+    out = _job_dir(spark, "levy_backfill", tables_dir, out_dir)
+    return daily.levy_backfill(_inputs(spark, tables_dir), _range(start_date, end_date), out, cfg)
+
+
+def ledger_ingest(spark, tables_dir, out_dir: str | None = None):
+    """Stores the delivered ledger partitioned by day, malformed legs quarantined."""
+    from levyrecon.sources.ledger_store import ingest_ledger
+    from levyrecon.sources.tables import table_path
+
+    out = _job_dir(spark, "ledger_ingest", tables_dir, out_dir)
+    return ingest_ledger(
+        spark, table_path(tables_dir, "ledger"), f"{out}/ledger", f"{out}/ledger_quarantine"
+    )
+
+
+def ledger_stream_ingest(
+    spark, tables_dir, out_dir: str | None = None, file_pattern: str = "ledger*.parquet"
+):
+    """Streams the ledger files of ``tables_dir`` into the day-partitioned store, each leg once."""
+    from levyrecon.sources.ledger_store import read_ledger_store
+    from levyrecon.streaming import ledger_stream as ls
+
+    out = _job_dir(spark, "ledger_stream_ingest", tables_dir, out_dir)
+    stream = ls.ledger_file_stream(spark, tables_dir, file_pattern)
+    query = ls.start_ledger_ingest(
+        stream, f"{out}/ledger", f"{out}/ledger_quarantine", f"{out}/_checkpoint"
+    )
+    ls.run_to_end(query)
+    return read_ledger_store(spark, f"{out}/ledger")
+
+
+def levy_pool_daily_stream(
+    spark, tables_dir, out_dir: str | None = None, file_pattern: str = "ledger*.parquet",
+    cfg=DEFAULT_CONFIG,
+):
+    """Streams the ledger files of ``tables_dir`` into running per-day levy pool totals."""
+    from levyrecon.streaming import ledger_stream as ls
+
+    out = _job_dir(spark, "levy_pool_daily_stream", tables_dir, out_dir)
+    accounts = _inputs(spark, tables_dir).account_master
+    totals = ls.levy_pool_daily_totals(ls.ledger_file_stream(spark, tables_dir, file_pattern), accounts, cfg)
+    ls.run_to_end(ls.start_levy_pool_totals(totals, f"{out}/levy_pool_daily", f"{out}/_checkpoint"))
+    return spark.read.schema(
+        "tran_date date, credited_legs bigint, credited_amount decimal(28,2)"
+    ).parquet(f"{out}/levy_pool_daily")

@@ -1,0 +1,11 @@
+SELECT 'levy_detail' AS output, DATE '$start_date' AS week_date,
+       (SELECT COUNT(*) FROM detail) AS row_count
+UNION ALL
+SELECT 'state_report', DATE '$start_date',
+       (SELECT COUNT(*) FROM (SELECT DISTINCT week_date, state FROM state_rows) s)
+UNION ALL
+SELECT 'category_by_date', DATE '$start_date',
+       (SELECT COUNT(*) FROM (SELECT DISTINCT category, date_of_transaction FROM categorized) c)
+UNION ALL
+SELECT 'category_summary', DATE '$start_date',
+       (SELECT COUNT(DISTINCT category) FROM categorized) + 2

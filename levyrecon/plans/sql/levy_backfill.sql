@@ -1,0 +1,6 @@
+SELECT category, CAST(COUNT(*) AS DECIMAL(24, 4)) AS count_txn,
+       CAST(COUNT(*) * 50 AS DECIMAL(24, 2)) AS volume_txn, week_date
+FROM categorized
+GROUP BY category, week_date
+UNION ALL
+SELECT category, count_txn, volume_txn, week_date FROM merchant_rows

@@ -1,0 +1,29 @@
+, entries AS (
+    SELECT DISTINCT week_date, foracid, tran_id, tran_date, part_tran_srl_num
+    FROM matches WHERE tran_id IS NOT NULL
+), missing AS (
+    SELECT e.* FROM entries e
+    WHERE NOT EXISTS (
+        SELECT 1 FROM detail d
+        WHERE d.week_date = e.week_date AND d.tran_id = e.tran_id
+          AND d.part_tran_srl_num = e.part_tran_srl_num AND d.date_of_transaction = e.tran_date
+          AND d.receiving_bank_account_number = e.foracid)
+)
+SELECT m.foracid, m.tran_id, m.tran_date, m.part_tran_srl_num,
+       CASE WHEN NOT EXISTS (
+                SELECT 1 FROM legs l
+                WHERE l.week_date = m.week_date AND l.part_tran_type = 'C'
+                  AND l.foracid = m.foracid AND l.tran_date = m.tran_date
+                  AND l.tran_id = m.tran_id AND l.part_tran_srl_num = m.part_tran_srl_num)
+            THEN 'NO_CREDIT_LEG'
+            WHEN NOT EXISTS (
+                SELECT 1 FROM account_dim a
+                WHERE a.account_no = m.foracid AND a.country = 'NG' AND a.le_book = '01'
+                  AND a.account_type IN ('CAA', 'ODA', 'SBA'))
+            THEN 'INELIGIBLE_ACCOUNT'
+            WHEN NOT EXISTS (
+                SELECT 1 FROM profiles p
+                WHERE p.week_date = m.week_date AND p.bank_id = 'NG'
+                  AND p.tran_date = m.tran_date AND p.tran_id = m.tran_id)
+            THEN 'NO_SENDER' END AS reason
+FROM missing m

@@ -1,0 +1,11 @@
+SELECT k.date_of_transaction, k.tran_id, k.part_tran_srl_num, k.receiving_bank_account_number,
+       CASE WHEN NOT EXISTS (
+                SELECT 1 FROM account_dim a
+                WHERE a.account_no = k.receiving_bank_account_number
+                  AND a.country = 'NG' AND a.le_book = '01')
+            THEN 'NO_ACCOUNT' ELSE 'NO_CUSTOMER' END AS reason
+FROM detail k
+WHERE NOT EXISTS (
+    SELECT 1 FROM account_dim a
+    JOIN customer_master c ON a.customer_id = c.orgkey AND a.country = c.bank_id
+    WHERE a.account_no = k.receiving_bank_account_number AND a.country = 'NG' AND a.le_book = '01')

@@ -1,0 +1,18 @@
+, named AS (
+    SELECT DISTINCT l.bank_id, l.tran_date, l.tran_id, l.part_tran_srl_num, l.acid,
+           l.part_tran_type, l.pstd_flg, l.del_flg
+    FROM ledger l JOIN transfers x ON l.tran_date = x.tran_date AND l.tran_id = x.tran_id
+), reasons AS (
+    SELECT n.*,
+           CASE WHEN n.pstd_flg IS NULL OR n.pstd_flg <> 'Y' THEN 'UNPOSTED'
+                WHEN n.del_flg = 'Y' THEN 'DELETED'
+                WHEN n.del_flg IS NULL THEN 'DELETE_FLAG_NULL'
+                WHEN NOT EXISTS (
+                    SELECT 1 FROM account_dim a
+                    WHERE a.country = 'NG' AND a.le_book = '01'
+                      AND a.country = n.bank_id AND a.internal_acid = n.acid)
+                THEN 'OUT_OF_SCOPE_ACCOUNT' END AS reason
+    FROM named n
+)
+SELECT DISTINCT bank_id, tran_date, tran_id, part_tran_srl_num, acid, part_tran_type, reason
+FROM reasons WHERE reason IS NOT NULL

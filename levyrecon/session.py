@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the levy jobs rely on; a cluster's own settings win where already set.
@@ -38,9 +41,20 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs that cut lineage or record progress write under it; it must be set by the caller.
+    Jobs that store stages, outputs or progress without an explicit folder write under it. On a
+    cluster it must be set; only a local-mode session without one gets a fresh folder of its own.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        return path
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return path
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="levyrecon-"))
+    return sc.getCheckpointDir()
+
+
+def job_dir(spark: SparkSession, job: str, key: str) -> str:
+    """A folder for one job over one set of inputs, under the shared checkpoint folder."""
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
+    return f"{checkpoint_dir(spark).rstrip('/')}/levyrecon/{job}/{digest}"
