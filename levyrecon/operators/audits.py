@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from levyrecon.config import DEFAULT_CONFIG, LevyConfig
 from levyrecon.functions import rules
 from levyrecon.functions.joins import broadcast_if_small
-from levyrecon.operators.reconcile import collected_register, in_scope_accounts
+from levyrecon.operators.reconcile import (
+    collected_register,
+    in_scope_accounts,
+    ledger_of_transfers,
+    levied_transfers,
+)
 
 REGISTER_COLUMNS = [
     "foracid",
@@ -220,12 +225,7 @@ def transfer_leg_exclusions(
 
     UNPOSTED, DELETED, DELETE_FLAG_NULL, else OUT_OF_SCOPE_ACCOUNT. Repeated legs give one row.
     """
-    transfers = (
-        matches.where(F.col("tran_id").isNotNull())
-        .select("week_date", "tran_date", "tran_id")
-        .distinct()
-    )
-    legs = ledger.join(transfers, ["tran_date", "tran_id"])
+    legs = ledger_of_transfers(ledger, levied_transfers(matches))
     scope = (
         in_scope_accounts(account_dim, cfg)
         .select(F.col("country").alias("bank_id"), F.col("internal_acid").alias("acid"))

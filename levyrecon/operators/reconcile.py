@@ -225,6 +225,30 @@ def in_scope_accounts(account_dim: DataFrame, cfg: LevyConfig = DEFAULT_CONFIG)
     return account_dim.where((F.col("country") == cfg.country) & (F.col("le_book") == cfg.le_book))
 
 
+def levied_transfers(matches: DataFrame) -> DataFrame:
+    """Distinct (week_date, tran_date, tran_id) of the transfers named by register matches."""
+    return (
+        matches.where(F.col("tran_id").isNotNull())
+        .select("week_date", "tran_date", "tran_id")
+        .distinct()
+    )
+
+
+def ledger_of_transfers(ledger: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Ledger rows of the given transfers, one copy per run date that names the transfer.
+
+    The ledger is first bounded to the transfers' date span through one scalar subquery. On a
+    ledger stored by day the bound becomes a partition filter evaluated at run time, so only
+    the few days the transfers fall on are read, not the whole history; the equi-join then
+    picks the exact transfers.
+    """
+    span = transfers.agg(
+        F.struct(F.min("tran_date").alias("lo"), F.max("tran_date").alias("hi"))
+    ).scalar()
+    bounded = ledger.where(F.col("tran_date").between(span.getField("lo"), span.getField("hi")))
+    return bounded.join(transfers, ["tran_date", "tran_id"])
+
+
 def transfer_legs(
     ledger: DataFrame, account_dim: DataFrame, matches: DataFrame, cfg: LevyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -236,14 +260,8 @@ def transfer_legs(
     name its transfer; a leg delivered twice appears twice.
     Columns: week_date, the 16 ledger columns, foracid, cif_id.
     """
-    transfers = (
-        matches.where(F.col("tran_id").isNotNull())
-        .select("week_date", "tran_date", "tran_id")
-        .distinct()
-    )
-    legs = ledger.where((F.col("pstd_flg") == "Y") & (F.col("del_flg") != "Y")).join(
-        transfers, ["tran_date", "tran_id"]
-    )
+    posted = ledger.where((F.col("pstd_flg") == "Y") & (F.col("del_flg") != "Y"))
+    legs = ledger_of_transfers(posted, levied_transfers(matches))
     scope = in_scope_accounts(account_dim, cfg).select(
         F.col("country").alias("bank_id"),
         F.col("internal_acid").alias("acid"),
