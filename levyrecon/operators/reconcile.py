@@ -48,16 +48,20 @@ def levy_pool_accounts(account_master: DataFrame, cfg: LevyConfig = DEFAULT_CONF
 
 
 def charge_credits(
-    ledger: DataFrame, account_master: DataFrame, days: RunDates, cfg: LevyConfig = DEFAULT_CONFIG
+    ledger: DataFrame,
+    account_master: DataFrame,
+    days: RunDates | None,
+    cfg: LevyConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Posted credits of the run dates to a levy pool account, with the pool's number and name.
+    """Posted credits of the run dates (all dates if None) to a levy pool account, with the
+    pool's number and name.
 
     The pool accounts hold a large share of all credits, so they are joined by broadcast (when
     small) and the credits are never shuffled by account.
     """
-    credits = ledger.where(
-        days.contains("tran_date") & (F.col("part_tran_type") == "C") & (F.col("pstd_flg") == "Y")
-    )
+    credits = ledger.where((F.col("part_tran_type") == "C") & (F.col("pstd_flg") == "Y"))
+    if days is not None:
+        credits = credits.where(days.contains("tran_date"))
     return credits.join(levy_pool_accounts(account_master, cfg), "acid")
 
 

@@ -57,8 +57,10 @@ class JobPaths:
     def table(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def stage(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/_stages/{name}"
+    def stage(self, name: str, days: RunDates) -> str:
+        """A stage table of the run over ``days``; a rerun of the same days replaces it whole."""
+        span = f"{days.start.isoformat()}_{days.end.isoformat()}"
+        return f"{self.root.rstrip('/')}/_stages/{name}/days={span}"
 
     @property
     def progress(self) -> str:
@@ -85,20 +87,20 @@ def run_levy_days(
 
     # Audit stage: every charge pair of the run dates.
     sinks.write_stage(
-        plan.charge_pairs.withColumn("week_date", F.col("cr_tran_date")), paths.stage("charge_pairs")
+        plan.charge_pairs.withColumn("week_date", F.col("cr_tran_date")), paths.stage("charge_pairs", days)
     )
     # Register matches, laid out for lookup by transfer (tran_date, tran_id).
     sinks.write_keyed_layout(
-        plan.register_match, paths.stage("register_match"), "week_date", ["tran_date", "tran_id"]
+        plan.register_match, paths.stage("register_match", days), "week_date", ["tran_date", "tran_id"]
     )
     plan.use_stage(
         "register_match",
-        plan.day(sinks.read_day_table(spark, paths.stage("register_match"), REGISTER_MATCH_STAGE)),
+        plan.day(sinks.read_day_table(spark, paths.stage("register_match", days), REGISTER_MATCH_STAGE)),
     )
     # The shared detail join, stored once and read by every output.
-    sinks.write_stage(plan.categorized, paths.stage("categorized"))
+    sinks.write_stage(plan.categorized, paths.stage("categorized", days))
     categorized = plan.day(
-        sinks.read_day_table(spark, paths.stage("categorized"), CATEGORIZED_STAGE)
+        sinks.read_day_table(spark, paths.stage("categorized", days), CATEGORIZED_STAGE)
     )
     detail_days = _present_days(categorized)
 

@@ -55,9 +55,7 @@ def category_monthly_summary(
 def levy_pool_credits_by_day(
     ledger: DataFrame, account_master: DataFrame, days: RunDates | None, cfg: LevyConfig
 ) -> DataFrame:
-    """Posted credits to levy pool accounts per day: legs (repeats count) and amount."""
-    if days is None:
-        days = RunDates.of("0001-01-01", "9999-12-31")
+    """Posted credits to levy pool accounts per day (all days if ``days`` is None)."""
     credits = charge_credits(ledger, account_master, days, cfg)
     return credits.groupBy("tran_date").agg(
         F.count(F.lit(1)).alias("credited_legs"),
