@@ -124,10 +124,20 @@ def levy_detail(categorized: DataFrame) -> DataFrame:
     return categorized.select(*LEVY_DETAIL_COLUMNS)
 
 
-def _receiver_customers(
-    account_dim: DataFrame, customer_master: DataFrame, branch_state: DataFrame, cfg: LevyConfig
+def _with_receiver_state(
+    rows: DataFrame,
+    account_dim: DataFrame,
+    customer_master: DataFrame,
+    branch_state: DataFrame,
+    cfg: LevyConfig,
 ) -> DataFrame:
-    """In-scope accounts with their customer's corporate flag and their branch's state."""
+    """Detail rows joined to their receiving account, its customer and its branch's state.
+
+    The detail rows are the small side, so they are joined first and each large dimension is
+    only probed for the day's receivers (Spark keeps the written join order). Rows without an
+    in-scope account or a customer record drop out; an unknown branch or state gives 'NA'.
+    Adds columns state and is_corporate (corp_id neither NULL nor empty).
+    """
     states = broadcast_if_small(
         branch_state.select(F.col("sol_id").alias("branch_code"), "state"), cfg.broadcast_row_limit
     )
@@ -138,14 +148,13 @@ def _receiver_customers(
         rules.branch_code("vision_ouc", cfg).alias("branch_code"),
     )
     customers = customer_master.select("orgkey", "bank_id", "corp_id")
-    return (
-        accounts.join(customers, ["orgkey", "bank_id"])
+    joined = (
+        rows.join(accounts, "receiving_bank_account_number")
+        .join(customers, ["orgkey", "bank_id"])
         .join(states, "branch_code", "left")
-        .select(
-            "receiving_bank_account_number",
-            F.coalesce(F.col("state"), F.lit("NA")).alias("state"),
-            (F.col("corp_id").isNotNull() & (F.col("corp_id") != "")).alias("is_corporate"),
-        )
+    )
+    return joined.withColumn("state", F.coalesce(F.col("state"), F.lit("NA"))).withColumn(
+        "is_corporate", F.col("corp_id").isNotNull() & (F.col("corp_id") != "")
     )
 
 
@@ -174,9 +183,12 @@ def state_report(
     branch or state reports as 'NA'. Columns: datee, state, corporate, individual,
     transaction_count, cumulative_amount_charged (one row per run date and state).
     """
-    receivers = _receiver_customers(account_dim, customer_master, branch_state, cfg)
-    rows = detail.select("week_date", "receiving_bank_account_number").join(
-        receivers, "receiving_bank_account_number"
+    rows = _with_receiver_state(
+        detail.select("week_date", "receiving_bank_account_number"),
+        account_dim,
+        customer_master,
+        branch_state,
+        cfg,
     )
     counts = _state_counts(rows, ["week_date", "state"], cfg)
     return counts.select(
@@ -197,9 +209,12 @@ def state_category_report(
     cfg: LevyConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """The state report split by channel category; sums over categories give the state report."""
-    receivers = _receiver_customers(account_dim, customer_master, branch_state, cfg)
-    rows = categorized.select("week_date", "receiving_bank_account_number", "category").join(
-        receivers, "receiving_bank_account_number"
+    rows = _with_receiver_state(
+        categorized.select("week_date", "receiving_bank_account_number", "category"),
+        account_dim,
+        customer_master,
+        branch_state,
+        cfg,
     )
     counts = _state_counts(rows, ["week_date", "state", "category"], cfg)
     return counts.select(
@@ -224,21 +239,20 @@ def state_report_gaps(
         F.col("account_no").alias("receiving_bank_account_number"),
         F.col("customer_id").alias("orgkey"),
         F.col("country").alias("bank_id"),
+        F.lit(True).alias("has_account"),
     )
     customers = customer_master.select("orgkey", "bank_id").withColumn("has_customer", F.lit(True))
-    known = accounts.join(customers, ["orgkey", "bank_id"], "left").select(
-        "receiving_bank_account_number",
-        F.coalesce(F.col("has_customer"), F.lit(False)).alias("has_customer"),
+    rows = detail.join(accounts, "receiving_bank_account_number", "left").join(
+        customers, ["orgkey", "bank_id"], "left"
     )
-    rows = detail.join(known, "receiving_bank_account_number", "left")
-    rows = rows.where(F.col("has_customer").isNull() | ~F.col("has_customer"))
+    rows = rows.where(F.col("has_customer").isNull())
     return rows.select(
         "week_date",
         "date_of_transaction",
         "tran_id",
         "part_tran_srl_num",
         "receiving_bank_account_number",
-        F.when(F.col("has_customer").isNull(), F.lit("NO_ACCOUNT"))
+        F.when(F.col("has_account").isNull(), F.lit("NO_ACCOUNT"))
         .otherwise(F.lit("NO_CUSTOMER"))
         .alias("reason"),
     )
