@@ -193,20 +193,33 @@ def levy_register_duplicates(levy_register: DataFrame) -> DataFrame:
 
 
 def levy_register_orphans(
-    levy_register: DataFrame, ledger: DataFrame, run_date_filter: Column
+    levy_register: DataFrame,
+    ledger: DataFrame,
+    run_date_filter: Column,
+    cfg: LevyConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Collected register entries of the run dates whose charge never reached the ledger.
 
     ``run_date_filter`` selects collection days (a Column over ``coll_day``). Any ledger row
-    with the charge's transaction id, on any day, counts as reaching it.
+    with the charge's transaction id, on any day, counts as reaching it. The day's candidate
+    charge ids are broadcast when their size check passes, so the ledger, the largest table,
+    is only probed inside its scan stage and never shuffled; beyond the bound a shuffled join
+    does the same work.
     """
     collected = levy_register.where(F.col("coll_flg") == "Y").withColumn(
         "coll_day", F.to_date("coll_date")
     )
     collected = collected.where(run_date_filter)
-    charges = ledger.select(F.col("tran_id").alias("chrg_tran_id"))
+    candidates = broadcast_if_small(
+        collected.select("chrg_tran_id").distinct(), cfg.broadcast_row_limit
+    )
+    reached = (
+        ledger.select(F.col("tran_id").alias("chrg_tran_id"))
+        .join(candidates, "chrg_tran_id", "left_semi")
+        .distinct()
+    )
     return (
-        collected.join(charges, "chrg_tran_id", "left_anti")
+        collected.join(reached, "chrg_tran_id", "left_anti")
         .select(F.col("coll_day").alias("week_date"), *REGISTER_COLUMNS)
         .distinct()
     )

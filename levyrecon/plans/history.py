@@ -87,7 +87,12 @@ def levy_collection_reconciliation(
     )
     rows = grid.join(credited, "week_date", "left").join(reported, "week_date", "left")
     money = "decimal(28,2)"
-    credited_amount = F.coalesce(F.col("credited_amount"), F.lit(0)).cast(money)
+    # 0.00 for a day without pool credits; NULL stays NULL when credits exist without amounts.
+    credited_amount = (
+        F.when(F.col("credited_legs").isNull(), F.lit(0))
+        .otherwise(F.col("credited_amount"))
+        .cast(money)
+    )
     reported_rows = F.coalesce(F.col("reported_rows"), F.lit(0)).cast("bigint")
     reported_amount = (reported_rows * F.lit(cfg.levy_amount)).cast(money)
     return rows.select(

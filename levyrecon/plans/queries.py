@@ -121,9 +121,10 @@ def levy_register_orphans(
     """Collected register entries of the run date whose charge never reached the ledger."""
     i = _inputs(spark, tables_dir)
     days = RunDates.of(run_date)
-    return audits.levy_register_orphans(i.levy_register, i.ledger, days.contains("coll_day")).drop(
-        "week_date"
+    orphans = audits.levy_register_orphans(
+        i.levy_register, i.ledger, days.contains("coll_day"), cfg
     )
+    return orphans.drop("week_date")
 
 
 def transfer_legs(spark, tables_dir, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG):

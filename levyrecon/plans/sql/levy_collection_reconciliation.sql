@@ -9,11 +9,12 @@
 )
 SELECT d.week_date,
        CAST(COALESCE(c.credited_legs, 0) AS BIGINT) AS credited_legs,
-       CAST(COALESCE(c.credited_amount, 0) AS DECIMAL(28, 2)) AS credited_amount,
+       CAST(CASE WHEN c.credited_legs IS NULL THEN 0 ELSE c.credited_amount END
+            AS DECIMAL(28, 2)) AS credited_amount,
        CAST(COALESCE(r.reported_rows, 0) AS BIGINT) AS reported_rows,
        CAST(COALESCE(r.reported_rows, 0) * 50 AS DECIMAL(28, 2)) AS reported_amount,
-       CAST(COALESCE(c.credited_amount, 0) - COALESCE(r.reported_rows, 0) * 50
-            AS DECIMAL(28, 2)) AS difference
+       CAST(CASE WHEN c.credited_legs IS NULL THEN 0 ELSE c.credited_amount END
+            - COALESCE(r.reported_rows, 0) * 50 AS DECIMAL(28, 2)) AS difference
 FROM run_days d
 LEFT JOIN credited c ON c.week_date = d.week_date
 LEFT JOIN reported r ON r.week_date = d.week_date
