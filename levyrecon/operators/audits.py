@@ -206,9 +206,9 @@ def levy_register_orphans(
     is only probed inside its scan stage and never shuffled; beyond the bound a shuffled join
     does the same work.
     """
-    collected = levy_register.where(F.col("coll_flg") == "Y").withColumn(
-        "coll_day", F.to_date("coll_date")
-    )
+    collected = levy_register.where(F.col("coll_flg") == "Y")
+    if "coll_day" not in collected.columns:
+        collected = collected.withColumn("coll_day", F.to_date("coll_date"))
     collected = collected.where(run_date_filter)
     candidates = broadcast_if_small(
         collected.select("chrg_tran_id").distinct(), cfg.broadcast_row_limit

@@ -9,7 +9,7 @@ or a whole range of days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levyrecon.config import DEFAULT_CONFIG, LevyConfig
@@ -178,11 +178,19 @@ def charge_debits(
 
 
 def collected_register(levy_register: DataFrame) -> DataFrame:
-    """Collected register entries keyed for lookup by (account, charge id, collection day)."""
+    """Collected register entries keyed for lookup by (account, charge id, collection day).
+
+    A register stored by collection day (see ``sources.register_store``) carries the day as its
+    partition column ``coll_day``, which is used directly so that filters on it prune folders.
+    """
+    if "coll_day" in levy_register.columns:
+        coll_day = F.col("coll_day")
+    else:
+        coll_day = F.to_date("coll_date")
     return levy_register.where(F.col("coll_flg") == "Y").select(
         F.col("foracid").alias("reg_account"),
         F.col("chrg_tran_id").alias("reg_charge_id"),
-        F.to_date("coll_date").alias("reg_coll_day"),
+        coll_day.alias("reg_coll_day"),
         "foracid",
         "tran_id",
         F.to_date("tran_date").alias("tran_date"),
@@ -190,7 +198,23 @@ def collected_register(levy_register: DataFrame) -> DataFrame:
     )
 
 
-def register_match(debits: DataFrame, levy_register: DataFrame) -> DataFrame:
+def posting_day_span(ledger: DataFrame, days: RunDates) -> Column:
+    """(lo, hi) of the posting days of the run dates' posted debits, as one scalar subquery.
+
+    Every charge debit is among these debits, so register entries collected outside the span
+    cannot match one. The subquery is a single aggregate over the run dates' ledger slice.
+    """
+    pstd_day = F.to_date("pstd_date")
+    return (
+        _posted_debits(ledger, days)
+        .agg(F.struct(F.min(pstd_day).alias("lo"), F.max(pstd_day).alias("hi")))
+        .scalar()
+    )
+
+
+def register_match(
+    debits: DataFrame, levy_register: DataFrame, coll_day_span: Column | None = None
+) -> DataFrame:
     """Looks each charge debit up in the levy register.
 
     Matches on account number, charge id and collection day = posting day of the debit, with
@@ -207,6 +231,11 @@ def register_match(debits: DataFrame, levy_register: DataFrame) -> DataFrame:
         F.col("acid").alias("dr_acid"),
     ).distinct()
     reg = collected_register(levy_register)
+    if coll_day_span is not None:
+        # Only entries collected on a posting day of the debits can match. On a register stored
+        # by collection day this is a partition filter evaluated at run time.
+        lo, hi = coll_day_span.getField("lo"), coll_day_span.getField("hi")
+        reg = reg.where(F.col("reg_coll_day").between(lo, hi))
     matched = lookups.join(
         reg,
         (lookups.dr_account == reg.reg_account)

@@ -42,7 +42,12 @@ class LevyPlan:
 
     @cached_property
     def register_match(self) -> DataFrame:
-        return reconcile.register_match(self.charge_debits, self.inputs.levy_register)
+        register = self.inputs.levy_register
+        span = None
+        if "coll_day" in register.columns:
+            # A register stored by collection day is pruned to the debits' posting days.
+            span = reconcile.posting_day_span(self.inputs.ledger, self.days)
+        return reconcile.register_match(self.charge_debits, register, span)
 
     # Transfers -------------------------------------------------------------------------
     @cached_property

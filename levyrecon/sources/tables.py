@@ -28,6 +28,13 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, name)
 
 
+def _is_partitioned_by(path: str, column: str) -> bool:
+    """Whether a local or mounted table folder holds ``column=value`` sub-folders."""
+    if not os.path.isdir(path):
+        return False
+    return any(entry.startswith(f"{column}=") for entry in os.listdir(path))
+
+
 @dataclass(frozen=True)
 class LevyInputs:
     """The seven inputs of the levy reconciliation, as lazy DataFrames."""
@@ -42,10 +49,22 @@ class LevyInputs:
 
     @classmethod
     def from_dir(cls, spark: SparkSession, tables_dir: str) -> "LevyInputs":
-        """Loads every input from ``tables_dir`` (one Parquet file or folder per table)."""
-        return cls(
-            **{name: read_table(spark, table_path(tables_dir, name), name) for name in INPUT_SCHEMAS}
-        )
+        """Loads every input from ``tables_dir`` (one Parquet file or folder per table).
+
+        A ledger folder partitioned by ``tran_date`` and a register folder partitioned by
+        ``coll_day`` (as the ingest jobs store them) are read with their partitions, so daily
+        jobs prune to the days they need.
+        """
+        frames = {}
+        for name in INPUT_SCHEMAS:
+            path = table_path(tables_dir, name)
+            if name == "levy_register" and _is_partitioned_by(path, "coll_day"):
+                from levyrecon.sources.register_store import read_register_store
+
+                frames[name] = read_register_store(spark, path)
+            else:
+                frames[name] = read_table(spark, path, name)
+        return cls(**frames)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "LevyInputs":
