@@ -251,13 +251,17 @@ def unmatched_levy_charges(debits: DataFrame, levy_register: DataFrame) -> DataF
 
 
 def transfer_leg_exclusions(
-    ledger: DataFrame, account_dim: DataFrame, matches: DataFrame, cfg: LevyConfig = DEFAULT_CONFIG
+    ledger: DataFrame,
+    account_dim: DataFrame,
+    matches: DataFrame,
+    cfg: LevyConfig = DEFAULT_CONFIG,
+    date_span: Column | None = None,
 ) -> DataFrame:
     """Legs of levied transfers that the detail ignores, with the first reason that holds.
 
     UNPOSTED, DELETED, DELETE_FLAG_NULL, else OUT_OF_SCOPE_ACCOUNT. Repeated legs give one row.
     """
-    legs = ledger_of_transfers(ledger, levied_transfers(matches))
+    legs = ledger_of_transfers(ledger, levied_transfers(matches), date_span)
     scope = (
         in_scope_accounts(account_dim, cfg)
         .select(F.col("country").alias("bank_id"), F.col("internal_acid").alias("acid"))

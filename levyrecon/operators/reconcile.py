@@ -52,6 +52,7 @@ def charge_credits(
     account_master: DataFrame,
     days: RunDates | None,
     cfg: LevyConfig = DEFAULT_CONFIG,
+    pools: DataFrame | None = None,
 ) -> DataFrame:
     """Posted credits of the run dates (all dates if None) to a levy pool account, with the
     pool's number and name.
@@ -62,7 +63,9 @@ def charge_credits(
     credits = ledger.where((F.col("part_tran_type") == "C") & (F.col("pstd_flg") == "Y"))
     if days is not None:
         credits = credits.where(days.contains("tran_date"))
-    return credits.join(levy_pool_accounts(account_master, cfg), "acid")
+    if pools is None:
+        pools = levy_pool_accounts(account_master, cfg)
+    return credits.join(pools, "acid")
 
 
 def _posted_debits(ledger: DataFrame, days: RunDates) -> DataFrame:
@@ -72,7 +75,11 @@ def _posted_debits(ledger: DataFrame, days: RunDates) -> DataFrame:
 
 
 def charge_pairs(
-    ledger: DataFrame, account_master: DataFrame, days: RunDates, cfg: LevyConfig = DEFAULT_CONFIG
+    ledger: DataFrame,
+    account_master: DataFrame,
+    days: RunDates,
+    cfg: LevyConfig = DEFAULT_CONFIG,
+    pools: DataFrame | None = None,
 ) -> DataFrame:
     """Every (levy credit, debit) pair of one charge: same day, transaction and amount.
 
@@ -81,7 +88,7 @@ def charge_pairs(
     twice pairs twice. This is the reconciliation's audit stage; the later steps use
     ``charge_debits``, which finds the same debits without building the pairs.
     """
-    cr = charge_credits(ledger, account_master, days, cfg).select(
+    cr = charge_credits(ledger, account_master, days, cfg, pools).select(
         F.col("tran_id").alias("cr_tran_id"),
         F.col("part_tran_srl_num").alias("cr_part_tran_srl_num"),
         F.col("tran_date").alias("cr_tran_date"),
@@ -148,7 +155,11 @@ def charge_pairs(
 
 
 def charge_debits(
-    ledger: DataFrame, account_master: DataFrame, days: RunDates, cfg: LevyConfig = DEFAULT_CONFIG
+    ledger: DataFrame,
+    account_master: DataFrame,
+    days: RunDates,
+    cfg: LevyConfig = DEFAULT_CONFIG,
+    pools: DataFrame | None = None,
 ) -> DataFrame:
     """Debit rows that take part in at least one charge pair, each row once.
 
@@ -158,7 +169,7 @@ def charge_debits(
     legs a batch charge has. Columns: week_date and the debit's ledger columns plus dr_account.
     """
     credit_keys = (
-        charge_credits(ledger, account_master, days, cfg)
+        charge_credits(ledger, account_master, days, cfg, pools)
         .where(F.col("part_tran_srl_num").isNotNull() & F.col("tran_amt").isNotNull())
         .groupBy("tran_date", "tran_id", "tran_amt")
         .agg(
@@ -267,23 +278,46 @@ def levied_transfers(matches: DataFrame) -> DataFrame:
     )
 
 
-def ledger_of_transfers(ledger: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Ledger rows of the given transfers, one copy per run date that names the transfer.
+def transfer_date_span(levy_register: DataFrame, coll_day_span: Column) -> Column:
+    """(lo, hi) of the transfer days of register entries collected within ``coll_day_span``.
 
-    The ledger is first bounded to the transfers' date span through one scalar subquery. On a
-    ledger stored by day the bound becomes a partition filter evaluated at run time, so only
-    the few days the transfers fall on are read, not the whole history; the equi-join then
-    picks the exact transfers.
+    Every matched entry was collected on a posting day of a charge debit, so the levied
+    transfers of a run fall inside this span. It is one aggregate over the register (pruned to
+    the collection days when the register is stored by day), not a rerun of the matching.
     """
-    span = transfers.agg(
+    reg = collected_register(levy_register).where(
+        F.col("reg_coll_day").between(coll_day_span.getField("lo"), coll_day_span.getField("hi"))
+    )
+    return reg.agg(
         F.struct(F.min("tran_date").alias("lo"), F.max("tran_date").alias("hi"))
     ).scalar()
-    bounded = ledger.where(F.col("tran_date").between(span.getField("lo"), span.getField("hi")))
+
+
+def ledger_of_transfers(
+    ledger: DataFrame, transfers: DataFrame, date_span: Column | None = None
+) -> DataFrame:
+    """Ledger rows of the given transfers, one copy per run date that names the transfer.
+
+    The ledger is first bounded to a span of days holding every transfer, one scalar subquery
+    (``date_span``, or the transfers' own min and max). On a ledger stored by day the bound
+    becomes a partition filter evaluated at run time, so only the few days the transfers fall
+    on are read, not the whole history; the equi-join then picks the exact transfers.
+    """
+    if date_span is None:
+        date_span = transfers.agg(
+            F.struct(F.min("tran_date").alias("lo"), F.max("tran_date").alias("hi"))
+        ).scalar()
+    lo, hi = date_span.getField("lo"), date_span.getField("hi")
+    bounded = ledger.where(F.col("tran_date").between(lo, hi))
     return bounded.join(transfers, ["tran_date", "tran_id"])
 
 
 def transfer_legs(
-    ledger: DataFrame, account_dim: DataFrame, matches: DataFrame, cfg: LevyConfig = DEFAULT_CONFIG
+    ledger: DataFrame,
+    account_dim: DataFrame,
+    matches: DataFrame,
+    cfg: LevyConfig = DEFAULT_CONFIG,
+    date_span: Column | None = None,
 ) -> DataFrame:
     """All posted, undeleted legs of the levied transfers, with in-scope account and customer.
 
@@ -294,7 +328,7 @@ def transfer_legs(
     Columns: week_date, the 16 ledger columns, foracid, cif_id.
     """
     posted = ledger.where((F.col("pstd_flg") == "Y") & (F.col("del_flg") != "Y"))
-    legs = ledger_of_transfers(posted, levied_transfers(matches))
+    legs = ledger_of_transfers(posted, levied_transfers(matches), date_span)
     scope = in_scope_accounts(account_dim, cfg).select(
         F.col("country").alias("bank_id"),
         F.col("internal_acid").alias("acid"),

@@ -68,7 +68,7 @@ class JobPaths:
 
 
 def _present_days(df: DataFrame, column: str = "week_date") -> list[dt.date]:
-    """Run dates that have rows in ``df`` (at most one value per day of the run)."""
+    """Run dates that have rows in ``df`` (at most one value per day of the run, so bounded)."""
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
@@ -97,12 +97,15 @@ def run_levy_days(
         "register_match",
         plan.day(sinks.read_day_table(spark, paths.stage("register_match", days), REGISTER_MATCH_STAGE)),
     )
+    # With the matches stored, the transfer days are bounded from that small stage itself.
+    plan.use_stage("transfer_days", None)
     # The shared detail join, stored once and read by every output.
     sinks.write_stage(plan.categorized, paths.stage("categorized", days))
     categorized = plan.day(
         sinks.read_day_table(spark, paths.stage("categorized", days), CATEGORIZED_STAGE)
     )
-    detail_days = _present_days(categorized)
+    single_day = days.start == days.end
+    detail_days = None if single_day else _present_days(categorized)
 
     detail = reports.levy_detail(categorized)
     sinks.replace_days(detail, paths.table("levy_detail"), all_days, detail_days)
@@ -114,7 +117,7 @@ def run_levy_days(
     written_detail = plan.day(sinks.read_day_table(spark, paths.table("levy_detail"), LEVY_DETAIL))
     state = plan.state_report(written_detail).withColumn("week_date", F.col("datee"))
     sinks.write_csv_per_day(
-        state, paths.table("state_report"), all_days, _present_days(state)
+        state, paths.table("state_report"), all_days, None if single_day else _present_days(state)
     )
     return output_counts(spark, out_dir, days)
 

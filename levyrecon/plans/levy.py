@@ -30,30 +30,49 @@ class LevyPlan:
         self.cfg = cfg
 
     # Charges and register -------------------------------------------------------------
+    @cached_property
+    def levy_pools(self) -> DataFrame:
+        """Levy pool accounts, size-checked once and shared by every stage."""
+        return reconcile.levy_pool_accounts(self.inputs.account_master, self.cfg)
+
     @cached_property
     def charge_pairs(self) -> DataFrame:
         i = self.inputs
-        return reconcile.charge_pairs(i.ledger, i.account_master, self.days, self.cfg)
+        return reconcile.charge_pairs(
+            i.ledger, i.account_master, self.days, self.cfg, self.levy_pools
+        )
 
     @cached_property
     def charge_debits(self) -> DataFrame:
         i = self.inputs
-        return reconcile.charge_debits(i.ledger, i.account_master, self.days, self.cfg)
+        return reconcile.charge_debits(
+            i.ledger, i.account_master, self.days, self.cfg, self.levy_pools
+        )
+
+    @cached_property
+    def posting_days(self):
+        """Scalar (lo, hi) of the posting days of the run dates' posted debits."""
+        return reconcile.posting_day_span(self.inputs.ledger, self.days)
+
+    @cached_property
+    def transfer_days(self):
+        """Scalar (lo, hi) of the days the run's levied transfers can fall on."""
+        return reconcile.transfer_date_span(self.inputs.levy_register, self.posting_days)
 
     @cached_property
     def register_match(self) -> DataFrame:
         register = self.inputs.levy_register
-        span = None
-        if "coll_day" in register.columns:
-            # A register stored by collection day is pruned to the debits' posting days.
-            span = reconcile.posting_day_span(self.inputs.ledger, self.days)
+        # A register stored by collection day is pruned to the debits' posting days.
+        span = self.posting_days if "coll_day" in register.columns else None
         return reconcile.register_match(self.charge_debits, register, span)
 
     # Transfers -------------------------------------------------------------------------
     @cached_property
     def transfer_legs(self) -> DataFrame:
         i = self.inputs
-        return reconcile.transfer_legs(i.ledger, i.account_dim, self.register_match, self.cfg)
+        return reconcile.transfer_legs(
+            i.ledger, i.account_dim, self.register_match, self.cfg, self.transfer_days
+        )
 
     @cached_property
     def debit_summary(self) -> DataFrame:

@@ -138,7 +138,7 @@ def transfer_leg_exclusions(
     """Legs of levied transfers that the detail ignores, with the reason."""
     p = _plan(spark, tables_dir, run_date, cfg)
     return audits.transfer_leg_exclusions(
-        p.inputs.ledger, p.inputs.account_dim, p.register_match, cfg
+        p.inputs.ledger, p.inputs.account_dim, p.register_match, cfg, p.transfer_days
     ).drop("week_date")
 
 
