@@ -11,7 +11,6 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from levyrecon.config import DEFAULT_CONFIG, LevyConfig
 from levyrecon.functions.dates import RunDates
@@ -155,10 +154,3 @@ class LevyPlan:
         """Rows of ``df`` that belong to the plan's run dates (a no-op filter for one plan)."""
         return df.where(self.days.contains(column))
 
-
-def drop_week_date(df: DataFrame) -> DataFrame:
-    return df.drop("week_date")
-
-
-def only_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])

@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from levyrecon.config import DEFAULT_CONFIG, LevyConfig
 from levyrecon.functions.dates import RunDates
@@ -298,11 +297,6 @@ def levy_collection_reconciliation(
     )
 
 
-def week_dates(df: DataFrame) -> DataFrame:
-    """Distinct run dates present in an output (bounded by the number of days)."""
-    return df.select("week_date").distinct().where(F.col("week_date").isNotNull())
-
-
 # Jobs that write tables -----------------------------------------------------------------------
 
 

@@ -135,3 +135,19 @@ def test_jdbc_extract_reads_each_day_once(spark):
         assert sorted(map(tuple, df.collect()), key=repr) == sorted(
             map(tuple, inputs.ledger.collect()), key=repr
         )
+
+
+def test_daily_run_outputs_equal_the_reference_sql_on_odd_tables(spark, scratch):
+    from levyrecon.plans.reference_sql import reference_sql
+    from sqlcheck import assert_same, duck
+
+    path = tables("odd")
+    day = dt.date(2023, 11, 19)
+    daily.daily_levy_run(LevyInputs.from_dir(spark, path), scratch, day)
+    outputs = daily.read_outputs(spark, scratch)
+    con = duck(path)
+    assert_same(outputs["levy_detail"], con, reference_sql("levy_detail", run_date=day))
+    state = outputs["state_report"].drop("week_date")
+    assert_same(state, con, reference_sql("state_report", run_date=day))
+    assert_same(outputs["category_by_date"], con, reference_sql("category_by_date", run_date=day))
+    assert_same(outputs["category_summary"], con, reference_sql("category_summary", run_date=day))
