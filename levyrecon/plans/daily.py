@@ -91,7 +91,10 @@ def run_levy_days(
     )
     # Register matches, laid out for lookup by transfer (tran_date, tran_id).
     sinks.write_keyed_layout(
-        plan.register_match, paths.stage("register_match", days), "week_date", ["tran_date", "tran_id"]
+        plan.register_match,
+        paths.stage("register_match", days),
+        "week_date",
+        ["tran_date", "tran_id", "part_tran_srl_num"],
     )
     plan.use_stage(
         "register_match",

@@ -134,3 +134,19 @@ def merchant_totals_by_settlement_date(
         "first_tran_date",
         "last_tran_date",
     )
+
+
+def levy_charge_lag(inputs: LevyInputs, days: RunDates, cfg: LevyConfig = DEFAULT_CONFIG):
+    """Per run date, matched register entries by days between the transfer and its charge.
+
+    A levy is normally charged the day of the transfer or the day after; a growing tail of
+    later charges points at delayed collection. Entries are the distinct matched register rows
+    of each run date. Columns: week_date, lag_days, entries.
+    """
+    matches = LevyPlan(inputs, days, cfg).register_match.where(F.col("tran_id").isNotNull())
+    entries = matches.select(
+        "week_date", "foracid", "tran_id", "tran_date", "part_tran_srl_num"
+    ).distinct()
+    return entries.groupBy(
+        "week_date", F.datediff("week_date", "tran_date").alias("lag_days")
+    ).agg(F.count(F.lit(1)).alias("entries"))

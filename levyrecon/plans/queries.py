@@ -297,6 +297,13 @@ def levy_collection_reconciliation(
     )
 
 
+def levy_charge_lag(
+    spark, tables_dir, start_date=DEFAULT_START, end_date=DEFAULT_END, cfg=DEFAULT_CONFIG
+):
+    """Matched register entries per run date by days between transfer and charge."""
+    return history.levy_charge_lag(_inputs(spark, tables_dir), _range(start_date, end_date), cfg)
+
+
 # Jobs that write tables -----------------------------------------------------------------------
 
 

@@ -1,0 +1,8 @@
+, entries AS (
+    SELECT DISTINCT week_date, foracid, tran_id, tran_date, part_tran_srl_num
+    FROM matches WHERE tran_id IS NOT NULL
+)
+SELECT week_date, CAST(date_diff('day', tran_date, week_date) AS INTEGER) AS lag_days,
+       COUNT(*) AS entries
+FROM entries
+GROUP BY week_date, date_diff('day', tran_date, week_date)

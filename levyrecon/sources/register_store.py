@@ -22,8 +22,8 @@ def store_levy_register(register: DataFrame, path: str) -> None:
     """
     (
         register.withColumn(COLL_DAY, F.to_date("coll_date"))
-        .repartitionByRange(COLL_DAY, "chrg_tran_id")
-        .sortWithinPartitions(COLL_DAY, "chrg_tran_id")
+        .repartitionByRange(COLL_DAY, "chrg_tran_id", "tran_id", "part_tran_srl_num")
+        .sortWithinPartitions(COLL_DAY, "chrg_tran_id", "tran_id", "part_tran_srl_num")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(COLL_DAY)

@@ -54,8 +54,8 @@ def _ingest_batch(store_path: str, quarantine_path: str):
             known = stored.where(F.col("tran_date").isin(days)).select(*LEG_KEY)
             fresh = fresh.join(known, LEG_KEY, "left_anti")
         (
-            fresh.repartitionByRange("tran_date", "tran_id")
-            .sortWithinPartitions("tran_date", "tran_id")
+            fresh.repartitionByRange("tran_date", "tran_id", "part_tran_srl_num")
+            .sortWithinPartitions("tran_date", "tran_id", "part_tran_srl_num")
             .write.mode("append")
             .partitionBy("tran_date")
             .parquet(store_path)

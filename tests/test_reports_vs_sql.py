@@ -52,6 +52,7 @@ WHOLE = [
 ]
 
 RANGES = [
+    "levy_charge_lag",
     "state_report_history",
     "receiver_levy_totals",
     "category_monthly_summary",
