@@ -346,7 +346,7 @@ def ledger_ingest(spark, tables_dir, out_dir: str | None = None):
 
     out = _job_dir(spark, "ledger_ingest", tables_dir, out_dir)
     return ingest_ledger(
-        spark, table_path(tables_dir, "ledger"), f"{out}/ledger", f"{out}/ledger_quarantine"
+        spark, table_path(tables_dir, "ledger", spark), f"{out}/ledger", f"{out}/ledger_quarantine"
     )
 
 

@@ -20,19 +20,31 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def table_path(tables_dir: str, name: str) -> str:
+def _filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` (local, HDFS, object stores) and the path object."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _filesystem(spark, path)
+    return fs.exists(hpath)
+
+
+def table_path(tables_dir: str, name: str, spark: SparkSession | None = None) -> str:
     """``<dir>/<name>.parquet`` when it exists, else ``<dir>/<name>`` (a partitioned folder)."""
-    file_path = os.path.join(tables_dir, f"{name}.parquet")
-    if os.path.exists(file_path) or "://" in tables_dir:
-        return file_path
-    return os.path.join(tables_dir, name)
+    file_path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    exists = path_exists(spark, file_path) if spark is not None else os.path.exists(file_path)
+    return file_path if exists else f"{tables_dir.rstrip('/')}/{name}"
 
 
-def _is_partitioned_by(path: str, column: str) -> bool:
-    """Whether a local or mounted table folder holds ``column=value`` sub-folders."""
-    if not os.path.isdir(path):
+def is_partitioned_by(spark: SparkSession, path: str, column: str) -> bool:
+    """Whether a table folder holds ``column=value`` sub-folders."""
+    fs, hpath = _filesystem(spark, path)
+    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
         return False
-    return any(entry.startswith(f"{column}=") for entry in os.listdir(path))
+    return any(st.getPath().getName().startswith(f"{column}=") for st in fs.listStatus(hpath))
 
 
 @dataclass(frozen=True)
@@ -57,8 +69,8 @@ class LevyInputs:
         """
         frames = {}
         for name in INPUT_SCHEMAS:
-            path = table_path(tables_dir, name)
-            if name == "levy_register" and _is_partitioned_by(path, "coll_day"):
+            path = table_path(tables_dir, name, spark)
+            if name == "levy_register" and is_partitioned_by(spark, path, "coll_day"):
                 from levyrecon.sources.register_store import read_register_store
 
                 frames[name] = read_register_store(spark, path)
