@@ -2,8 +2,9 @@
 
 One run writes, for each of its run dates, the levy detail table, the state report CSV and the
 two category summaries, replacing that day's earlier rows. The stages the outputs share are
-stored as tables first (charge pairs, register matches, categorized detail), which cuts the
-lineage: a lost executor recomputes from the last stored stage, not from the raw ledger.
+stored as tables first (charge pairs, register matches, transfer legs, categorized detail),
+which cuts the lineage: a lost executor recomputes from the last stored stage, not from the raw
+ledger.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from levyrecon.plans.levy import LevyPlan
 from levyrecon.schemas import (
     CATEGORY_BY_DATE,
     CATEGORY_SUMMARY,
+    LEDGER,
     LEVY_DETAIL,
     STATE_REPORT,
 )
@@ -43,6 +45,15 @@ REGISTER_MATCH_STAGE = T.StructType(
     ]
 )
 
+TRANSFER_LEGS_STAGE = T.StructType(
+    list(LEDGER.fields)
+    + [
+        T.StructField("foracid", T.StringType()),
+        T.StructField("cif_id", T.StringType()),
+        T.StructField("week_date", T.DateType()),
+    ]
+)
+
 CATEGORIZED_STAGE = T.StructType(
     list(LEVY_DETAIL.fields) + [T.StructField("category", T.StringType())]
 )
@@ -102,6 +113,13 @@ def run_levy_days(
     )
     # With the matches stored, the transfer days are bounded from that small stage itself.
     plan.use_stage("transfer_days", None)
+    # Transfer legs feed both the credit side and the sender/funding side of the detail; stored
+    # once, the ledger days are scanned and joined to the accounts only once.
+    sinks.write_stage(plan.transfer_legs, paths.stage("transfer_legs", days))
+    plan.use_stage(
+        "transfer_legs",
+        plan.day(sinks.read_day_table(spark, paths.stage("transfer_legs", days), TRANSFER_LEGS_STAGE)),
+    )
     # The shared detail join, stored once and read by every output.
     sinks.write_stage(plan.categorized, paths.stage("categorized", days))
     categorized = plan.day(
