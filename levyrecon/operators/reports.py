@@ -7,8 +7,6 @@ state, category and code summaries aggregate it, so the detail join runs once pe
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from levyrecon.config import DEFAULT_CONFIG, LevyConfig
 from levyrecon.functions import rules
 from levyrecon.functions.joins import broadcast_if_small
 from levyrecon.operators.reconcile import in_scope_accounts
-from levyrecon.schemas import CATEGORY_SUMMARY, column_names
+from levyrecon.schemas import CATEGORY_SUMMARY
 
 DETAIL_BODY = [
     "receiving_bank_account_number",
@@ -309,24 +307,3 @@ def detail_code_summary(detail: DataFrame, cfg: LevyConfig = DEFAULT_CONFIG) ->
         "payment_type", "account_type", "transaction_count", "levy_amount", "amount", "week_date"
     )
 
-
-def with_run_date(df: DataFrame, run_date: dt.date, column: str = "week_date") -> DataFrame:
-    """Rows of one run date."""
-    return df.where(F.col(column) == F.lit(run_date))
-
-
-__all__ = [
-    "CATEGORIZED_COLUMNS",
-    "LEVY_DETAIL_COLUMNS",
-    "categorized_detail",
-    "category_by_date",
-    "category_summary",
-    "channel_summary",
-    "column_names",
-    "detail_code_summary",
-    "levy_detail",
-    "state_category_report",
-    "state_report",
-    "state_report_gaps",
-    "with_run_date",
-]

@@ -16,7 +16,6 @@ from levyrecon.config import DEFAULT_CONFIG, LevyConfig
 from levyrecon.functions import rules
 from levyrecon.functions.joins import broadcast_if_small
 from levyrecon.operators.ingest import LEG_KEY, first_per_leg, split_legs
-from levyrecon.operators.reconcile import LEDGER_COLUMNS
 from levyrecon.schemas import LEDGER
 from levyrecon.sources.ledger_store import read_ledger_store
 
@@ -127,12 +126,3 @@ def run_to_end(query: StreamingQuery) -> None:
     if query.exception() is not None:
         raise query.exception()
 
-
-__all__ = [
-    "LEDGER_COLUMNS",
-    "ledger_file_stream",
-    "levy_pool_daily_totals",
-    "run_to_end",
-    "start_ledger_ingest",
-    "start_levy_pool_totals",
-]
