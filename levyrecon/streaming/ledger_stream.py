@@ -21,12 +21,21 @@ from levyrecon.sources.ledger_store import read_ledger_store
 
 
 def ledger_file_stream(
-    spark: SparkSession, landing_dir: str, file_pattern: str = "*.parquet", files_per_batch: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    file_pattern: str = "*.parquet",
+    files_per_batch: int | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
-    """Ledger files arriving in ``landing_dir`` (names matching ``file_pattern``), as a stream."""
+    """Ledger files arriving in ``landing_dir`` (names matching ``file_pattern``), as a stream.
+
+    With ``recursive`` the files of delivery sub-folders are read too.
+    """
     reader = spark.readStream.schema(LEDGER).option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(landing_dir)
 
 

@@ -151,3 +151,27 @@ def test_daily_run_outputs_equal_the_reference_sql_on_odd_tables(spark, scratch)
     assert_same(state, con, reference_sql("state_report", run_date=day))
     assert_same(outputs["category_by_date"], con, reference_sql("category_by_date", run_date=day))
     assert_same(outputs["category_summary"], con, reference_sql("category_summary", run_date=day))
+
+
+def test_levy_pool_totals_survive_a_restart_with_late_legs(spark, scratch):
+    inputs = LevyInputs.from_dir(spark, tables("odd"))
+    landing = f"{scratch}/landing"
+    # The first delivery holds November; the second brings every other month, so it carries
+    # legs of days earlier than those already counted (late legs) as well as later days.
+    ledger = inputs.ledger
+    first = ledger.where(F.month("tran_date") == 11)
+    second = ledger.where(F.month("tran_date") != 11)
+    first.write.parquet(f"{landing}/a")
+    table, checkpoint = f"{scratch}/totals", f"{scratch}/ck"
+
+    def run():
+        stream = ls.ledger_file_stream(spark, landing, "*.parquet", recursive=True)
+        totals = ls.levy_pool_daily_totals(stream, inputs.account_master)
+        ls.run_to_end(ls.start_levy_pool_totals(totals, table, checkpoint))
+
+    run()
+    second.write.parquet(f"{landing}/b")
+    run()  # a restart from the saved progress picks up only the new delivery
+    got = sorted(map(tuple, spark.read.parquet(table).collect()))
+    batch = history.levy_pool_credits_by_day(ledger, inputs.account_master, None, DEFAULT_CONFIG)
+    assert got == sorted(map(tuple, batch.collect()))
