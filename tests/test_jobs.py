@@ -1,6 +1,7 @@
 """The jobs that write tables: daily run, backfill, ledger ingest, streams and JDBC extract."""
 
 import datetime as dt
+import os
 import uuid
 
 from pyspark.sql import functions as F
@@ -175,3 +176,27 @@ def test_levy_pool_totals_survive_a_restart_with_late_legs(spark, scratch):
     got = sorted(map(tuple, spark.read.parquet(table).collect()))
     batch = history.levy_pool_credits_by_day(ledger, inputs.account_master, None, DEFAULT_CONFIG)
     assert got == sorted(map(tuple, batch.collect()))
+
+
+def test_csv_report_round_trip_keeps_odd_text(spark, scratch):
+    from levyrecon.schemas import STATE_REPORT
+    from levyrecon.sources import sinks
+
+    day, other = dt.date(2023, 11, 19), dt.date(2023, 11, 20)
+    # Made-up state names with quotes, commas, blanks and non-ASCII letters.
+    rows = [
+        (day, 'Akwa "Ibom"', 1, 0, 1, 50),
+        (day, "Cross, River", 0, 2, 2, 100),
+        (day, "  Lagos  ", 3, 0, 3, 150),
+        (other, "Ògún", 0, 1, 1, 50),
+        (other, None, 0, 1, 1, 50),
+    ]
+    df = spark.createDataFrame(rows, STATE_REPORT).withColumn("week_date", F.col("datee"))
+    sinks.write_csv_per_day(df, f"{scratch}/csv", [day, other], [day, other])
+    back = sinks.read_csv_report(spark, f"{scratch}/csv", STATE_REPORT).drop("week_date")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+    header = open(next(
+        os.path.join(root, f) for root, _, files in os.walk(f"{scratch}/csv/week_date={day}")
+        for f in files if f.endswith(".csv")
+    )).readline().strip()
+    assert header == "DATEE,STATE,CORPORATE,INDIVIDUAL,TRANSACTION_COUNT,CUMULATIVE_AMOUNT_CHARGED"
