@@ -18,11 +18,14 @@ COLL_DAY = "coll_day"
 def store_levy_register(register: DataFrame, path: str) -> None:
     """Writes the register partitioned by collection day, sorted by charge id within a day.
 
-    Only the days present are replaced, so a redelivered day overwrites its earlier copy.
+    Only the days present are replaced, so a redelivered day overwrites its earlier copy. A
+    per-row id ends the range key, so repeated deliveries of one entry can still be split.
     """
     (
         register.withColumn(COLL_DAY, F.to_date("coll_date"))
-        .repartitionByRange(COLL_DAY, "chrg_tran_id", "tran_id", "part_tran_srl_num")
+        .repartitionByRange(
+            COLL_DAY, "chrg_tran_id", "tran_id", "part_tran_srl_num", F.monotonically_increasing_id()
+        )
         .sortWithinPartitions(COLL_DAY, "chrg_tran_id", "tran_id", "part_tran_srl_num")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

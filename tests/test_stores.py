@@ -57,3 +57,40 @@ def test_stored_register_and_ledger_are_pruned_by_day(both):
     filters = [line for line in plan.split("\n") if "PartitionFilters" in line]
     assert any("coll_day" in f and "Subquery" in f for f in filters)
     assert any("tran_date" in f and "Subquery" in f for f in filters)
+
+
+def test_copies_of_one_leg_are_spread_over_several_files(spark, tmp_path):
+    scratch = str(tmp_path)
+    import datetime as dt
+    import os
+    from decimal import Decimal
+
+    from levyrecon.schemas import LEDGER
+
+    day = dt.date(2023, 11, 19)
+    t = dt.datetime(2023, 11, 19, 9)
+    # Made-up legs: one leg delivered 40,000 times next to a few ordinary legs.
+    hot = ("NG", day, "T1", "1", "C", "A1", Decimal("10.00"), "T", "CI", "X", "U", "Y", "N",
+           day, t, t)
+    copies = spark.createDataFrame([hot], LEDGER).crossJoin(spark.range(40000)).drop("id")
+    others = spark.createDataFrame(
+        [("NG", day, f"T{i}", "1", "D", "A2", Decimal("1.00"), "T", "CI", "X", "U", "Y", "N",
+          day, t, t) for i in range(2, 50)],
+        LEDGER,
+    )
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # keep the range partitions as planned, however small
+    try:
+        write_ledger_partitions(copies.unionByName(others).repartition(8), f"{scratch}/ledger")
+    finally:
+        spark.conf.set(key, before)
+    import pyarrow.parquet as pq
+
+    folder = f"{scratch}/ledger/tran_date={day}"
+    files = [os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".parquet")]
+    holding_copies = [f for f in files if "T1" in pq.read_table(f).column("tran_id").to_pylist()]
+    assert len(holding_copies) > 1
+    stored = read_ledger_store(spark, f"{scratch}/ledger")
+    assert stored.where("tran_id = 'T1'").count() == 40000
+    assert stored.count() == 40000 + 48
