@@ -18,16 +18,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _like_pattern(prefix: str, suffix: str) -> str:
+    if not (prefix + suffix).isalnum():
+        raise ValueError(f"account patterns must be letters and digits: {prefix!r} {suffix!r}")
+    return f"{prefix}%{suffix}"
+
+
 def prefix_suffix(value: Column | str, prefix: str, suffix: str) -> Column:
-    """``value LIKE 'prefix%suffix'``: starts with prefix, ends with suffix, no overlap."""
-    v = _col(value)
-    return v.startswith(prefix) & v.endswith(suffix) & (F.length(v) >= len(prefix) + len(suffix))
+    """``value LIKE 'prefix%suffix'``: starts with prefix, ends with suffix, no overlap.
+
+    Catalyst rewrites such a pattern into prefix, suffix and length tests.
+    """
+    return _col(value).like(_like_pattern(prefix, suffix))
 
 
 def any_of(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conditions)
 
 
+def matches_any_pattern(column: str, patterns: tuple[tuple[str, str], ...]) -> Column:
+    """``column LIKE 'p1%s1' OR column LIKE 'p2%s2' ...`` built as one SQL expression."""
+    terms = [f"`{column}` LIKE '{_like_pattern(p, s)}'" for p, s in patterns]
+    return F.expr(" OR ".join(terms))
+
+
 def is_levy_pool(foracid: Column | str, cfg: LevyConfig = DEFAULT_CONFIG) -> Column:
     """Account numbers of levy pool accounts, such as NGN00012508080."""
     return prefix_suffix(foracid, cfg.levy_pool_prefix, cfg.levy_pool_suffix)
@@ -35,6 +49,8 @@ def is_levy_pool(foracid: Column | str, cfg: LevyConfig = DEFAULT_CONFIG) -> Col
 
 def is_interbank(foracid: Column | str, cfg: LevyConfig = DEFAULT_CONFIG) -> Column:
     """Account numbers of interbank settlement accounts (any currency pattern)."""
+    if isinstance(foracid, str):
+        return matches_any_pattern(foracid, cfg.interbank_patterns)
     return any_of([prefix_suffix(foracid, cur, suf) for cur, suf in cfg.interbank_patterns])
 
 
