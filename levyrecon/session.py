@@ -19,18 +19,46 @@ RECOMMENDED_CONF = {
 }
 
 
+MIB = 1024 * 1024
+
+
+def sizing_conf(
+    largest_shuffle_bytes: int, target_partition_bytes: int = 256 * MIB
+) -> dict[str, str]:
+    """Shuffle and scan sizes for a job whose largest shuffle moves ``largest_shuffle_bytes``.
+
+    Shuffles start with enough partitions that each holds about ``target_partition_bytes``
+    (so no task has to spill a huge partition) and adaptive execution coalesces the small ones
+    of lighter stages back to the same size; scans read splits of the same size.
+    """
+    partitions = max(1, -(-largest_shuffle_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+    }
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "levyrecon",
     shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
+    largest_shuffle_bytes: int | None = None,
 ) -> SparkSession:
-    """A session with the recommended settings (the Spark UI stays off)."""
+    """A session with the recommended settings (the Spark UI stays off).
+
+    ``largest_shuffle_bytes`` sizes shuffle partitions and scan splits (see ``sizing_conf``).
+    """
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    if largest_shuffle_bytes is not None:
+        for key, value in sizing_conf(largest_shuffle_bytes).items():
+            builder = builder.config(key, value)
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra_conf or {}).items():

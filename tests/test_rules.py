@@ -105,3 +105,12 @@ def test_day_range_predicates_cover_each_day_once():
             hi = dt.date.fromisoformat(p.split("'")[3])
             covered += [lo + dt.timedelta(days=i) for i in range((hi - lo).days)]
         assert covered == days.days()
+
+
+def test_sizing_conf_targets_partition_size():
+    from levyrecon.session import MIB, sizing_conf
+
+    conf = sizing_conf(100 * 1024 * MIB)  # 100 GiB shuffle
+    assert conf["spark.sql.shuffle.partitions"] == "400"
+    assert conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == str(256 * MIB)
+    assert sizing_conf(1)["spark.sql.shuffle.partitions"] == "1"
