@@ -173,7 +173,7 @@ def dimension_key_audit(
     customer_master: DataFrame,
     cfg: LevyConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Every key value of the reference tables held by more than one row (NULLs equal)."""
+    """Every key value of the dimension tables held by more than one row (NULLs equal)."""
     n = cfg.broadcast_row_limit
     return (
         _key_rows(account_master, "account_master", ["acid"], n)

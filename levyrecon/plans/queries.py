@@ -81,7 +81,7 @@ def account_snapshot_gaps(spark, tables_dir) -> DataFrame:
 
 
 def dimension_key_audit(spark, tables_dir) -> DataFrame:
-    """Key values of the reference tables held by more than one row."""
+    """Key values of the dimension tables held by more than one row."""
     i = _inputs(spark, tables_dir)
     return audits.dimension_key_audit(
         i.account_master, i.account_dim, i.branch_state, i.customer_master
