@@ -97,9 +97,8 @@ def run_levy_days(
     plan = LevyPlan(inputs, days, cfg)
 
     # Audit stage: every charge pair of the run dates.
-    sinks.write_stage(
-        plan.charge_pairs.withColumn("week_date", F.col("cr_tran_date")), paths.stage("charge_pairs", days)
-    )
+    pairs = plan.charge_pairs.withColumn("week_date", F.col("cr_tran_date"))
+    sinks.write_stage(pairs, paths.stage("charge_pairs", days))
     # Register matches, laid out for lookup by transfer (tran_date, tran_id).
     sinks.write_keyed_layout(
         plan.register_match,
@@ -107,19 +106,19 @@ def run_levy_days(
         "week_date",
         ["tran_date", "tran_id", "part_tran_srl_num"],
     )
-    plan.use_stage(
-        "register_match",
-        plan.day(sinks.read_day_table(spark, paths.stage("register_match", days), REGISTER_MATCH_STAGE)),
+    stored_matches = sinks.read_day_table(
+        spark, paths.stage("register_match", days), REGISTER_MATCH_STAGE
     )
+    plan.use_stage("register_match", plan.day(stored_matches))
     # With the matches stored, the transfer days are bounded from that small stage itself.
     plan.use_stage("transfer_days", None)
     # Transfer legs feed both the credit side and the sender/funding side of the detail; stored
     # once, the ledger days are scanned and joined to the accounts only once.
     sinks.write_stage(plan.transfer_legs, paths.stage("transfer_legs", days))
-    plan.use_stage(
-        "transfer_legs",
-        plan.day(sinks.read_day_table(spark, paths.stage("transfer_legs", days), TRANSFER_LEGS_STAGE)),
+    stored_legs = sinks.read_day_table(
+        spark, paths.stage("transfer_legs", days), TRANSFER_LEGS_STAGE
     )
+    plan.use_stage("transfer_legs", plan.day(stored_legs))
     # The shared detail join, stored once and read by every output.
     sinks.write_stage(plan.categorized, paths.stage("categorized", days))
     categorized = plan.day(
@@ -135,7 +134,9 @@ def run_levy_days(
     summary = plan.category_summary(by_date)
     sinks.replace_days(summary, paths.table("category_summary"), all_days, all_days)
 
-    written_detail = plan.day(sinks.read_day_table(spark, paths.table("levy_detail"), LEVY_DETAIL))
+    written_detail = plan.day(
+        sinks.read_day_table(spark, paths.table("levy_detail"), LEVY_DETAIL)
+    )
     state = plan.state_report(written_detail).withColumn("week_date", F.col("datee"))
     sinks.write_csv_per_day(
         state, paths.table("state_report"), all_days, None if single_day else _present_days(state)

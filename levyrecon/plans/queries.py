@@ -30,7 +30,7 @@ def _inputs(spark: SparkSession, tables_dir: str) -> LevyInputs:
     return LevyInputs.from_dir(spark, tables_dir)
 
 
-def _plan(spark, tables_dir, run_date, cfg) -> LevyPlan:
+def _plan(spark: SparkSession, tables_dir: str, run_date, cfg) -> LevyPlan:
     return LevyPlan(_inputs(spark, tables_dir), RunDates.of(run_date), cfg)
 
 
@@ -38,49 +38,65 @@ def _range(start, end) -> RunDates:
     return RunDates.of(start, end)
 
 
-# Reference tables --------------------------------------------------------------------------
+# Dimension tables --------------------------------------------------------------------------
 
 
-def leg_payment_type(spark, tables_dir, cfg: LevyConfig = DEFAULT_CONFIG) -> DataFrame:
+def leg_payment_type(
+    spark: SparkSession,
+    tables_dir: str,
+    cfg: LevyConfig = DEFAULT_CONFIG,
+) -> DataFrame:
     """Channel payment type code of every credit leg in the ledger."""
     return audits.leg_payment_types(_inputs(spark, tables_dir).ledger, cfg)
 
 
-def account_type_code(spark, tables_dir, cfg: LevyConfig = DEFAULT_CONFIG) -> DataFrame:
+def account_type_code(
+    spark: SparkSession,
+    tables_dir: str,
+    cfg: LevyConfig = DEFAULT_CONFIG,
+) -> DataFrame:
     """Levy-return account type code of each warehouse account."""
     return audits.account_type_codes(_inputs(spark, tables_dir).account_dim, cfg)
 
 
-def gl_account_roles(spark, tables_dir, cfg: LevyConfig = DEFAULT_CONFIG) -> DataFrame:
+def gl_account_roles(
+    spark: SparkSession,
+    tables_dir: str,
+    cfg: LevyConfig = DEFAULT_CONFIG,
+) -> DataFrame:
     """Office accounts the levy reports depend on, with their role."""
     return audits.gl_account_roles(_inputs(spark, tables_dir).account_master, cfg)
 
 
-def account_branch_state(spark, tables_dir, cfg: LevyConfig = DEFAULT_CONFIG) -> DataFrame:
+def account_branch_state(
+    spark: SparkSession,
+    tables_dir: str,
+    cfg: LevyConfig = DEFAULT_CONFIG,
+) -> DataFrame:
     """Every in-scope account placed in its branch's state."""
     i = _inputs(spark, tables_dir)
     return audits.account_branch_states(i.account_dim, i.branch_state, cfg)
 
 
-def customer_best_bvn(spark, tables_dir) -> DataFrame:
+def customer_best_bvn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One sender and one receiver identity number per customer."""
     from levyrecon.operators.reconcile import customer_best_bvn as best
 
     return best(_inputs(spark, tables_dir).customer_bvn)
 
 
-def customer_bvn_conflicts(spark, tables_dir) -> DataFrame:
+def customer_bvn_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers holding more than one distinct usable identity number."""
     return audits.customer_bvn_conflicts(_inputs(spark, tables_dir).customer_bvn)
 
 
-def account_snapshot_gaps(spark, tables_dir) -> DataFrame:
+def account_snapshot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts missing from one of the two account systems."""
     i = _inputs(spark, tables_dir)
     return audits.account_snapshot_gaps(i.account_master, i.account_dim)
 
 
-def dimension_key_audit(spark, tables_dir) -> DataFrame:
+def dimension_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key values of the dimension tables held by more than one row."""
     i = _inputs(spark, tables_dir)
     return audits.dimension_key_audit(
@@ -88,7 +104,7 @@ def dimension_key_audit(spark, tables_dir) -> DataFrame:
     )
 
 
-def levy_register_duplicates(spark, tables_dir) -> DataFrame:
+def levy_register_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Levy register rows delivered more than once."""
     return audits.levy_register_duplicates(_inputs(spark, tables_dir).levy_register)
 
@@ -96,18 +112,28 @@ def levy_register_duplicates(spark, tables_dir) -> DataFrame:
 # Daily reconciliation stages ------------------------------------------------------------------
 
 
-def charge_pairs(spark, tables_dir, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG):
+def charge_pairs(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: DateLike = DEFAULT_RUN_DATE,
+    cfg=DEFAULT_CONFIG,
+):
     """Each levy pool credit of the run date paired with every debit of the same charge."""
     return _plan(spark, tables_dir, run_date, cfg).charge_pairs
 
 
-def register_match(spark, tables_dir, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG):
+def register_match(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: DateLike = DEFAULT_RUN_DATE,
+    cfg=DEFAULT_CONFIG,
+):
     """Each charge debit looked up in the levy register."""
     return _plan(spark, tables_dir, run_date, cfg).register_match.drop("week_date")
 
 
 def unmatched_levy_charges(
-    spark, tables_dir, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG
+    spark: SparkSession, tables_dir: str, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG
 ):
     """Charge debits of the run date without a collected register entry."""
     p = _plan(spark, tables_dir, run_date, cfg)
@@ -115,7 +141,7 @@ def unmatched_levy_charges(
 
 
 def levy_register_orphans(
-    spark, tables_dir, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG
+    spark: SparkSession, tables_dir: str, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG
 ):
     """Collected register entries of the run date whose charge never reached the ledger."""
     i = _inputs(spark, tables_dir)
@@ -126,13 +152,18 @@ def levy_register_orphans(
     return orphans.drop("week_date")
 
 
-def transfer_legs(spark, tables_dir, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG):
+def transfer_legs(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: DateLike = DEFAULT_RUN_DATE,
+    cfg=DEFAULT_CONFIG,
+):
     """Posted, undeleted, in-scope legs of the levied transfers."""
     return _plan(spark, tables_dir, run_date, cfg).transfer_legs.drop("week_date")
 
 
 def transfer_leg_exclusions(
-    spark, tables_dir, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG
+    spark: SparkSession, tables_dir: str, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG
 ):
     """Legs of levied transfers that the detail ignores, with the reason."""
     p = _plan(spark, tables_dir, run_date, cfg)
@@ -141,38 +172,64 @@ def transfer_leg_exclusions(
     ).drop("week_date")
 
 
-def transfer_sender(spark, tables_dir, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG):
+def transfer_sender(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: DateLike = DEFAULT_RUN_DATE,
+    cfg=DEFAULT_CONFIG,
+):
     """One sender account per levied transfer."""
     return _plan(spark, tables_dir, run_date, cfg).transfer_sender.drop("week_date")
 
 
-def funding_source(spark, tables_dir, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG):
+def funding_source(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: DateLike = DEFAULT_RUN_DATE,
+    cfg=DEFAULT_CONFIG,
+):
     """INTERBANK or OTHERS per levied transfer."""
     return _plan(spark, tables_dir, run_date, cfg).funding_source.drop("week_date")
 
 
-def sender_profile(spark, tables_dir, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG):
+def sender_profile(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: DateLike = DEFAULT_RUN_DATE,
+    cfg=DEFAULT_CONFIG,
+):
     """Sender's customer, name and identity number per levied transfer."""
     return _plan(spark, tables_dir, run_date, cfg).sender_profile.drop("week_date")
 
 
-def levy_detail(spark, tables_dir, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG):
+def levy_detail(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: DateLike = DEFAULT_RUN_DATE,
+    cfg=DEFAULT_CONFIG,
+):
     """The run date's levy detail rows."""
     return _plan(spark, tables_dir, run_date, cfg).levy_detail
 
 
 def levy_detail_exclusions(
-    spark, tables_dir, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG
+    spark: SparkSession, tables_dir: str, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG
 ):
     """Why each matched register entry of the run date produced no detail row."""
     p = _plan(spark, tables_dir, run_date, cfg)
-    return audits.levy_detail_exclusions(
-        p.register_match, p.levy_detail, p.transfer_legs, p.sender_profile, p.inputs.account_dim, cfg
-    ).drop("week_date")
+    exclusions = audits.levy_detail_exclusions(
+        p.register_match,
+        p.levy_detail,
+        p.transfer_legs,
+        p.sender_profile,
+        p.inputs.account_dim,
+        cfg,
+    )
+    return exclusions.drop("week_date")
 
 
 def categorized_detail(
-    spark, tables_dir, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG
+    spark: SparkSession, tables_dir: str, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG
 ):
     """The run date's detail rows with their channel category."""
     return _plan(spark, tables_dir, run_date, cfg).categorized.select(
@@ -180,13 +237,18 @@ def categorized_detail(
     )
 
 
-def state_report(spark, tables_dir, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG):
+def state_report(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: DateLike = DEFAULT_RUN_DATE,
+    cfg=DEFAULT_CONFIG,
+):
     """Detail rows of the run date per receiver's state, corporate and individual."""
     return _plan(spark, tables_dir, run_date, cfg).state_report()
 
 
 def state_report_gaps(
-    spark, tables_dir, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG
+    spark: SparkSession, tables_dir: str, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG
 ):
     """Detail rows of the run date that the state report leaves out."""
     p = _plan(spark, tables_dir, run_date, cfg)
@@ -196,7 +258,7 @@ def state_report_gaps(
 
 
 def state_category_report(
-    spark, tables_dir, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG
+    spark: SparkSession, tables_dir: str, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG
 ):
     """The state report of the run date split by channel category."""
     p = _plan(spark, tables_dir, run_date, cfg)
@@ -207,21 +269,21 @@ def state_category_report(
 
 
 def detail_code_summary(
-    spark, tables_dir, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG
+    spark: SparkSession, tables_dir: str, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG
 ):
     """Detail rows of the run date per payment type and account type code."""
     return reports.detail_code_summary(_plan(spark, tables_dir, run_date, cfg).levy_detail, cfg)
 
 
 def category_by_date(
-    spark, tables_dir, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG
+    spark: SparkSession, tables_dir: str, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG
 ):
     """Categorized detail rows of the run date per category and transfer date."""
     return _plan(spark, tables_dir, run_date, cfg).category_by_date
 
 
 def category_summary(
-    spark, tables_dir, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG
+    spark: SparkSession, tables_dir: str, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG
 ):
     """Channel categories of the run date followed by the two merchant rows."""
     return _plan(spark, tables_dir, run_date, cfg).category_summary()
@@ -230,29 +292,46 @@ def category_summary(
 # Merchant levy --------------------------------------------------------------------------------
 
 
-def merchant_legs(spark, tables_dir, cfg: LevyConfig = DEFAULT_CONFIG) -> DataFrame:
+def merchant_legs(
+    spark: SparkSession,
+    tables_dir: str,
+    cfg: LevyConfig = DEFAULT_CONFIG,
+) -> DataFrame:
     """Posted merchant levy credits of the whole history, tagged by category."""
     i = _inputs(spark, tables_dir)
     return merchants.merchant_legs(i.ledger, i.account_master, cfg)
 
 
-def merchant_settlement_date(spark, tables_dir, cfg: LevyConfig = DEFAULT_CONFIG) -> DataFrame:
+def merchant_settlement_date(
+    spark: SparkSession,
+    tables_dir: str,
+    cfg: LevyConfig = DEFAULT_CONFIG,
+) -> DataFrame:
     """Settlement day written in each merchant levy narration."""
     return merchants.merchant_settlement_dates(merchant_legs(spark, tables_dir, cfg))
 
 
-def merchant_totals(spark, tables_dir, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG):
+def merchant_totals(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: DateLike = DEFAULT_RUN_DATE,
+    cfg=DEFAULT_CONFIG,
+):
     """POS and web merchant levy of the run date (always two rows)."""
     return _plan(spark, tables_dir, run_date, cfg).merchant_totals
 
 
-def merchant_totals_history(spark, tables_dir, cfg: LevyConfig = DEFAULT_CONFIG) -> DataFrame:
+def merchant_totals_history(
+    spark: SparkSession,
+    tables_dir: str,
+    cfg: LevyConfig = DEFAULT_CONFIG,
+) -> DataFrame:
     """Merchant levy per ledger day and category over the whole history."""
     return history.merchant_totals_history(_inputs(spark, tables_dir), cfg)
 
 
 def merchant_totals_by_settlement_date(
-    spark, tables_dir, cfg: LevyConfig = DEFAULT_CONFIG
+    spark: SparkSession, tables_dir: str, cfg: LevyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Merchant levy per narration settlement day and category."""
     return history.merchant_totals_by_settlement_date(_inputs(spark, tables_dir), cfg)
@@ -262,7 +341,11 @@ def merchant_totals_by_settlement_date(
 
 
 def state_report_history(
-    spark, tables_dir, start_date=DEFAULT_START, end_date=DEFAULT_END, cfg=DEFAULT_CONFIG
+    spark: SparkSession,
+    tables_dir: str,
+    start_date=DEFAULT_START,
+    end_date=DEFAULT_END,
+    cfg=DEFAULT_CONFIG,
 ):
     """State reports of every run date in the range, in one job."""
     return history.state_report_history(
@@ -271,7 +354,11 @@ def state_report_history(
 
 
 def receiver_levy_totals(
-    spark, tables_dir, start_date=DEFAULT_START, end_date=DEFAULT_END, cfg=DEFAULT_CONFIG
+    spark: SparkSession,
+    tables_dir: str,
+    start_date=DEFAULT_START,
+    end_date=DEFAULT_END,
+    cfg=DEFAULT_CONFIG,
 ):
     """Levy charged to each receiving account over the range."""
     return history.receiver_levy_totals(
@@ -280,7 +367,11 @@ def receiver_levy_totals(
 
 
 def category_monthly_summary(
-    spark, tables_dir, start_date=DEFAULT_START, end_date=DEFAULT_END, cfg=DEFAULT_CONFIG
+    spark: SparkSession,
+    tables_dir: str,
+    start_date=DEFAULT_START,
+    end_date=DEFAULT_END,
+    cfg=DEFAULT_CONFIG,
 ):
     """Daily category summaries of the range rolled up to months."""
     return history.category_monthly_summary(
@@ -289,7 +380,11 @@ def category_monthly_summary(
 
 
 def levy_collection_reconciliation(
-    spark, tables_dir, start_date=DEFAULT_START, end_date=DEFAULT_END, cfg=DEFAULT_CONFIG
+    spark: SparkSession,
+    tables_dir: str,
+    start_date=DEFAULT_START,
+    end_date=DEFAULT_END,
+    cfg=DEFAULT_CONFIG,
 ):
     """Per day, levy credited to the pools against levy reported in the detail."""
     return history.levy_collection_reconciliation(
@@ -298,7 +393,11 @@ def levy_collection_reconciliation(
 
 
 def levy_charge_lag(
-    spark, tables_dir, start_date=DEFAULT_START, end_date=DEFAULT_END, cfg=DEFAULT_CONFIG
+    spark: SparkSession,
+    tables_dir: str,
+    start_date=DEFAULT_START,
+    end_date=DEFAULT_END,
+    cfg=DEFAULT_CONFIG,
 ):
     """Matched register entries per run date by days between transfer and charge."""
     return history.levy_charge_lag(_inputs(spark, tables_dir), _range(start_date, end_date), cfg)
@@ -307,14 +406,17 @@ def levy_charge_lag(
 # Jobs that write tables -----------------------------------------------------------------------
 
 
-def _job_dir(spark, job, tables_dir, out_dir):
+def _job_dir(spark: SparkSession, job: str, tables_dir: str, out_dir: str | None) -> str:
     from levyrecon.session import job_dir
 
     return out_dir or job_dir(spark, job, tables_dir)
 
 
 def daily_levy_run(
-    spark, tables_dir, run_date: DateLike = DEFAULT_RUN_DATE, out_dir: str | None = None,
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: DateLike = DEFAULT_RUN_DATE,
+    out_dir: str | None = None,
     cfg=DEFAULT_CONFIG,
 ):
     """Writes the run date's four outputs and returns how many rows each holds.
@@ -329,7 +431,7 @@ def daily_levy_run(
 
 
 def levy_backfill(
-    spark, tables_dir, start_date=DEFAULT_START, end_date=DEFAULT_END,
+    spark: SparkSession, tables_dir: str, start_date=DEFAULT_START, end_date=DEFAULT_END,
     out_dir: str | None = None, cfg=DEFAULT_CONFIG,
 ):
     """Runs the daily job for every day of the range (resumable); returns the category summaries."""
@@ -339,7 +441,7 @@ def levy_backfill(
     return daily.levy_backfill(_inputs(spark, tables_dir), _range(start_date, end_date), out, cfg)
 
 
-def ledger_ingest(spark, tables_dir, out_dir: str | None = None):
+def ledger_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
     """Stores the delivered ledger partitioned by day, malformed legs quarantined."""
     from levyrecon.sources.ledger_store import ingest_ledger
     from levyrecon.sources.tables import table_path
@@ -351,7 +453,10 @@ def ledger_ingest(spark, tables_dir, out_dir: str | None = None):
 
 
 def ledger_stream_ingest(
-    spark, tables_dir, out_dir: str | None = None, file_pattern: str = "ledger*.parquet"
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    file_pattern: str = "ledger*.parquet",
 ):
     """Streams the ledger files of ``tables_dir`` into the day-partitioned store, each leg once."""
     from levyrecon.sources.ledger_store import read_ledger_store
@@ -367,7 +472,10 @@ def ledger_stream_ingest(
 
 
 def levy_pool_daily_stream(
-    spark, tables_dir, out_dir: str | None = None, file_pattern: str = "ledger*.parquet",
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    file_pattern: str = "ledger*.parquet",
     cfg=DEFAULT_CONFIG,
 ):
     """Streams the ledger files of ``tables_dir`` into running per-day levy pool totals."""
@@ -375,7 +483,8 @@ def levy_pool_daily_stream(
 
     out = _job_dir(spark, "levy_pool_daily_stream", tables_dir, out_dir)
     accounts = _inputs(spark, tables_dir).account_master
-    totals = ls.levy_pool_daily_totals(ls.ledger_file_stream(spark, tables_dir, file_pattern), accounts, cfg)
+    stream = ls.ledger_file_stream(spark, tables_dir, file_pattern)
+    totals = ls.levy_pool_daily_totals(stream, accounts, cfg)
     ls.run_to_end(ls.start_levy_pool_totals(totals, f"{out}/levy_pool_daily", f"{out}/_checkpoint"))
     return spark.read.schema(
         "tran_date date, credited_legs bigint, credited_amount decimal(28,2)"

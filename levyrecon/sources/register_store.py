@@ -24,7 +24,11 @@ def store_levy_register(register: DataFrame, path: str) -> None:
     (
         register.withColumn(COLL_DAY, F.to_date("coll_date"))
         .repartitionByRange(
-            COLL_DAY, "chrg_tran_id", "tran_id", "part_tran_srl_num", F.monotonically_increasing_id()
+            COLL_DAY,
+            "chrg_tran_id",
+            "tran_id",
+            "part_tran_srl_num",
+            F.monotonically_increasing_id(),
         )
         .sortWithinPartitions(COLL_DAY, "chrg_tran_id", "tran_id", "part_tran_srl_num")
         .write.mode("overwrite")
