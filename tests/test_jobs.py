@@ -200,3 +200,12 @@ def test_csv_report_round_trip_keeps_odd_text(spark, scratch):
         for f in files if f.endswith(".csv")
     )).readline().strip()
     assert header == "DATEE,STATE,CORPORATE,INDIVIDUAL,TRANSACTION_COUNT,CUMULATIVE_AMOUNT_CHARGED"
+
+
+def test_command_line_daily_run(spark, scratch):
+    from levyrecon.__main__ import main
+
+    main(["daily", "--tables", tables("sf0.001"), "--out", scratch, "--run-date", "2023-11-19"])
+    counts = _counts(daily.output_counts(spark, scratch, RunDates.of("2023-11-19")))
+    assert counts[("category_summary", dt.date(2023, 11, 19))] >= 2
+    assert set(o for o, _ in counts) == set(daily.OUTPUTS)
