@@ -223,8 +223,30 @@ def posting_day_span(ledger: DataFrame, days: RunDates) -> Column:
     )
 
 
-def register_match(
-    debits: DataFrame, levy_register: DataFrame, coll_day_span: Column | None = None
+def debit_lookups(debits: DataFrame) -> DataFrame:
+    """Distinct (week_date, account, charge id, posting day, acid) of charge debit rows."""
+    return debits.select(
+        "week_date",
+        "dr_account",
+        F.col("tran_id").alias("dr_tran_id"),
+        F.to_date("pstd_date").alias("dr_pstd_day"),
+        F.col("acid").alias("dr_acid"),
+    ).distinct()
+
+
+def pair_lookups(pairs: DataFrame) -> DataFrame:
+    """The same lookups read from stored charge pairs (with their week_date column)."""
+    return pairs.select(
+        "week_date",
+        "dr_account",
+        "dr_tran_id",
+        F.to_date("dr_pstd_date").alias("dr_pstd_day"),
+        "dr_acid",
+    ).distinct()
+
+
+def match_lookups(
+    lookups: DataFrame, levy_register: DataFrame, coll_day_span: Column | None = None
 ) -> DataFrame:
     """Looks each charge debit up in the levy register.
 
@@ -234,13 +256,6 @@ def register_match(
     repeated legs and batch charges leave no repeats.
     Columns: week_date, foracid, tran_id, tran_date, part_tran_srl_num, acid.
     """
-    lookups = debits.select(
-        "week_date",
-        "dr_account",
-        F.col("tran_id").alias("dr_tran_id"),
-        F.to_date("pstd_date").alias("dr_pstd_day"),
-        F.col("acid").alias("dr_acid"),
-    ).distinct()
     reg = collected_register(levy_register)
     if coll_day_span is not None:
         # Only entries collected on a posting day of the debits can match. On a register stored
@@ -264,6 +279,13 @@ def register_match(
     ).distinct()
 
 
+def register_match(
+    debits: DataFrame, levy_register: DataFrame, coll_day_span: Column | None = None
+) -> DataFrame:
+    """Register matches of the charge debits (see ``match_lookups``)."""
+    return match_lookups(debit_lookups(debits), levy_register, coll_day_span)
+
+
 def in_scope_accounts(account_dim: DataFrame, cfg: LevyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Warehouse account rows of the reporting entity (country and ledger book)."""
     return account_dim.where((F.col("country") == cfg.country) & (F.col("le_book") == cfg.le_book))

@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 
 from levyrecon.config import DEFAULT_CONFIG, LevyConfig
 from levyrecon.functions.dates import RunDates, yesterday
-from levyrecon.operators import reports
+from levyrecon.operators import reconcile, reports
 from levyrecon.plans.levy import LevyPlan
 from levyrecon.schemas import (
     CATEGORY_BY_DATE,
@@ -99,6 +99,17 @@ def run_levy_days(
     # Audit stage: every charge pair of the run dates.
     pairs = plan.charge_pairs.withColumn("week_date", F.col("cr_tran_date"))
     sinks.write_stage(pairs, paths.stage("charge_pairs", days))
+    stored_pairs = plan.day(
+        sinks.read_day_table(spark, paths.stage("charge_pairs", days), pairs.schema)
+    )
+    # The register is looked up for each stored pair, not for a second run of the pairing.
+    lookups = reconcile.pair_lookups(stored_pairs)
+    span = None
+    if "coll_day" in inputs.levy_register.columns:
+        span = lookups.agg(
+            F.struct(F.min("dr_pstd_day").alias("lo"), F.max("dr_pstd_day").alias("hi"))
+        ).scalar()
+    plan.use_stage("register_match", reconcile.match_lookups(lookups, inputs.levy_register, span))
     # Register matches, laid out for lookup by transfer (tran_date, tran_id).
     sinks.write_keyed_layout(
         plan.register_match,
