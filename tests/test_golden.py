@@ -118,3 +118,19 @@ def test_exclusions_explain_every_missing_entry(plan):
 def test_unmatched_charges(plan):
     rows = audits.unmatched_levy_charges(plan.charge_debits, plan.inputs.levy_register).collect()
     assert {r.dr_tran_id for r in rows} == {"S6"}  # its register entry was not collected
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_linear_pairing_equals_all_pairs_on_samples(spark, sample):
+    from conftest import tables
+    from levyrecon.functions.dates import RunDates
+    from levyrecon.sources.tables import LevyInputs
+
+    inputs = LevyInputs.from_dir(spark, tables(sample))
+    month = LevyPlan(inputs, RunDates.of("2023-10-01", "2023-10-31"))
+    pairs = month.charge_pairs
+    assert pairs.count() > month.charge_debits.count()  # batch charges fan out
+    paired = pairs.select("dr_tran_date", "dr_tran_id", "dr_part_tran_srl_num", "dr_acid")
+    linear = month.charge_debits.select("tran_date", "tran_id", "part_tran_srl_num", "acid")
+    paired, linear = paired.distinct(), linear.distinct()
+    assert sorted(map(tuple, paired.collect())) == sorted(map(tuple, linear.collect()))
