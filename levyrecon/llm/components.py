@@ -1,0 +1,36 @@
+"""Connected components of a graph that is too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from levyrecon.llm.frames import stored
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """From edges (a, b), each node with an edge to another as (node, component).
+
+    `component` is the smallest node that can be reached. Every round first ties the larger
+    neighbours of each node to its smallest one, then the smaller ones too, which keeps the
+    components and at least halves the long paths; it ends when all nodes hang on their smallest
+    node directly. Minima are combined before each shuffle, so that a node with very many edges
+    costs one row for each task. Rounds are written to the shared checkpoint folder.
+    """
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = stored(edges.where("a <> b").distinct())
+    state = None
+    while True:
+        both = edges.union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        larger = larger.where("a <> b").distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = stored(smaller.where("a <> b").union(least.select("a", "m")).distinct())
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    roots = edges.select("b", "b")
+    return edges.union(roots).distinct().toDF("node", "component")
