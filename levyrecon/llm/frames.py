@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from levyrecon.session import checkpoint_dir
@@ -48,3 +47,21 @@ def block_of(value: Column, cuts: list[float]) -> Column:
         return F.when(value >= cuts[middle], search(middle + 1, high)).otherwise(search(low, middle))
 
     return search(0, len(cuts))
+
+
+def sums_before(df: DataFrame, by: list[str], value: str, name: str, within: list[str] | None = None) -> DataFrame:
+    """Adds `name`: the sum of `value` over all rows that come before in the order of `by`.
+
+    Even ranges of by[0] are summed on their own and then moved by what the ranges before them hold,
+    so no task sees all rows. With `within`, each of its values starts from 0.
+    """
+    within = within or []
+    block, _ = in_order(df, by[0])
+    df = df.withColumn("_block", block)
+    total = F.coalesce(F.sum(value), F.lit(0))
+    held = df.groupBy(*within, "_block").agg(total.alias("_held"))
+    earlier = Window.partitionBy(*within).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    held = held.select(*within, "_block", F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_base"))
+    own = Window.partitionBy(*within, "_block").orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    df = df.join(F.broadcast(held), [*within, "_block"])  # in_order bounds its rows
+    return df.withColumn(name, F.col("_base") + F.coalesce(F.sum(value).over(own), F.lit(0))).drop("_block", "_base")

@@ -2,15 +2,64 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from levyrecon.llm.frames import sums_before
 from levyrecon.llm.near_duplicates import near_duplicate_groups
+from levyrecon.llm.sentencepieces import decode_pieces, encode_texts, read_model
+from levyrecon.llm.token_files import read_token_files, token_checksums, write_token_files
+from levyrecon.llm.warc import read_archives, write_archives
+from levyrecon.session import checkpoint_dir
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path that no other run uses, in the folder that all executors share."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4()}"
+
+
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups documents whose five-word shingles overlap by at least three quarters."""
     return near_duplicate_groups(table(spark, tables_dir, "documents"))
+
+
+def sentencepiece_round_trip(spark: SparkSession, tables_dir: str, model: str = "piece_bpe_32k.model") -> DataFrame:
+    """Encodes every document, decodes the ids again, and returns digests of both."""
+    data = read_model(tokenizer_file(model))
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = encode_texts(documents, data).drop("text")
+    encoded = encoded.withColumn("last_piece_start", F.try_element_at("piece_starts", F.lit(-1))).drop("piece_starts")
+    return decode_pieces(encoded, data).select(
+        "doc_id",
+        F.size("pieces").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("pieces").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "last_piece_start",
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives every page and returns what the archives say about each."""
+    path = new_folder(spark, "archives")
+    write_archives(table(spark, tables_dir, "pages"), path)
+    return read_archives(spark, path, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def tokenized_documents(spark: SparkSession, tables_dir: str, tokenizer: str = "word_bpe_49k.json", end_id: int = 1) -> DataFrame:
+    """Writes every document's token ids to files and returns where each document lies in the stream of ids."""
+    path = new_folder(spark, "tokens")
+    with open(tokenizer_file(tokenizer), encoding="utf-8") as file:
+        write_token_files(table(spark, tables_dir, "documents"), file.read(), path, end_id)
+    sums = token_checksums(read_token_files(spark, path))
+    return sums_before(sums, ["doc_id"], "n_tokens", "start").select("doc_id", "start", "n_tokens", "ids_crc32")
