@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from levyrecon.session import checkpoint_dir
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What `use` makes of the value, which is computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def stored(df: DataFrame) -> DataFrame:
     """The rows, written once to the shared checkpoint folder and read from there by every later use."""
     checkpoint_dir(df.sparkSession)
@@ -21,32 +29,22 @@ def texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Data
     )
 
 
-def in_order(df: DataFrame, by: str, rows_per_block: int = 20_000, most_blocks: int = 4_000) -> tuple[Column, int]:
-    """A column that numbers even ranges of `by` from 0 upwards, and how many there are.
+def in_blocks(df: DataFrame, by: str, rows_per_block: int = 20_000, most_blocks: int = 10_000) -> DataFrame:
+    """Adds `_block`, which numbers even ranges of `by` in ascending order.
 
     The bounds are approximate quantiles of the whole column, at most `most_blocks` numbers. Equal
-    values share a block; nulls go to block 0.
+    values share a block; nulls share the first.
     """
-    rows = df.count()
-    blocks = max(1, min(most_blocks, -(-rows // rows_per_block)))
+    value = F.coalesce(F.col(by).cast("double"), F.lit(float("-inf")))
+    blocks = max(1, min(most_blocks, -(-df.count() // rows_per_block)))
     at = [k / blocks for k in range(1, blocks)]
-    value = F.col(by).cast("double")
-    cuts = df.agg(F.percentile_approx(value, at, 20 * blocks)).first()[0] if at else None
-    cuts = sorted(set(cuts or []))
+    found = df.agg(F.percentile_approx(value, at, 20 * blocks)).first()[0] if at else None
+    cuts = sorted({cut for cut in found or [] if cut > float("-inf")})
     if not cuts:
-        return F.lit(0), 1
-    return block_of(value, cuts), len(cuts) + 1
-
-
-def block_of(value: Column, cuts: list[float]) -> Column:
-    """How many of the ascending cuts are at or below the value, by binary search; null is 0."""
-    def search(low: int, high: int) -> Column:
-        if low == high:
-            return F.lit(low)
-        middle = (low + high) // 2
-        return F.when(value >= cuts[middle], search(middle + 1, high)).otherwise(search(low, middle))
-
-    return search(0, len(cuts))
+        return df.withColumn("_block", F.lit(0))
+    bounds = [float("-inf"), *cuts, float("inf")]
+    df = Bucketizer(splits=bounds, inputCol="_value", outputCol="_at").transform(df.withColumn("_value", value))
+    return df.withColumn("_block", F.col("_at").cast("int")).drop("_value", "_at")
 
 
 def sums_before(df: DataFrame, by: list[str], value: str, name: str, within: list[str] | None = None) -> DataFrame:
@@ -56,12 +54,11 @@ def sums_before(df: DataFrame, by: list[str], value: str, name: str, within: lis
     so no task sees all rows. With `within`, each of its values starts from 0.
     """
     within = within or []
-    block, _ = in_order(df, by[0])
-    df = df.withColumn("_block", block)
+    df = in_blocks(stored(df), by[0])
     total = F.coalesce(F.sum(value), F.lit(0))
     held = df.groupBy(*within, "_block").agg(total.alias("_held"))
     earlier = Window.partitionBy(*within).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     held = held.select(*within, "_block", F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_base"))
     own = Window.partitionBy(*within, "_block").orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
-    df = df.join(F.broadcast(held), [*within, "_block"])  # in_order bounds its rows
+    df = df.join(F.broadcast(held), [*within, "_block"])  # in_blocks bounds its rows
     return df.withColumn(name, F.col("_base") + F.coalesce(F.sum(value).over(own), F.lit(0))).drop("_block", "_base")

@@ -8,8 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from levyrecon.llm.fingerprints import edited_fingerprints
 from levyrecon.llm.frames import sums_before
 from levyrecon.llm.near_duplicates import near_duplicate_groups
+from levyrecon.llm.personal_data import find_personal_data
 from levyrecon.llm.sentencepieces import decode_pieces, encode_texts, read_model
 from levyrecon.llm.token_files import read_token_files, token_checksums, write_token_files
 from levyrecon.llm.warc import read_archives, write_archives
@@ -63,3 +65,13 @@ def tokenized_documents(spark: SparkSession, tables_dir: str, tokenizer: str = "
         write_token_files(table(spark, tables_dir, "documents"), file.read(), path, end_id)
     sums = token_checksums(read_token_files(spark, path))
     return sums_before(sums, ["doc_id"], "n_tokens", "start").select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints every document, and compares it with an edited form of itself and with its neighbour."""
+    return edited_fingerprints(table(spark, tables_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finds e-mail and IP addresses, card and phone numbers in every document."""
+    return find_personal_data(table(spark, tables_dir, "documents"))
