@@ -8,11 +8,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from levyrecon.llm.decontamination import benchmark_leaks
 from levyrecon.llm.fingerprints import edited_fingerprints
 from levyrecon.llm.frames import sums_before
+from levyrecon.llm.licences import licensed_files
 from levyrecon.llm.near_duplicates import near_duplicate_groups
 from levyrecon.llm.personal_data import find_personal_data
+from levyrecon.llm.quality import held_out, learn_quality, with_quality
 from levyrecon.llm.sentencepieces import decode_pieces, encode_texts, read_model
+from levyrecon.llm.sharding import sharded_documents
 from levyrecon.llm.token_files import read_token_files, token_checksums, write_token_files
 from levyrecon.llm.warc import read_archives, write_archives
 from levyrecon.session import checkpoint_dir
@@ -75,3 +79,28 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finds e-mail and IP addresses, card and phone numbers in every document."""
     return find_personal_data(table(spark, tables_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deals all documents out to eight shards of near equal size."""
+    rows = sharded_documents(table(spark, tables_dir, "documents"))
+    return rows.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def leaked_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finds the documents that hold a passage of the benchmark."""
+    return benchmark_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores every document for quality; a third of the labels is kept for judging the scores."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    network = learn_quality(documents, table(spark, tables_dir, "labels").where(~held_out()))
+    scored = with_quality(documents, network)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finds the licence of every document, which lies in the directory of its source and language."""
+    documents = table(spark, tables_dir, "documents")
+    return licensed_files(documents.withColumn("path", F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string"))))
