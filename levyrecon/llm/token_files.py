@@ -45,6 +45,8 @@ class WordTokens(dict):
             raise ValueError("the tokenizer must drop blanks")
         self.folds = normal is not None and normal.normalize_str("AbZ") == "abz"
         self.parts = parts is not None and all(len(parts.pre_tokenize_str(f"ab{chr(t)}")) == 2 for t in TAILS)
+        # Lower-case letters then pass all steps before the model unchanged.
+        self.plain = self.folds and self.parts and parts.pre_tokenize_str("abz") == [("abz", (0, 3))]
 
     def ids_of(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -55,6 +57,8 @@ class WordTokens(dict):
             lower = letters.lower() if self.folds else letters
             tail = word[len(letters) :]
             ids = self[lower] + self[tail] if tail and self.parts else self[lower + tail]
+        elif letters.isalpha() and self.plain:
+            ids = b"".join(t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(word.decode()))
         else:
             ids = np.array(self.ids_of(word.decode()), "<u4").tobytes()
         if len(word) <= LONGEST_HELD:
