@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
-WORDS_HELD, LONGEST_HELD = 800_000, 64
+WORDS_HELD, LONGEST_HELD = 500_000, 64
+ROWS = 500  # handled and returned at once
 
 
 def character_map(compiled: bytes) -> dict[bytes, bytes]:
@@ -140,6 +141,13 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
+def slices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in frames of at most ROWS."""
+    for frame in frames:
+        for start in range(0, len(frame), ROWS):
+            yield frame.iloc[start : start + ROWS]
+
+
 def encode_texts(df: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
     """Adds `pieces` (ids) and `piece_starts` (byte offsets in the text's UTF-8) to the rows.
 
@@ -149,7 +157,7 @@ def encode_texts(df: DataFrame, model: bytes, text_col: str = "text") -> DataFra
 
     def encoded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(model).encode
-        for frame in frames:
+        for frame in slices(frames):
             found = [encode(text or "") for text in frame[text_col]]
             yield frame.assign(pieces=[f[0] for f in found], piece_starts=[f[1] for f in found])
 
@@ -162,9 +170,8 @@ def decode_pieces(df: DataFrame, model: bytes, pieces_col: str = "pieces", into:
 
     def decoded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        for frame in frames:
-            ids = [[] if p is None else p.tolist() for p in frame[pieces_col]]
-            yield frame.assign(**{into: [library.decode(i) if i else "" for i in ids]})
+        for frame in slices(frames):
+            yield frame.assign(**{into: ["" if p is None or not len(p) else library.decode(p.tolist()) for p in frame[pieces_col]]})
 
     names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name != into)
     return df.drop(into).mapInPandas(decoded, f"{names}, {into} string")
