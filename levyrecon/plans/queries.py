@@ -456,14 +456,14 @@ def ledger_stream_ingest(
     spark: SparkSession,
     tables_dir: str,
     out_dir: str | None = None,
-    file_pattern: str = "ledger*.parquet",
 ):
     """Streams the ledger files of ``tables_dir`` into the day-partitioned store, each leg once."""
     from levyrecon.sources.ledger_store import read_ledger_store
+    from levyrecon.sources.tables import table_path
     from levyrecon.streaming import ledger_stream as ls
 
     out = _job_dir(spark, "ledger_stream_ingest", tables_dir, out_dir)
-    stream = ls.ledger_file_stream(spark, tables_dir, file_pattern)
+    stream = ls.ledger_table_stream(spark, table_path(tables_dir, "ledger", spark))
     query = ls.start_ledger_ingest(
         stream, f"{out}/ledger", f"{out}/ledger_quarantine", f"{out}/_checkpoint"
     )
@@ -475,15 +475,15 @@ def levy_pool_daily_stream(
     spark: SparkSession,
     tables_dir: str,
     out_dir: str | None = None,
-    file_pattern: str = "ledger*.parquet",
     cfg=DEFAULT_CONFIG,
 ):
     """Streams the ledger files of ``tables_dir`` into running per-day levy pool totals."""
+    from levyrecon.sources.tables import read_table, table_path
     from levyrecon.streaming import ledger_stream as ls
 
     out = _job_dir(spark, "levy_pool_daily_stream", tables_dir, out_dir)
-    accounts = _inputs(spark, tables_dir).account_master
-    stream = ls.ledger_file_stream(spark, tables_dir, file_pattern)
+    accounts = read_table(spark, table_path(tables_dir, "account_master", spark), "account_master")
+    stream = ls.ledger_table_stream(spark, table_path(tables_dir, "ledger", spark))
     totals = ls.levy_pool_daily_totals(stream, accounts, cfg)
     ls.run_to_end(ls.start_levy_pool_totals(totals, f"{out}/levy_pool_daily", f"{out}/_checkpoint"))
     return spark.read.schema(

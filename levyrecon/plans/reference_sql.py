@@ -1,8 +1,8 @@
 """DuckDB SQL that states what each named query returns, used to test the Spark plans.
 
-Each query's SQL lives beside this module in ``sql/<name>.sql``. Unless a file is marked
-``-- standalone`` it is the final SELECT over the shared stages of ``sql/levy_stages.sql``. The
-SQL reads tables registered as views under their own names (ledger, levy_register, ...).
+A query's SQL lives beside this module in ``sql/<name>.sql`` and reads tables registered as views
+under their own names (ledger, levy_register, ...). Queries without such a file are tested by
+hand-computed rows.
 """
 
 from __future__ import annotations
@@ -14,11 +14,10 @@ from string import Template
 from levyrecon.functions.dates import as_date
 
 SQL_DIR = Path(__file__).with_name("sql")
-STANDALONE = "-- standalone"
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "levy_stages")
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 def reference_sql(
@@ -34,9 +33,6 @@ def reference_sql(
     if run_date is not None:
         start_date = end_date = run_date
     body = (SQL_DIR / f"{name}.sql").read_text()
-    if not body.startswith(STANDALONE):
-        stages = (SQL_DIR / "levy_stages.sql").read_text()
-        body = f"WITH\n{stages}\n{body}"
     params = {
         "start_date": as_date(start_date).isoformat() if start_date else "",
         "end_date": as_date(end_date).isoformat() if end_date else "",

@@ -1,4 +1,3 @@
--- standalone
 SELECT a.account_no, a.customer_id,
        CASE WHEN LENGTH(a.vision_ouc) >= 7 THEN SUBSTR(a.vision_ouc, 7, 4) END AS branch_code,
        COALESCE(b.state, 'NA') AS state

@@ -1,4 +1,3 @@
--- standalone
 SELECT 'MISSING_IN_SNAPSHOT' AS gap, m.acid, m.foracid,
        CAST(NULL AS VARCHAR) AS country, CAST(NULL AS VARCHAR) AS le_book
 FROM account_master m

@@ -1,4 +1,3 @@
--- standalone
 SELECT country, le_book, account_no,
        CAST(CASE WHEN currency <> 'NGN' THEN 3
                  WHEN account_type IN ('CAA', 'ODA') THEN 1

@@ -1,4 +1,3 @@
--- standalone
 SELECT customer_id,
        MAX(CASE WHEN UPPER(bvn) <> 'NULL' THEN bvn END) AS sender_bvn,
        MAX(bvn) AS receiver_bvn

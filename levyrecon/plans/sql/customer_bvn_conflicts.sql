@@ -1,4 +1,3 @@
--- standalone
 SELECT customer_id, COUNT(DISTINCT bvn) AS bvn_count, MAX(bvn) AS chosen_bvn,
        MIN(bvn) AS other_bvn
 FROM customer_bvn

@@ -1,4 +1,3 @@
--- standalone
 SELECT 'account_master' AS table_name, COALESCE(acid, '') AS key_value,
        COUNT(*) AS row_count, COUNT(DISTINCT (acid, foracid, acct_name, schm_type, cif_id)) AS distinct_rows
 FROM account_master GROUP BY acid HAVING COUNT(*) >= 2

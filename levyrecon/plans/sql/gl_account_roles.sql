@@ -1,4 +1,3 @@
--- standalone
 SELECT acid, foracid, acct_name, role FROM (
     SELECT acid, foracid, acct_name,
            CASE WHEN foracid LIKE 'NGN%2508080' THEN 'LEVY_POOL'

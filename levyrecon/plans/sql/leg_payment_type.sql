@@ -1,4 +1,3 @@
--- standalone
 SELECT DISTINCT bank_id, tran_date, tran_id, part_tran_srl_num,
        CAST(CASE WHEN pstd_user_id = 'CDCI'
                   AND (UPPER(tran_particular) LIKE 'WEB%' OR UPPER(tran_particular) LIKE 'POS%') THEN 1

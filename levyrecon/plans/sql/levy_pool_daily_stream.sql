@@ -1,4 +1,3 @@
--- standalone
 SELECT l.tran_date, COUNT(*) AS credited_legs,
        CAST(SUM(l.tran_amt) AS DECIMAL(28, 2)) AS credited_amount
 FROM ledger l JOIN account_master a ON a.acid = l.acid

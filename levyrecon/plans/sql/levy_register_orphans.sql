@@ -1,4 +1,3 @@
--- standalone
 SELECT DISTINCT r.foracid, r.tran_id, r.tran_date, r.part_tran_srl_num, r.chrg_tran_id,
        r.coll_date, r.coll_flg
 FROM levy_register r

@@ -32,6 +32,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _filesystem(spark, path)
+    return fs.getFileStatus(hpath).isDirectory()
+
+
 def table_path(tables_dir: str, name: str, spark: SparkSession | None = None) -> str:
     """``<dir>/<name>.parquet`` when it exists, else ``<dir>/<name>`` (a partitioned folder)."""
     file_path = f"{tables_dir.rstrip('/')}/{name}.parquet"

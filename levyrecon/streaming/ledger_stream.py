@@ -18,6 +18,7 @@ from levyrecon.functions.joins import broadcast_if_small
 from levyrecon.operators.ingest import LEG_KEY, first_per_leg, split_legs
 from levyrecon.schemas import LEDGER
 from levyrecon.sources.ledger_store import read_ledger_store
+from levyrecon.sources.tables import is_folder
 
 
 def ledger_file_stream(
@@ -39,6 +40,14 @@ def ledger_file_stream(
     return reader.parquet(landing_dir)
 
 
+def ledger_table_stream(spark: SparkSession, path: str, files_per_batch: int = 64) -> DataFrame:
+    """The ledger at ``path`` as a stream: all files of a folder, with or without day folders, or one file."""
+    if is_folder(spark, path):
+        return ledger_file_stream(spark, path, files_per_batch=files_per_batch)
+    folder, _, name = path.rpartition("/")
+    return ledger_file_stream(spark, folder, name, files_per_batch)
+
+
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return read_ledger_store(spark, path)
@@ -49,7 +58,6 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
 def _ingest_batch(store_path: str, quarantine_path: str):
     def ingest(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
         valid, quarantined = split_legs(batch)
         # Quarantine per batch id: a replayed batch rewrites its own folder, never duplicates.
         quarantined.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
@@ -58,17 +66,17 @@ def _ingest_batch(store_path: str, quarantine_path: str):
         if stored is not None:
             # Only the days this batch touches are read back (partition pruning by tran_date);
             # a batch spans few days, so the list stays small.
-            days = [r[0] for r in fresh.select("tran_date").distinct().collect()]
+            days = [r[0] for r in valid.select("tran_date").distinct().collect()]
             known = stored.where(F.col("tran_date").isin(days)).select(*LEG_KEY)
             fresh = fresh.join(known, LEG_KEY, "left_anti")
         (
-            fresh.repartitionByRange("tran_date", "tran_id", "part_tran_srl_num")
+            fresh.withColumn("delivery", F.lit("stream"))
+            .repartitionByRange("tran_date", "tran_id", "part_tran_srl_num")
             .sortWithinPartitions("tran_date", "tran_id", "part_tran_srl_num")
             .write.mode("append")
-            .partitionBy("tran_date")
+            .partitionBy("tran_date", "delivery")
             .parquet(store_path)
         )
-        batch.unpersist()
 
     return ingest
 

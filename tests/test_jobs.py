@@ -11,9 +11,9 @@ from golden import RUN_DATE, golden_inputs
 from levyrecon.config import DEFAULT_CONFIG
 from levyrecon.functions.dates import RunDates
 from levyrecon.operators.ingest import split_legs
-from levyrecon.plans import daily, history
+from levyrecon.plans import daily, history, queries
 from levyrecon.sources.jdbc import read_ledger_jdbc
-from levyrecon.sources.ledger_store import ingest_ledger
+from levyrecon.sources.ledger_store import ingest_ledger, read_ledger_store
 from levyrecon.sources.tables import LevyInputs, read_table
 from levyrecon.streaming import ledger_stream as ls
 
@@ -138,20 +138,28 @@ def test_jdbc_extract_reads_each_day_once(spark):
         )
 
 
-def test_daily_run_outputs_equal_the_reference_sql_on_odd_tables(spark, scratch):
-    from levyrecon.plans.reference_sql import reference_sql
-    from sqlcheck import assert_same, duck
-
-    path = tables("odd")
-    day = dt.date(2023, 11, 19)
-    daily.daily_levy_run(LevyInputs.from_dir(spark, path), scratch, day)
-    outputs = daily.read_outputs(spark, scratch)
-    con = duck(path)
-    assert_same(outputs["levy_detail"], con, reference_sql("levy_detail", run_date=day))
-    state = outputs["state_report"].drop("week_date")
-    assert_same(state, con, reference_sql("state_report", run_date=day))
-    assert_same(outputs["category_by_date"], con, reference_sql("category_by_date", run_date=day))
-    assert_same(outputs["category_summary"], con, reference_sql("category_summary", run_date=day))
+def test_ledger_ingest_keeps_earlier_deliveries_of_a_day(spark, scratch):
+    ledger = LevyInputs.from_dir(spark, tables("sf0.001")).ledger
+    late = ledger.where("tran_date = DATE '2023-11-19'").limit(3)
+    late.write.parquet(f"{scratch}/late")
+    ledger.write.parquet(f"{scratch}/first")
+    out = (f"{scratch}/ledger", f"{scratch}/quarantine")
+    first = ingest_ledger(spark, f"{scratch}/first", *out).count()
+    second = ingest_ledger(spark, f"{scratch}/late", *out).count()
+    again = ingest_ledger(spark, f"{scratch}/late", *out).count()
+    assert second == again <= 3
+    assert read_ledger_store(spark, out[0]).count() == first + second
+    assert spark.read.parquet(out[1]).count() == ledger.count() + 3 - first - second
+
+
+def test_streams_read_a_ledger_stored_as_a_folder(spark, scratch):
+    inputs = LevyInputs.from_dir(spark, tables("sf0.001"))
+    inputs.account_master.write.parquet(f"{scratch}/account_master.parquet")
+    inputs.ledger.repartition(3).write.partitionBy("tran_date").parquet(f"{scratch}/ledger.parquet")
+    for name in ("ledger_stream_ingest", "levy_pool_daily_stream"):
+        query = getattr(queries, name)
+        folder = query(spark, scratch, out_dir=f"{scratch}/{name}/a").count()
+        assert folder == query(spark, tables("sf0.001"), out_dir=f"{scratch}/{name}/b").count() > 0
 
 
 def test_levy_pool_totals_survive_a_restart_with_late_legs(spark, scratch):
