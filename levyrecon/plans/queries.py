@@ -353,6 +353,17 @@ def state_report_history(
     )
 
 
+def levy_detail_by_account_history(
+    spark: SparkSession, tables_dir: str, start_date=DEFAULT_START, end_date=DEFAULT_END,
+    account: str | None = None, cfg=DEFAULT_CONFIG,
+):
+    """The levy detail rows of a receiving account (or of all) over a range of run dates."""
+    detail = LevyPlan(_inputs(spark, tables_dir), _range(start_date, end_date), cfg).levy_detail
+    if account is None:
+        return detail
+    return detail.where(detail["receiving_bank_account_number"] == account)
+
+
 def receiver_levy_totals(
     spark: SparkSession,
     tables_dir: str,

@@ -4,6 +4,7 @@ Reports without such SQL are tested by hand-computed rows elsewhere.
 """
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
@@ -28,9 +29,6 @@ WHOLE = [
     "levy_register_duplicates",
 ]
 
-RANGES = [
-]
-
 SETS = ["sf0.01", "odd"]
 
 
@@ -54,14 +52,6 @@ def test_whole_table_report(spark, sample, name):
     assert_same(getattr(q, name)(spark, path), con, reference_sql(name))
 
 
-@pytest.mark.parametrize("name", RANGES)
-def test_range_report(spark, sample, name):
-    path, con = sample
-    start, end = dt.date(2023, 11, 1), dt.date(2023, 12, 15)
-    df = getattr(q, name)(spark, path, start_date=start, end_date=end)
-    assert_same(df, con, reference_sql(name, start_date=start, end_date=end))
-
-
 def test_day_without_charges_still_reports_merchant_rows(spark, sample):
     path, con = sample
     day = dt.date(2030, 1, 1)
@@ -69,3 +59,14 @@ def test_day_without_charges_still_reports_merchant_rows(spark, sample):
     assert sorted(r.category for r in rows) == ["POS_MERCHANT", "WEB_MERCHANT"]
     assert all(r.count_txn is None and r.volume_txn is None for r in rows)
     assert q.levy_detail(spark, path, run_date=day).count() == 0
+
+
+def test_account_history_agrees_with_receiver_totals(spark):
+    path, days = tables("sf0.001"), {"start_date": "2023-11-01", "end_date": "2023-11-30"}
+    rows = q.levy_detail_by_account_history(spark, path, **days).collect()
+    counts = Counter(r.receiving_bank_account_number for r in rows)
+    totals = q.receiver_levy_totals(spark, path, **days).collect()
+    assert rows and sum(counts.values()) == sum(r.levied_credits for r in totals)
+    account, count = counts.most_common(1)[0]
+    own = q.levy_detail_by_account_history(spark, path, **days, account=account)
+    assert own.count() == count and len(own.columns) == 16
