@@ -132,37 +132,25 @@ def account_snapshot_gaps(account_master: DataFrame, account_dim: DataFrame) ->
     return missing_in_snapshot.unionByName(missing_in_core)
 
 
-def _key_rows(df: DataFrame, table: str, keys: list[str], max_broadcast_rows: int) -> DataFrame:
+def _repeated_keys(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
     """Key values held by two or more rows of one table, with row and distinct-row counts.
 
-    Keys are counted first (only key columns are shuffled, after map-side counting). Only the
-    rows of repeated keys, usually few, are then grouped again on all columns; that set of keys
-    is broadcast when its size check passes, so the whole table is not shuffled a second time.
-    NULL key parts group together.
+    Equal rows are counted first, then the different rows of each key. NULL key parts group
+    together.
     """
-    repeated = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .where(F.col("row_count") >= 2)
-    )
-    marked = repeated.select(*keys, F.lit(1).alias("_k"))
-    # eqNullSafe so that NULL key parts find their group again
-    cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(marked[k])
-        cond = c if cond is None else cond & c
-    rows = df.join(broadcast_if_small(marked, max_broadcast_rows), cond, "left_semi")
-    distinct_rows = rows.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_rows"))
-    joined = repeated.join(
-        distinct_rows,
-        [repeated[k].eqNullSafe(distinct_rows[k]) for k in keys],
-    ).select(*[repeated[k] for k in keys], "row_count", "distinct_rows")
     key_value = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
-    return joined.select(
-        F.lit(table).alias("table_name"),
-        key_value.alias("key_value"),
-        "row_count",
-        "distinct_rows",
+    return (
+        df.groupBy(*df.columns)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .groupBy(*keys)
+        .agg(F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
+        .where(F.col("row_count") >= 2)
+        .select(
+            F.lit(table).alias("table_name"),
+            key_value.alias("key_value"),
+            "row_count",
+            "distinct_rows",
+        )
     )
 
 
@@ -171,15 +159,15 @@ def dimension_key_audit(
     account_dim: DataFrame,
     branch_state: DataFrame,
     customer_master: DataFrame,
-    cfg: LevyConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Every key value of the dimension tables held by more than one row (NULLs equal)."""
-    n = cfg.broadcast_row_limit
     return (
-        _key_rows(account_master, "account_master", ["acid"], n)
-        .unionByName(_key_rows(account_dim, "account_dim", ["country", "le_book", "account_no"], n))
-        .unionByName(_key_rows(branch_state, "branch_state", ["sol_id"], n))
-        .unionByName(_key_rows(customer_master, "customer_master", ["bank_id", "orgkey"], n))
+        _repeated_keys(account_master, "account_master", ["acid"])
+        .unionByName(
+            _repeated_keys(account_dim, "account_dim", ["country", "le_book", "account_no"])
+        )
+        .unionByName(_repeated_keys(branch_state, "branch_state", ["sol_id"]))
+        .unionByName(_repeated_keys(customer_master, "customer_master", ["bank_id", "orgkey"]))
     )
 
 

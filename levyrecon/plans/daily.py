@@ -10,6 +10,7 @@ ledger.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass
 from functools import reduce
 
@@ -78,7 +79,7 @@ class JobPaths:
         return f"{self.root.rstrip('/')}/_progress"
 
 
-def _present_days(df: DataFrame, column: str = "week_date") -> list[dt.date]:
+def present_days(df: DataFrame, column: str = "week_date") -> list[dt.date]:
     """Run dates that have rows in ``df`` (at most one value per day of the run, so bounded)."""
     return [r[0] for r in df.select(column).distinct().collect()]
 
@@ -96,17 +97,7 @@ def run_levy_days(
     all_days = days.days()
     plan = LevyPlan(inputs, days, cfg)
 
-    # Register matches, laid out for lookup by transfer (tran_date, tran_id).
-    sinks.write_keyed_layout(
-        plan.register_match,
-        paths.stage("register_match", days),
-        "week_date",
-        ["tran_date", "tran_id", "part_tran_srl_num"],
-    )
-    stored_matches = sinks.read_day_table(
-        spark, paths.stage("register_match", days), REGISTER_MATCH_STAGE
-    )
-    plan.use_stage("register_match", plan.day(stored_matches))
+    plan.use_stage("register_match", plan.day(store_register_match(plan, out_dir)))
     # With the matches stored, the transfer days are bounded from that small stage itself.
     plan.use_stage("transfer_days", None)
     # Transfer legs feed both the credit side and the sender/funding side of the detail; stored
@@ -122,7 +113,7 @@ def run_levy_days(
         sinks.read_day_table(spark, paths.stage("categorized", days), CATEGORIZED_STAGE)
     )
     single_day = days.start == days.end
-    detail_days = None if single_day else _present_days(categorized)
+    detail_days = None if single_day else present_days(categorized)
 
     detail = reports.levy_detail(categorized)
     sinks.replace_days(detail, paths.table("levy_detail"), all_days, detail_days)
@@ -136,11 +127,65 @@ def run_levy_days(
     )
     state = plan.state_report(written_detail).withColumn("week_date", F.col("datee"))
     sinks.write_csv_per_day(
-        state, paths.table("state_report"), all_days, None if single_day else _present_days(state)
+        state, paths.table("state_report"), all_days, None if single_day else present_days(state)
     )
     return output_counts(spark, out_dir, days)
 
 
+# One stage or output at a time ----------------------------------------------------------------
+
+
+def store_charge_pairs(plan: LevyPlan, out_dir: str) -> DataFrame:
+    """Stores all charge pairs of the plan's run dates as their stage table; returns the rows."""
+    pairs = plan.charge_pairs
+    path = JobPaths(out_dir).stage("charge_pairs", plan.days)
+    sinks.write_stage(pairs.withColumn("week_date", F.col("cr_tran_date")), path)
+    return sinks.read_day_table(pairs.sparkSession, path, pairs.schema)
+
+
+def store_register_match(plan: LevyPlan, out_dir: str) -> DataFrame:
+    """Stores the register matches laid out for lookup by transfer; returns the rows."""
+    path = JobPaths(out_dir).stage("register_match", plan.days)
+    sinks.write_keyed_layout(
+        plan.register_match, path, "week_date", ["tran_date", "tran_id", "part_tran_srl_num"]
+    )
+    return sinks.read_day_table(plan.inputs.ledger.sparkSession, path, REGISTER_MATCH_STAGE)
+
+
+def _store_days(plan: LevyPlan, rows: DataFrame, out_dir: str, name: str, schema) -> DataFrame:
+    """Replaces the rows of the plan's run dates in one output table; returns them as stored.
+
+    A single day goes straight into its folder; for a range, the days without rows are told
+    apart from what was computed, so their earlier rows go too.
+    """
+    path, days = JobPaths(out_dir).table(name), plan.days
+    present = None if days.start == days.end else present_days(rows)
+    sinks.replace_days(rows, path, days.days(), present)
+    return plan.day(sinks.read_day_table(rows.sparkSession, path, schema))
+
+
+def store_levy_detail(plan: LevyPlan, out_dir: str) -> DataFrame:
+    return _store_days(plan, plan.levy_detail, out_dir, "levy_detail", LEVY_DETAIL)
+
+
+def store_category_by_date(plan: LevyPlan, out_dir: str) -> DataFrame:
+    return _store_days(plan, plan.category_by_date, out_dir, "category_by_date", CATEGORY_BY_DATE)
+
+
+def store_category_summary(plan: LevyPlan, out_dir: str) -> DataFrame:
+    return _store_days(plan, plan.category_summary(), out_dir, "category_summary", CATEGORY_SUMMARY)
+
+
+def export_state_report(plan: LevyPlan, out_dir: str) -> DataFrame:
+    """Exports the state report as one CSV file per run date; returns the rows read back."""
+    state = plan.state_report().withColumn("week_date", F.col("datee"))
+    path, days = JobPaths(out_dir).table("state_report"), plan.days
+    present = None if days.start == days.end else present_days(state)
+    sinks.write_csv_per_day(state, path, days.days(), present)
+    exported = sinks.read_csv_report(state.sparkSession, path, STATE_REPORT)
+    return plan.day(exported).drop("week_date")
+
+
 def read_outputs(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The four output tables of a job folder (state report read back from its CSV files)."""
     paths = JobPaths(out_dir)
@@ -196,20 +241,40 @@ def daily_levy_run(
 
 # Backfill -----------------------------------------------------------------------------------
 
-PROGRESS_SCHEMA = T.StructType([T.StructField("day", T.DateType())])
+PROGRESS_SCHEMA = T.StructType(
+    [T.StructField("day", T.DateType()), T.StructField("state", T.StringType())]
+)
+
 
+def run_state(inputs: LevyInputs, cfg: LevyConfig) -> str:
+    """A digest of the configuration and of every row of the seven inputs, in any order.
+
+    Each input is reduced to its row count and the sum of its row hashes in one scan, so a
+    changed, added or removed row gives another digest and a rewritten but equal table does not.
+    """
+    parts = [repr(cfg)]
+    for name, df in vars(inputs).items():
+        row_hash = F.xxhash64(*[F.struct(F.lit(c), F.col(c)) for c in df.columns])
+        total = F.sum(row_hash.cast("decimal(20,0)"))
+        parts.append(f"{name}={tuple(df.agg(F.count(F.lit(1)), total).first())}")
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()
 
-def completed_days(spark: SparkSession, out_dir: str) -> set[dt.date]:
-    """Run dates recorded as complete in the job folder (one row per day, so bounded)."""
+
+def completed_days(spark: SparkSession, out_dir: str, state: str | None = None) -> set[dt.date]:
+    """Run dates whose last recorded run had this ``state`` (any, if None).
+
+    The record has one row per day and run, so it is bounded.
+    """
     try:
         done = spark.read.schema(PROGRESS_SCHEMA).parquet(JobPaths(out_dir).progress)
     except AnalysisException:
         return set()
-    return {r[0] for r in done.distinct().collect()}
+    last = done.groupBy("day").agg(F.max_by("state", "_metadata.file_modification_time").alias("s"))
+    return {r.day for r in last.collect() if state is None or r.s == state}
 
 
-def _mark_complete(spark: SparkSession, out_dir: str, days: list[dt.date]) -> None:
-    rows = spark.createDataFrame([(d,) for d in days], PROGRESS_SCHEMA)
+def _mark_complete(spark: SparkSession, out_dir: str, days: list[dt.date], state: str) -> None:
+    rows = spark.createDataFrame([(d, state) for d in days], PROGRESS_SCHEMA)
     rows.coalesce(1).write.mode("append").parquet(JobPaths(out_dir).progress)
 
 
@@ -232,7 +297,9 @@ def levy_backfill(
 ) -> DataFrame:
     """Runs the daily job for every day of the range; resumable after a stop.
 
-    Days already recorded as complete are skipped. The others are processed in chunks of
+    Days already recorded as complete are skipped, unless the configuration or any input has
+    changed since: what a late posting alters is not known beforehand, so a change redoes every
+    day of the range. The others are processed in chunks of
     consecutive days, each chunk as one range job (the run date is a column, so a chunk costs
     about one daily run); a chunk is recorded as complete only after all four outputs of its
     days are written. A stop mid-chunk leaves its days unrecorded, and the rerun replaces their
@@ -240,11 +307,12 @@ def levy_backfill(
     Returns the category_summary rows of the whole range.
     """
     spark = inputs.ledger.sparkSession
-    done = completed_days(spark, out_dir)
+    state = run_state(inputs, cfg)
+    done = completed_days(spark, out_dir, state)
     pending = [d for d in days.days() if d not in done]
     for run in _contiguous_runs(pending, chunk_days):
         run_levy_days(inputs, RunDates.of(run[0], run[-1]), out_dir, cfg)
-        _mark_complete(spark, out_dir, run)
+        _mark_complete(spark, out_dir, run, state)
     summary = sinks.read_day_table(
         spark, JobPaths(out_dir).table("category_summary"), CATEGORY_SUMMARY
     )

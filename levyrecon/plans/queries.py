@@ -1,7 +1,8 @@
 """Named queries: each reads the seven input tables from a folder and returns one report.
 
 Every function takes ``(spark, tables_dir)`` plus optional parameters and returns a lazy
-DataFrame with the report's columns in order. Daily reports default to ``DEFAULT_RUN_DATE``
+DataFrame with the report's columns in order. Those with an ``out_dir`` store their result there
+(by default under the shared checkpoint folder) and return it as stored. Daily reports default to ``DEFAULT_RUN_DATE``
 and range reports to ``DEFAULT_START``..``DEFAULT_END`` (the sample quarter); pass other dates
 for other days.
 """
@@ -14,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from levyrecon.config import DEFAULT_CONFIG, LevyConfig
 from levyrecon.functions.dates import RunDates
-from levyrecon.operators import audits, merchants, reports
-from levyrecon.plans import history
+from levyrecon.operators import audits, collection, merchants, reports
+from levyrecon.plans import daily, history, restatement
 from levyrecon.plans.levy import LevyPlan
+from levyrecon.session import job_dir
 from levyrecon.sources.tables import LevyInputs
 
 DEFAULT_RUN_DATE = dt.date(2023, 11, 19)
@@ -38,6 +40,10 @@ def _range(start, end) -> RunDates:
     return RunDates.of(start, end)
 
 
+def _job_dir(spark: SparkSession, job: str, tables_dir: str, out_dir: str | None) -> str:
+    return out_dir or job_dir(spark, job, tables_dir)
+
+
 # Dimension tables --------------------------------------------------------------------------
 
 
@@ -116,20 +122,24 @@ def charge_pairs(
     spark: SparkSession,
     tables_dir: str,
     run_date: DateLike = DEFAULT_RUN_DATE,
+    out_dir: str | None = None,
     cfg=DEFAULT_CONFIG,
 ):
-    """Each levy pool credit of the run date paired with every debit of the same charge."""
-    return _plan(spark, tables_dir, run_date, cfg).charge_pairs
+    """Stores each levy pool credit of the run date paired with every debit of its charge."""
+    out = _job_dir(spark, "charge_pairs", tables_dir, out_dir)
+    return daily.store_charge_pairs(_plan(spark, tables_dir, run_date, cfg), out)
 
 
 def register_match(
     spark: SparkSession,
     tables_dir: str,
     run_date: DateLike = DEFAULT_RUN_DATE,
+    out_dir: str | None = None,
     cfg=DEFAULT_CONFIG,
 ):
-    """Each charge debit looked up in the levy register."""
-    return _plan(spark, tables_dir, run_date, cfg).register_match.drop("week_date")
+    """Stores each charge debit looked up in the levy register, sorted by levied transfer."""
+    out = _job_dir(spark, "register_match", tables_dir, out_dir)
+    return daily.store_register_match(_plan(spark, tables_dir, run_date, cfg), out).drop("week_date")
 
 
 def unmatched_levy_charges(
@@ -206,10 +216,12 @@ def levy_detail(
     spark: SparkSession,
     tables_dir: str,
     run_date: DateLike = DEFAULT_RUN_DATE,
+    out_dir: str | None = None,
     cfg=DEFAULT_CONFIG,
 ):
-    """The run date's levy detail rows."""
-    return _plan(spark, tables_dir, run_date, cfg).levy_detail
+    """Writes the run date's levy detail rows into the detail table."""
+    out = _job_dir(spark, "levy_detail", tables_dir, out_dir)
+    return daily.store_levy_detail(_plan(spark, tables_dir, run_date, cfg), out)
 
 
 def levy_detail_exclusions(
@@ -241,10 +253,12 @@ def state_report(
     spark: SparkSession,
     tables_dir: str,
     run_date: DateLike = DEFAULT_RUN_DATE,
+    out_dir: str | None = None,
     cfg=DEFAULT_CONFIG,
 ):
-    """Detail rows of the run date per receiver's state, corporate and individual."""
-    return _plan(spark, tables_dir, run_date, cfg).state_report()
+    """Exports the run date's detail rows per receiver's state, corporate and individual."""
+    out = _job_dir(spark, "state_report", tables_dir, out_dir)
+    return daily.export_state_report(_plan(spark, tables_dir, run_date, cfg), out)
 
 
 def state_report_gaps(
@@ -276,17 +290,51 @@ def detail_code_summary(
 
 
 def category_by_date(
-    spark: SparkSession, tables_dir: str, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: DateLike = DEFAULT_RUN_DATE,
+    out_dir: str | None = None,
+    cfg=DEFAULT_CONFIG,
 ):
-    """Categorized detail rows of the run date per category and transfer date."""
-    return _plan(spark, tables_dir, run_date, cfg).category_by_date
+    """Writes the run date's detail rows per category and transfer date into their table."""
+    out = _job_dir(spark, "category_by_date", tables_dir, out_dir)
+    return daily.store_category_by_date(_plan(spark, tables_dir, run_date, cfg), out)
 
 
 def category_summary(
-    spark: SparkSession, tables_dir: str, run_date: DateLike = DEFAULT_RUN_DATE, cfg=DEFAULT_CONFIG
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: DateLike = DEFAULT_RUN_DATE,
+    out_dir: str | None = None,
+    cfg=DEFAULT_CONFIG,
 ):
-    """Channel categories of the run date followed by the two merchant rows."""
-    return _plan(spark, tables_dir, run_date, cfg).category_summary()
+    """Writes the run date's channel categories and two merchant rows into their table."""
+    out = _job_dir(spark, "category_summary", tables_dir, out_dir)
+    return daily.store_category_summary(_plan(spark, tables_dir, run_date, cfg), out)
+
+
+# Levy that was not charged, or not as due --------------------------------------------------------
+
+
+def levy_charge_differences(
+    spark: SparkSession,
+    tables_dir: str,
+    cfg: LevyConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Levy charges that took more or less from an account than its collected credits owe."""
+    i = _inputs(spark, tables_dir)
+    return collection.levy_charge_differences(i.ledger, i.account_master, i.levy_register, cfg)
+
+
+def unlevied_credits(
+    spark: SparkSession,
+    tables_dir: str,
+    min_amount: str = "10000.00",
+    cfg: LevyConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Customer credits of at least ``min_amount`` for which no levy was collected."""
+    i = _inputs(spark, tables_dir)
+    return collection.unlevied_credits(i.ledger, i.account_dim, i.levy_register, min_amount, cfg)
 
 
 # Merchant levy --------------------------------------------------------------------------------
@@ -364,6 +412,19 @@ def levy_detail_by_account_history(
     return detail.where(detail["receiving_bank_account_number"] == account)
 
 
+def levy_detail_restatement(
+    spark: SparkSession,
+    tables_dir: str,
+    start_date=DEFAULT_START,
+    end_date=DEFAULT_END,
+    cfg=DEFAULT_CONFIG,
+):
+    """Detail rows that postings made after their run date added or removed."""
+    return restatement.levy_detail_restatement(
+        _inputs(spark, tables_dir), _range(start_date, end_date), cfg
+    )
+
+
 def receiver_levy_totals(
     spark: SparkSession,
     tables_dir: str,
@@ -417,26 +478,18 @@ def levy_charge_lag(
 # Jobs that write tables -----------------------------------------------------------------------
 
 
-def _job_dir(spark: SparkSession, job: str, tables_dir: str, out_dir: str | None) -> str:
-    from levyrecon.session import job_dir
-
-    return out_dir or job_dir(spark, job, tables_dir)
-
-
 def daily_levy_run(
     spark: SparkSession,
     tables_dir: str,
-    run_date: DateLike = DEFAULT_RUN_DATE,
+    run_date: DateLike | None = None,
     out_dir: str | None = None,
     cfg=DEFAULT_CONFIG,
 ):
-    """Writes the run date's four outputs and returns how many rows each holds.
+    """Writes the four outputs of the run date (yesterday by default) and counts their rows.
 
     Without ``out_dir`` the tables go to a folder for these inputs under the shared checkpoint
     folder.
     """
-    from levyrecon.plans import daily
-
     out = _job_dir(spark, "daily_levy_run", tables_dir, out_dir)
     return daily.daily_levy_run(_inputs(spark, tables_dir), out, run_date, cfg)
 
@@ -446,8 +499,6 @@ def levy_backfill(
     out_dir: str | None = None, cfg=DEFAULT_CONFIG,
 ):
     """Runs the daily job for every day of the range (resumable); returns the category summaries."""
-    from levyrecon.plans import daily
-
     out = _job_dir(spark, "levy_backfill", tables_dir, out_dir)
     return daily.levy_backfill(_inputs(spark, tables_dir), _range(start_date, end_date), out, cfg)
 

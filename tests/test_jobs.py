@@ -3,7 +3,9 @@
 import datetime as dt
 import os
 import uuid
+from dataclasses import replace
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conftest import tables
@@ -12,6 +14,9 @@ from levyrecon.config import DEFAULT_CONFIG
 from levyrecon.functions.dates import RunDates
 from levyrecon.operators.ingest import split_legs
 from levyrecon.plans import daily, history, queries
+from levyrecon.plans.levy import LevyPlan
+from levyrecon.plans.report_load import load_report_tables
+from levyrecon.schemas import CATEGORY_BY_DATE, CATEGORY_SUMMARY, LEVY_DETAIL
 from levyrecon.sources.jdbc import read_ledger_jdbc
 from levyrecon.sources.ledger_store import ingest_ledger, read_ledger_store
 from levyrecon.sources.tables import LevyInputs, read_table
@@ -73,6 +78,79 @@ def test_backfill_resumes_without_repeats_or_gaps(spark, scratch):
     assert len(daily.completed_days(spark, resumed)) == 6
 
 
+def test_backfill_redoes_days_after_a_change(spark, scratch):
+    inputs, days = golden_inputs(spark), RunDates.of(RUN_DATE)
+
+    def levy(inputs, cfg=DEFAULT_CONFIG):
+        rows = daily.levy_backfill(inputs, days, scratch, cfg).collect()
+        return sum(r.volume_txn for r in rows if not r.category.endswith("MERCHANT"))
+
+    def records():
+        return spark.read.parquet(daily.JobPaths(scratch).progress).count()
+
+    assert levy(inputs) == levy(inputs) == 300
+    assert records() == 1  # the second run found the day done
+    assert levy(inputs, replace(DEFAULT_CONFIG, levy_amount=100)) == 600
+    fewer = replace(inputs, ledger=inputs.ledger.where("tran_id <> 'T1'"))
+    assert levy(fewer) == 250
+    assert records() == 3
+
+
+def test_queries_store_what_they_return(spark, scratch):
+    names = [
+        "charge_pairs", "register_match", "levy_detail", "state_report", "category_by_date",
+        "category_summary",
+    ]
+    plan = LevyPlan(LevyInputs.from_dir(spark, tables("sf0.001")), RUN_DATE)
+    computed = {n: getattr(plan, n) for n in names}
+    for name in names:
+        rows = computed[name]
+        rows = rows if isinstance(rows, DataFrame) else rows()
+        if name == "register_match":
+            rows = rows.drop("week_date")
+        expected = sorted(map(tuple, rows.collect()), key=repr)
+        query = getattr(queries, name)
+        earlier = query(spark, tables("sf0.001"), "2023-11-18", scratch)
+        before = sorted(map(tuple, earlier.collect()), key=repr)
+        for _ in range(2):
+            stored = query(spark, tables("sf0.001"), RUN_DATE, scratch)
+            assert stored.columns == rows.columns
+            assert sorted(map(tuple, stored.collect()), key=repr) == expected
+        assert sorted(map(tuple, earlier.collect()), key=repr) == before
+
+
+def test_report_tables_take_the_rows_of_their_days_by_name(spark, scratch):
+    database, days = f"reports_{uuid.uuid4().hex[:8]}", RunDates.of("2023-11-18", RUN_DATE)
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}/db'")
+    schemas = {
+        "levy_detail": LEVY_DETAIL,
+        "category_by_date": CATEGORY_BY_DATE,
+        "category_summary": CATEGORY_SUMMARY,
+    }
+    for name, schema in schemas.items():
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields[::-1])
+        spark.sql(
+            f"CREATE TABLE {database}.{name} ({columns}) USING parquet PARTITIONED BY (week_date)"
+        )
+    for day in ("2023-11-17", "2023-11-18"):  # the second is in the range, and has no new rows
+        spark.sql(
+            f"INSERT INTO {database}.category_by_date (category, count_txn, week_date) "
+            f"VALUES ('OLD', 7, DATE '{day}')"
+        )
+    inputs = golden_inputs(spark)
+    for _ in range(2):
+        totals = load_report_tables(inputs, days, database, f"{scratch}/stages").collect()
+        got = {(r.table_name, r.week_date.day): (r.row_count, r.levy_amount) for r in totals}
+        assert got[("levy_detail", 18)] == got[("category_by_date", 18)] == (0, 0)
+        assert got[("levy_detail", 19)] == (6, 300)
+        assert got[("category_by_date", 19)] == (4, 300)
+        assert got[("category_summary", 18)][0] == 2 and got[("category_summary", 19)][0] == 6
+    loaded = spark.table(f"{database}.levy_detail")
+    expected = LevyPlan(inputs, RUN_DATE).levy_detail
+    assert loaded.select(*expected.columns).exceptAll(expected).count() == 0
+    assert spark.table(f"{database}.category_by_date").where("category = 'OLD'").count() == 1
+
+
 def test_ledger_ingest_keeps_or_quarantines_every_row(spark, scratch):
     path = f"{tables('odd')}/ledger.parquet"
     stored = ingest_ledger(spark, path, f"{scratch}/ledger", f"{scratch}/quarantine")
