@@ -31,7 +31,7 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, sha1: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record: a response with its payload, or a revisit with the headers alone."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if refers_to is None else b"")
@@ -42,7 +42,7 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
         head.append(f"WARC-Target-URI: {uri}")
     if refers_to is not None:
         head += [f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {PROFILE}"]
-    head += [f"WARC-Payload-Digest: sha1:{digest(payload)}", "Content-Type: application/http; msgtype=response"]
+    head += [f"WARC-Payload-Digest: sha1:{base64.b32encode(sha1).decode()}", "Content-Type: application/http; msgtype=response"]
     head.append(f"Content-Length: {len(block)}")
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
@@ -89,15 +89,15 @@ def write_archives(
     The payload is the text in UTF-8, or nothing for a null. Of pages with equal payloads of at least
     `least_bytes`, the one with the largest id is a response; the others revisit it. Pages without an
     id revisit too, and are responses where no page with that payload has one. The dictionary learns
-    from the first SAMPLE_BYTES of SAMPLED pages; it changes the size of the archives only.
+    from the first SAMPLE_BYTES of SAMPLED pages, picked by hashed id; it changes the size of the archives only.
     """
     text = F.coalesce(pages[payload_col].cast("string"), F.lit(""))
     rows = pages.select(pages[id_col].cast("long").alias("page_id"), pages[url_col].cast("string").alias("url"), F.encode(text, "UTF-8").alias("payload"))
-    rows = rows.withColumn("sha1", F.unhex(F.sha1("payload")))
-    sample = rows.select("sha1", F.substring("payload", 1, SAMPLE_BYTES).alias("start")).orderBy("sha1").limit(SAMPLED)
+    sample = rows.select(F.xxhash64("page_id").alias("place"), F.substring("payload", 1, SAMPLE_BYTES).alias("start")).orderBy("place").limit(SAMPLED)
     shared = trained_dictionary([bytes(r.start) for r in sample.collect()])
     written = (date or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
 
+    rows = rows.withColumn("sha1", F.unhex(F.sha1("payload")))
     last = rows.where(F.length("payload") >= least_bytes).groupBy("sha1").agg(F.max("page_id").alias("last"), F.count("*").alias("n"))
     rows = rows.join(last.where("n > 1").drop("n"), "sha1", "left")
     refers_to = F.when((F.length("payload") >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("last")), F.col("last"))
@@ -108,11 +108,11 @@ def write_archives(
         if shared:
             yield pa.RecordBatch.from_arrays([pa.array([DICTIONARY + len(shared).to_bytes(4, "little") + shared])], ["frame"])
         for frame in frames:
-            fields = [frame.column(c).to_pylist() for c in ("page_id", "url", "payload", "refers_to")]
+            fields = [frame.column(c).to_pylist() for c in ("page_id", "url", "payload", "sha1", "refers_to")]
             out = [compressed(compressors, record(*fields_of, written)) for fields_of in zip(*fields, strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["frame"])
 
-    frames = rows.select("page_id", "url", "payload", refers_to.alias("refers_to")).mapInArrow(archived, "frame binary")
+    frames = rows.select("page_id", "url", "payload", "sha1", refers_to.alias("refers_to")).mapInArrow(archived, "frame binary")
     frames.select(F.col("frame").cast("string")).write.text(path, lineSep=BETWEEN.decode())
 
 

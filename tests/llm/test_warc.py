@@ -1,3 +1,4 @@
+import hashlib
 import os
 
 import pytest
@@ -45,6 +46,6 @@ def test_files_are_plain_zstandard(spark, scratch):
 
 
 def test_damage_is_noticed():
-    raw = warc.record(1, "u", b"payload", None, "2024-01-01T00:00:00Z")
+    raw = warc.record(1, "u", b"payload", hashlib.sha1(b"payload").digest(), None, "2024-01-01T00:00:00Z")
     with pytest.raises(ValueError, match="damaged"):
         warc.parsed(raw.replace(b"payload\r\n", b"paxload\r\n"))
