@@ -89,11 +89,12 @@ def write_archives(
     The payload is the text in UTF-8, or nothing for a null. Of pages with equal payloads of at least
     `least_bytes`, the one with the largest id is a response; the others revisit it. Pages without an
     id revisit too, and are responses where no page with that payload has one. The dictionary learns
-    from the first SAMPLE_BYTES of SAMPLED pages, picked by hashed id; it changes the size of the archives only.
+    from the first SAMPLE_BYTES of about SAMPLED pages; it changes the size of the archives only.
     """
     text = F.coalesce(pages[payload_col].cast("string"), F.lit(""))
     rows = pages.select(pages[id_col].cast("long").alias("page_id"), pages[url_col].cast("string").alias("url"), F.encode(text, "UTF-8").alias("payload"))
-    sample = rows.select(F.xxhash64("page_id").alias("place"), F.substring("payload", 1, SAMPLE_BYTES).alias("start")).orderBy("place").limit(SAMPLED)
+    share = min(1.0, SAMPLED / max(pages.count(), 1))
+    sample = rows.select(F.substring("payload", 1, SAMPLE_BYTES).alias("start")).sample(share, seed=0).limit(2 * SAMPLED)
     shared = trained_dictionary([bytes(r.start) for r in sample.collect()])
     written = (date or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
 
