@@ -1,4 +1,4 @@
-"""The jobs that write tables: daily run, backfill, ledger ingest, streams and JDBC extract."""
+"""The jobs that write tables: daily run, backfill, ledger ingest and streams."""
 
 import datetime as dt
 import os
@@ -17,7 +17,6 @@ from levyrecon.plans import daily, history, queries
 from levyrecon.plans.levy import LevyPlan
 from levyrecon.plans.report_load import load_report_tables
 from levyrecon.schemas import CATEGORY_BY_DATE, CATEGORY_SUMMARY, LEVY_DETAIL
-from levyrecon.sources.jdbc import read_ledger_jdbc
 from levyrecon.sources.ledger_store import ingest_ledger, read_ledger_store
 from levyrecon.sources.tables import LevyInputs, read_table
 from levyrecon.streaming import ledger_stream as ls
@@ -203,19 +202,6 @@ def test_levy_pool_stream_equals_the_batch_totals(spark, scratch):
     assert got == sorted(map(tuple, batch.collect()))
 
 
-def test_jdbc_extract_reads_each_day_once(spark):
-    inputs = golden_inputs(spark)
-    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex[:8]};create=true"
-    driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    inputs.ledger.write.jdbc(url, "LEDGER", mode="overwrite", properties=driver)
-    days = RunDates.of("2023-11-18", "2023-11-19")
-    for parts in (1, 2, 5):
-        df = read_ledger_jdbc(spark, url, "LEDGER", days, parts, driver, '"tran_date"')
-        assert sorted(map(tuple, df.collect()), key=repr) == sorted(
-            map(tuple, inputs.ledger.collect()), key=repr
-        )
-
-
 def test_ledger_ingest_keeps_earlier_deliveries_of_a_day(spark, scratch):
     ledger = LevyInputs.from_dir(spark, tables("sf0.001")).ledger
     late = ledger.where("tran_date = DATE '2023-11-19'").limit(3)

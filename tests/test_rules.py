@@ -5,9 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from levyrecon.functions import rules
-from levyrecon.functions.dates import RunDates
 from levyrecon.functions.text import settlement_date
-from levyrecon.sources.jdbc import day_range_predicates
 
 
 def test_payment_type(spark):
@@ -95,18 +93,6 @@ def test_settlement_date(spark):
     assert [r.d for r in got] == [r.expected for r in got]
 
 
-def test_day_range_predicates_cover_each_day_once():
-    days = RunDates.of("2023-10-01", "2023-10-10")
-    for parts in (1, 3, 4, 10, 50):
-        preds = day_range_predicates(days, parts)
-        covered = []
-        for p in preds:
-            lo = dt.date.fromisoformat(p.split("'")[1])
-            hi = dt.date.fromisoformat(p.split("'")[3])
-            covered += [lo + dt.timedelta(days=i) for i in range((hi - lo).days)]
-        assert covered == days.days()
-
-
 def test_sizing_conf_targets_partition_size():
     from levyrecon.session import MIB, sizing_conf
 
