@@ -300,37 +300,22 @@ def levied_transfers(matches: DataFrame) -> DataFrame:
     )
 
 
-def transfer_date_span(levy_register: DataFrame, coll_day_span: Column) -> Column:
-    """(lo, hi) of the transfer days of register entries collected within ``coll_day_span``.
-
-    Every matched entry was collected on a posting day of a charge debit, so the levied
-    transfers of a run fall inside this span. It is one aggregate over the register (pruned to
-    the collection days when the register is stored by day), not a rerun of the matching.
-    """
-    reg = collected_register(levy_register).where(
-        F.col("reg_coll_day").between(coll_day_span.getField("lo"), coll_day_span.getField("hi"))
-    )
-    return reg.agg(
-        F.struct(F.min("tran_date").alias("lo"), F.max("tran_date").alias("hi"))
-    ).scalar()
-
-
-def ledger_of_transfers(
-    ledger: DataFrame, transfers: DataFrame, date_span: Column | None = None
-) -> DataFrame:
+def ledger_of_transfers(ledger: DataFrame, transfers: DataFrame) -> DataFrame:
     """Ledger rows of the given transfers, one copy per run date that names the transfer.
 
-    The ledger is first bounded to a span of days holding every transfer, one scalar subquery
-    (``date_span``, or the transfers' own min and max). On a ledger stored by day the bound
-    becomes a partition filter evaluated at run time, so only the few days the transfers fall
-    on are read, not the whole history; the equi-join then picks the exact transfers.
+    The ledger is first bounded to the days of the transfers, by one scalar subquery that holds a
+    value for each calendar day at most. On a ledger stored by day this becomes a partition filter
+    evaluated at run time, so only the days the transfers fall on are read, also where one of them
+    is years older than the others; the equi-join then picks the exact transfers. ``transfers``
+    is read twice, so it should be a stored stage.
     """
-    if date_span is None:
-        date_span = transfers.agg(
-            F.struct(F.min("tran_date").alias("lo"), F.max("tran_date").alias("hi"))
-        ).scalar()
-    lo, hi = date_span.getField("lo"), date_span.getField("hi")
-    bounded = ledger.where(F.col("tran_date").between(lo, hi))
+    day = F.col("tran_date")
+    span = F.struct(
+        F.min(day).alias("lo"), F.max(day).alias("hi"), F.collect_set(day).alias("days")
+    )
+    span = transfers.agg(span).scalar()
+    within = day.between(span.getField("lo"), span.getField("hi"))
+    bounded = ledger.where(within & F.array_contains(span.getField("days"), day))
     return bounded.join(transfers, ["tran_date", "tran_id"])
 
 
@@ -339,7 +324,6 @@ def transfer_legs(
     account_dim: DataFrame,
     matches: DataFrame,
     cfg: LevyConfig = DEFAULT_CONFIG,
-    date_span: Column | None = None,
 ) -> DataFrame:
     """All posted, undeleted legs of the levied transfers, with in-scope account and customer.
 
@@ -350,7 +334,7 @@ def transfer_legs(
     Columns: week_date, the 16 ledger columns, foracid, cif_id.
     """
     posted = ledger.where((F.col("pstd_flg") == "Y") & (F.col("del_flg") != "Y"))
-    legs = ledger_of_transfers(posted, levied_transfers(matches), date_span)
+    legs = ledger_of_transfers(posted, levied_transfers(matches))
     scope = in_scope_accounts(account_dim, cfg).select(
         F.col("country").alias("bank_id"),
         F.col("internal_acid").alias("acid"),

@@ -129,13 +129,15 @@ def _with_receiver_state(
     branch_state: DataFrame,
     cfg: LevyConfig,
 ) -> DataFrame:
-    """Detail rows joined to their receiving account, its customer and its branch's state.
+    """Detail rows, counted, with their receiving account, its customer and its branch's state.
 
-    The detail rows are the small side, so they are joined first and each large dimension is
-    only probed for the day's receivers (Spark keeps the written join order). Rows without an
+    Equal rows are counted first, so that a receiver with very many of them is one row in the
+    joins. These are the small side, joined first, and each large dimension is only probed for
+    the day's receivers (Spark keeps the written join order). Rows without an
     in-scope account or a customer record drop out; an unknown branch or state gives 'NA'.
-    Adds columns state and is_corporate (corp_id neither NULL nor empty).
+    Adds columns n, state and is_corporate (corp_id neither NULL nor empty).
     """
+    rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
     states = broadcast_if_small(
         branch_state.select(F.col("sol_id").alias("branch_code"), "state"), cfg.broadcast_row_limit
     )
@@ -157,9 +159,9 @@ def _with_receiver_state(
 
 
 def _state_counts(df: DataFrame, keys: list[str], cfg: LevyConfig) -> DataFrame:
-    corporate = F.count(F.when(F.col("is_corporate"), F.lit(1)))
-    individual = F.count(F.when(~F.col("is_corporate"), F.lit(1)))
-    total = F.count(F.lit(1))
+    corporate = F.sum(F.when(F.col("is_corporate"), F.col("n")).otherwise(0))
+    individual = F.sum(F.when(F.col("is_corporate"), 0).otherwise(F.col("n")))
+    total = F.sum("n")
     return df.groupBy(*keys).agg(
         corporate.alias("corporate"),
         individual.alias("individual"),

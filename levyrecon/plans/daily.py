@@ -98,11 +98,9 @@ def run_levy_days(
     plan = LevyPlan(inputs, days, cfg)
 
     plan.use_stage("register_match", plan.day(store_register_match(plan, out_dir)))
-    # With the matches stored, the transfer days are bounded from that small stage itself.
-    plan.use_stage("transfer_days", None)
     # Transfer legs feed both the credit side and the sender/funding side of the detail; stored
     # once, the ledger days are scanned and joined to the accounts only once.
-    sinks.write_stage(plan.transfer_legs, paths.stage("transfer_legs", days))
+    sinks.write_stage(plan.levied_legs, paths.stage("transfer_legs", days))
     stored_legs = sinks.read_day_table(
         spark, paths.stage("transfer_legs", days), TRANSFER_LEGS_STAGE
     )
@@ -147,7 +145,7 @@ def store_register_match(plan: LevyPlan, out_dir: str) -> DataFrame:
     """Stores the register matches laid out for lookup by transfer; returns the rows."""
     path = JobPaths(out_dir).stage("register_match", plan.days)
     sinks.write_keyed_layout(
-        plan.register_match, path, "week_date", ["tran_date", "tran_id", "part_tran_srl_num"]
+        plan.register_lookup, path, "week_date", ["tran_date", "tran_id", "part_tran_srl_num"]
     )
     return sinks.read_day_table(plan.inputs.ledger.sparkSession, path, REGISTER_MATCH_STAGE)
 

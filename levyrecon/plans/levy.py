@@ -1,8 +1,10 @@
 """The levy reconciliation as one lazy DataFrame graph over a range of run dates.
 
 ``LevyPlan`` names every stage of the reconciliation. Stages are built on first use and shared,
-so a job that needs several outputs (the daily run) plans the detail join once. Nothing is
-executed until an output is written or collected.
+so a job that needs several outputs (the daily run) plans the detail join once. The register
+matches and the transfer legs, which later stages use several times, are stored on first use: the
+ledger is read three times, for credits, debits and transfer legs. Nothing else is executed until an
+output is written or collected.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 from levyrecon.config import DEFAULT_CONFIG, LevyConfig
 from levyrecon.functions.dates import RunDates
 from levyrecon.operators import merchants, reconcile, reports
+from levyrecon.session import stored
 from levyrecon.sources.tables import LevyInputs
 
 
@@ -54,24 +57,27 @@ class LevyPlan:
         return reconcile.posting_day_span(self.inputs.ledger, self.days)
 
     @cached_property
-    def transfer_days(self):
-        """Scalar (lo, hi) of the days the run's levied transfers can fall on."""
-        return reconcile.transfer_date_span(self.inputs.levy_register, self.posting_days)
-
-    @cached_property
-    def register_match(self) -> DataFrame:
+    def register_lookup(self) -> DataFrame:
+        """The register matches as computed from ledger and register."""
         register = self.inputs.levy_register
         # A register stored by collection day is pruned to the debits' posting days.
         span = self.posting_days if "coll_day" in register.columns else None
         return reconcile.register_match(self.charge_debits, register, span)
 
+    @cached_property
+    def register_match(self) -> DataFrame:
+        return stored(self.register_lookup)
+
     # Transfers -------------------------------------------------------------------------
     @cached_property
-    def transfer_legs(self) -> DataFrame:
+    def levied_legs(self) -> DataFrame:
+        """The transfer legs as computed from the ledger."""
         i = self.inputs
-        return reconcile.transfer_legs(
-            i.ledger, i.account_dim, self.register_match, self.cfg, self.transfer_days
-        )
+        return reconcile.transfer_legs(i.ledger, i.account_dim, self.register_match, self.cfg)
+
+    @cached_property
+    def transfer_legs(self) -> DataFrame:
+        return stored(self.levied_legs)
 
     @cached_property
     def debit_summary(self) -> DataFrame:

@@ -169,7 +169,7 @@ def transfer_legs(
     cfg=DEFAULT_CONFIG,
 ):
     """Posted, undeleted, in-scope legs of the levied transfers."""
-    return _plan(spark, tables_dir, run_date, cfg).transfer_legs.drop("week_date")
+    return _plan(spark, tables_dir, run_date, cfg).levied_legs.drop("week_date")
 
 
 def transfer_leg_exclusions(
@@ -178,7 +178,7 @@ def transfer_leg_exclusions(
     """Legs of levied transfers that the detail ignores, with the reason."""
     p = _plan(spark, tables_dir, run_date, cfg)
     return audits.transfer_leg_exclusions(
-        p.inputs.ledger, p.inputs.account_dim, p.register_match, cfg, p.transfer_days
+        p.inputs.ledger, p.inputs.account_dim, p.register_match, cfg
     ).drop("week_date")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from levyrecon.config import DEFAULT_CONFIG, LevyConfig
 from levyrecon.functions.dates import RunDates
 from levyrecon.plans.levy import LevyPlan
+from levyrecon.session import stored
 from levyrecon.sources.tables import LevyInputs
 
 
@@ -26,8 +27,8 @@ def detail_as_first_reported(
     charges = LevyPlan(replace(inputs, ledger=inputs.ledger.where(on_time)), days, cfg)
     first = LevyPlan(inputs, days, cfg)
     first.use_stage("register_match", charges.register_match)
-    legs = first.transfer_legs.where(F.to_date("pstd_date") <= F.col("week_date"))
-    first.use_stage("transfer_legs", legs)
+    legs = first.levied_legs.where(F.to_date("pstd_date") <= F.col("week_date"))
+    first.use_stage("transfer_legs", stored(legs))
     return first.levy_detail
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the levy jobs rely on; a cluster's own settings win where already set.
 RECOMMENDED_CONF = {
@@ -82,6 +82,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows, computed once, written to the shared checkpoint folder and read from there."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def job_dir(spark: SparkSession, job: str, key: str) -> str:
     """A folder for one job over one set of inputs, under the shared checkpoint folder."""
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]

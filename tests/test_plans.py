@@ -9,7 +9,7 @@ from levyrecon.plans.levy import LevyPlan
 from levyrecon.sources.tables import LevyInputs
 
 # Queries that store their result return a plain scan, so the stages behind them are tested.
-STAGES = ["charge_pairs", "register_match", "levy_detail", "state_report", "category_summary"]
+STAGES = ["charge_pairs", "register_lookup", "levied_legs", "levy_detail", "state_report", "category_summary"]
 
 REPORTS = [
     "transfer_legs",
@@ -49,7 +49,7 @@ def test_no_cartesian_product_and_no_python(spark, name):
 
 
 def test_run_date_reaches_the_ledger_scan(spark):
-    assert "EqualTo(tran_date,2023-11-19)" in _plan_text(_stage(spark, "levy_detail"))
+    assert "EqualTo(tran_date,2023-11-19)" in _plan_text(_stage(spark, "register_lookup"))
 
 
 def test_transfer_scan_is_bounded_by_the_matched_dates(spark):

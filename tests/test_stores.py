@@ -1,10 +1,14 @@
 """Day-partitioned ledger and register stores give the same reports and prune by day."""
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import tables
 from levyrecon.functions.dates import RunDates
 from levyrecon.operators import audits
+from levyrecon.operators.reconcile import ledger_of_transfers
 from levyrecon.plans.levy import LevyPlan
 from levyrecon.sources.ledger_store import read_ledger_store, write_ledger_partitions
 from levyrecon.sources.register_store import read_register_store, store_levy_register
@@ -53,16 +57,30 @@ def test_stored_inputs_give_the_same_reports(both, day):
 
 def test_stored_register_and_ledger_are_pruned_by_day(both):
     _, stored = both
-    plan = _plan_text(LevyPlan(stored, "2023-11-19").levy_detail)
+    levy = LevyPlan(stored, "2023-11-19")
+    plan = _plan_text(levy.register_lookup) + _plan_text(levy.levied_legs)
     filters = [line for line in plan.split("\n") if "PartitionFilters" in line]
     assert any("coll_day" in f and "Subquery" in f for f in filters)
     assert any("tran_date" in f and "Subquery" in f for f in filters)
 
 
+def test_a_back_dated_transfer_adds_one_day_to_the_scan(spark, both, scratch):
+    ledger = both[0].ledger.where("tran_date IN (DATE '2023-10-02', DATE '2023-11-19')")
+    write_ledger_partitions(ledger, scratch)
+    between = os.path.join(scratch, "tran_date=2023-11-01", "delivery=whole")
+    os.makedirs(between)
+    with open(os.path.join(between, "part-0.parquet"), "w") as file:
+        file.write("made up for the test: reading this day fails")
+    stored = read_ledger_store(spark, scratch)
+    transfers = ledger.select(F.lit(1).alias("week_date"), "tran_date", "tran_id").distinct()
+    assert ledger_of_transfers(stored, transfers).count() == ledger.count()
+    with pytest.raises(Exception, match="part-0.parquet"):
+        stored.where("acid IS NOT NULL").count()
+
+
 def test_copies_of_one_leg_are_spread_over_several_files(spark, tmp_path):
     scratch = str(tmp_path)
     import datetime as dt
-    import os
     from decimal import Decimal
 
     from levyrecon.schemas import LEDGER
@@ -87,7 +105,7 @@ def test_copies_of_one_leg_are_spread_over_several_files(spark, tmp_path):
         spark.conf.set(key, before)
     import pyarrow.parquet as pq
 
-    folder = f"{scratch}/ledger/tran_date={day}"
+    folder = f"{scratch}/ledger/tran_date={day}/delivery=whole"
     files = [os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".parquet")]
     holding_copies = [f for f in files if "T1" in pq.read_table(f).column("tran_id").to_pylist()]
     assert len(holding_copies) > 1
