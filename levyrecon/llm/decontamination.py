@@ -5,7 +5,10 @@
 2. A randomised singular value decomposition of the items' TF-IDF vectors gives the latent space. Its
    products are summed over the rows of the benchmark, wherever they lie.
 3. Every document is cut into overlapping passages, whose latent vectors are compared with the items'.
-4. Where the cosine reaches NEAR and the passage holds HELD of the item's weight, the words decide: the longest common subsequence of the item and the
+4. Items of which the latent space keeps less than WELL are looked for by their rarest words instead:
+   a large benchmark has more directions than the space. No copy that step 5 accepts lacks these words.
+5. Where the cosine reaches NEAR and the passage holds HELD of the item's weight, or enough of the rarest
+   words lie together, the words decide: the longest common subsequence of the item and the
    passage must hold SAME of the item's words, or REWORDED of them and the item's whole answer, which
    is its ending.
 """
@@ -14,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,6 +30,8 @@ COMMON, FEW, KEPT = 0.01, 100, 8
 RANK, SPARE, POWERS = 256, 16, 2
 STRIDE, PASSAGES = 8, (16, 48)
 NEAR, HELD, SAME, REWORDED, ANSWER = 0.35, 0.3, 0.75, 0.6, 5
+WELL = 0.9  # of an item's norm
+SLICE = 4_096  # words of a document, looked through at once for rare words
 ITEMS = 20_000  # of a benchmark, searched for at once
 _TABLE = 20
 
@@ -129,6 +135,67 @@ def contains(passage: np.ndarray, part: np.ndarray) -> bool:
     return any(np.array_equal(passage[s : s + len(part)], part) for s in starts)
 
 
+def width(item: np.ndarray) -> tuple[int, int]:
+    """How many words are compared with an item, and the steps in which their start moves."""
+    step = max(STRIDE, len(item) // 8)
+    return 2 * len(item) + step, step
+
+
+@dataclass(frozen=True)
+class RareWords:
+    """For each term the items that have it among their rarest, and how many of these a copy holds at least."""
+
+    starts: np.ndarray  # of each term's items, and the end of the last
+    items: np.ndarray
+    least: np.ndarray  # 0 for items that are not looked for
+    spans: np.ndarray
+
+    @classmethod
+    def of(cls, items: list[np.ndarray], wanted: np.ndarray, idf: np.ndarray) -> RareWords:
+        """The items' terms in their order; only the wanted ones are looked for.
+
+        A copy may lack all but REWORDED of the words. A sixth more of the rarest are taken than that, so some are left.
+        """
+        least, held = np.zeros(len(items), np.int64), [np.zeros((0, 2), np.int64)]
+        for k in np.flatnonzero(wanted).tolist():
+            distinct, n = np.unique(items[k], return_counts=True)
+            lacking = len(items[k]) - int(np.ceil(REWORDED * len(items[k]) - 1e-9))
+            rarest = np.argsort(-idf[distinct], kind="stable")[: lacking + max(1, len(items[k]) // 6)]
+            least[k] = len(rarest) - np.searchsorted(np.cumsum(np.sort(n[rarest])), lacking, "right")
+            held.append(np.column_stack([distinct[rarest], np.full(len(rarest), k)]))
+        pairs = np.concatenate(held)
+        pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
+        return cls(np.searchsorted(pairs[:, 0], np.arange(len(idf) + 1)), pairs[:, 1], least, np.array([width(i)[0] for i in items]))
+
+    def _holders(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The items of each term in turn, and how many each has."""
+        n = self.starts[terms + 1] - self.starts[terms]
+        return self.items[np.arange(n.sum()) + np.repeat(self.starts[terms] - np.cumsum(n) + n, n)], n
+
+    def found(self, numbers: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(item, centre) wherever enough of an item's rarest words lie within its span."""
+        if not len(self.items):
+            return
+        known = np.flatnonzero(numbers >= 0)
+        step = max(SLICE, int(self.spans.max()))
+        for low in range(0, max(1, len(numbers) - step), step):  # slices overlap by a step, so each span lies in one
+            places = known[slice(*np.searchsorted(known, [low, low + 2 * step]))]
+            terms = numbers[places]
+            rich = np.bincount(self._holders(np.unique(terms))[0], minlength=len(self.least)) >= np.maximum(self.least, 1)
+            if not rich.any():
+                continue
+            items, n = self._holders(terms)
+            places = np.repeat(places, n)[rich[items]]
+            items = items[rich[items]]
+            order = np.argsort(items, kind="stable")
+            items, places = items[order], places[order]
+            last = np.arange(len(items)) + self.least[items] - 1
+            first = np.flatnonzero(last < len(items))
+            last = last[first]
+            close = (items[last] == items[first]) & (places[last] - places[first] < self.spans[items[first]])
+            yield from zip(items[first[close]].tolist(), ((places[first[close]] + places[last[close]]) // 2).tolist(), strict=True)
+
+
 @dataclass(frozen=True)
 class Search:
     """All that a task needs to look for a set of items."""
@@ -139,44 +206,63 @@ class Search:
     weights: np.ndarray
     latent: np.ndarray  # terms x rank, times the terms' weights
     targets: np.ndarray  # items x rank, normed
-    norms: np.ndarray  # of the items before that
+    norms: np.ndarray  # of the items in the latent space, before that
+    kept: np.ndarray  # the items that are looked for in the latent space
+    rare: RareWords  # of the others
 
     def found(self, text: str | None) -> list[tuple]:
         """(item id, cosine, share of its words) for each item in the text, by its best passage."""
         words = word_hashes(text)
         numbers = self.terms.numbers(words)
+        tried, best = set(), {}
+        for item, centre, length, cosine in chain(self._near(numbers), self._rare(numbers)):
+            own = self.words[item]
+            size, step = width(own)
+            low = max(0, (centre - len(own)) // step * step)
+            if (item, low, length) in tried:
+                continue
+            tried.add((item, low, length))
+            around = words[low : low + size]
+            share = common_words(own, around) / len(own)
+            if share >= SAME or share >= REWORDED and contains(around, own[-ANSWER:]):
+                cosine = self._cosine(numbers, item, centre) if cosine is None else cosine
+                best[item] = max(best.get(item, (0.0, 0.0)), (share, cosine))
+        return [(self.ids[k], cosine, share) for k, (share, cosine) in sorted(best.items())]
+
+    def _rare(self, numbers: np.ndarray) -> Iterator[tuple]:
+        return ((item, centre, 0, None) for item, centre in self.rare.found(numbers))
+
+    def _cosine(self, numbers: np.ndarray, item: int, centre: int) -> float:
+        """Of an item and as many words around a place."""
+        low = max(0, centre - len(self.words[item]) // 2)
+        own = numbers[low : low + len(self.words[item])]
+        vector = self.latent[own[own >= 0]].sum(axis=0)
+        return float(vector @ self.targets[item] / max(np.linalg.norm(vector), 1e-9))
+
+    def _near(self, numbers: np.ndarray) -> Iterator[tuple]:
+        """(item, centre, length, cosine) of the passages that come near an item in the latent space."""
         places = np.flatnonzero(numbers >= 0)
         places = places[self.weights[numbers[places]] > 0]
-        if not len(places):
-            return []
+        if not len(places) or not len(self.kept):
+            return
+        targets, norms = self.targets[self.kept], self.norms[self.kept]
         weights = self.weights[numbers[places]]
         held = np.concatenate([[0], np.cumsum(weights.astype(np.float64) ** 2)])
-        running, best = None, {}
+        running = None
         for length in PASSAGES:
             starts = np.unique(np.maximum(places // STRIDE * STRIDE - np.arange(0, length, STRIDE)[:, None], 0))
             firsts, ends = np.searchsorted(places, starts), np.searchsorted(places, starts + length)
-            rich = held[ends] - held[firsts] >= HELD * self.norms.min() ** 2  # others hold too little of any item
+            rich = held[ends] - held[firsts] >= HELD * norms.min() ** 2  # others hold too little of any item
             if not rich.any():
                 continue
             if running is None:
                 running = np.zeros((len(places) + 1, self.latent.shape[1]))
                 np.cumsum(self.latent[numbers[places]], axis=0, out=running[1:])
             starts, vectors = starts[rich], (running[ends[rich]] - running[firsts[rich]]).astype(np.float32)
-            products = vectors @ self.targets.T
+            products = vectors @ targets.T
             cosines = products / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
-            tried = set()
-            for passage, item in np.argwhere((cosines >= NEAR) & (products >= HELD * self.norms)).tolist():
-                own = self.words[item]
-                centre = starts[passage] + length // 2
-                low = max(0, (centre - len(own)) // STRIDE * STRIDE)
-                if (item, low) in tried:
-                    continue
-                tried.add((item, low))
-                around = words[low : low + 2 * len(own) + STRIDE]
-                share = common_words(own, around) / len(own)
-                if share >= SAME or share >= REWORDED and contains(around, own[-ANSWER:]):
-                    best[item] = max(best.get(item, (0.0, 0.0)), (share, float(cosines[passage, item])))
-        return [(self.ids[k], cosine, share) for k, (share, cosine) in sorted(best.items())]
+            for passage, item in np.argwhere((cosines >= NEAR) & (products >= HELD * norms)).tolist():
+                yield int(self.kept[item]), int(starts[passage]) + length // 2, length, float(cosines[passage, item])
 
 
 def benchmark_leaks(
@@ -208,9 +294,13 @@ def _leaks(texts: DataFrame, items: list[tuple], schema: str) -> DataFrame:
     weights, rows = item_weights([terms.numbers(words) for _, words in items], idf, counts <= max(COMMON * total, FEW))
     basis = latent_space(spark, rows, len(terms.hashes))
     targets = np.array([v @ basis[t] for t, v in rows], np.float32)
-    norms = np.array([max(float(np.linalg.norm(v)), 1e-9) for _, v in rows], np.float32)
+    norms = np.maximum(np.linalg.norm(targets, axis=1), 1e-9)
+    kept = norms >= WELL * np.array([np.linalg.norm(v) for _, v in rows])
+    words = [w for _, w in items]
+    rare = RareWords.of([terms.numbers(w) for w in words], ~kept, idf)
     targets /= norms[:, None]
-    sent = spark.sparkContext.broadcast(Search([k for k, _ in items], [w for _, w in items], terms, weights, basis * weights[:, None], targets, norms))
+    search = Search([k for k, _ in items], words, terms, weights, basis * weights[:, None], targets, norms, np.flatnonzero(kept), rare)
+    sent = spark.sparkContext.broadcast(search)
 
     def searched(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         search = sent.value

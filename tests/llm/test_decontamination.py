@@ -37,6 +37,26 @@ def test_reworded_items(spark):
     assert found == {(k, k) for k in range(40)}
 
 
+def copies(items, per_document):
+    """Documents that hold so many of the items each, with other words between them, and the pairs of both."""
+    rows, pairs = [], set()
+    for k in range(0, len(items), per_document):
+        held = range(k, min(k + per_document, len(items)))
+        rows.append((k, " ".join(w for i in held for w in [*random.choices(sum(items[:50], []), k=30), *items[i]])))
+        pairs |= {(k, i) for i in held}
+    return rows, pairs
+
+
+def test_copies_from_a_large_benchmark(spark):
+    random.seed(5)
+    vocabulary = ["".join(random.choices("abcdefghij", k=5)) for _ in range(6_000)]
+    items = [random.choices(vocabulary, k=random.randint(12, 45)) for _ in range(1_200)]
+    rows, pairs = copies(items, 4)
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(documents, benchmark).collect()} == pairs
+
+
 def test_common_words():
     words = lambda text: word_hashes(text)
     assert common_words(words("a b c d e"), words("x a c b d y e")) == 4
