@@ -6,7 +6,8 @@
    products are summed over the rows of the benchmark, wherever they lie.
 3. Every document is cut into overlapping passages, whose latent vectors are compared with the items'.
 4. Items of which the latent space keeps less than WELL are looked for by their rarest words instead:
-   a large benchmark has more directions than the space. No copy that step 5 accepts lacks these words.
+   a large benchmark has more directions than the space. So are items longer than the longest passage,
+   which holds too little of them. No copy that step 5 accepts lacks these words.
 5. Where the cosine reaches NEAR and the passage holds HELD of the item's weight, or enough of the rarest
    words lie together, the words decide: the longest common subsequence of the item and the
    passage must hold SAME of the item's words, or REWORDED of them and the item's whole answer, which
@@ -297,6 +298,7 @@ def _leaks(texts: DataFrame, items: list[tuple], schema: str) -> DataFrame:
     norms = np.maximum(np.linalg.norm(targets, axis=1), 1e-9)
     kept = norms >= WELL * np.array([np.linalg.norm(v) for _, v in rows])
     words = [w for _, w in items]
+    kept &= np.array([len(w) for w in words]) <= max(PASSAGES)
     rare = RareWords.of([terms.numbers(w) for w in words], ~kept, idf)
     targets /= norms[:, None]
     search = Search([k for k, _ in items], words, terms, weights, basis * weights[:, None], targets, norms, np.flatnonzero(kept), rare)

@@ -57,6 +57,18 @@ def test_copies_from_a_large_benchmark(spark):
     assert {(r.doc_id, r.item_id) for r in benchmark_leaks(documents, benchmark).collect()} == pairs
 
 
+def test_copies_of_long_items(spark):
+    random.seed(6)
+    vocabulary = ["".join(random.choices("abcdefghij", k=5)) for _ in range(3_000)]
+    items = [random.choices(vocabulary, k=n) for n in (20, 49, 100, 200, 400, 1_000, 6_000)]
+    rows, pairs = copies(items, 2)
+    changed = [w if k % 5 else "new" for k, w in enumerate(items[4])]
+    rows.append((100, " ".join([*random.choices(vocabulary, k=9_000), *changed, *random.choices(vocabulary, k=500)])))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(documents, benchmark).collect()} == pairs | {(100, 4)}
+
+
 def test_common_words():
     words = lambda text: word_hashes(text)
     assert common_words(words("a b c d e"), words("x a c b d y e")) == 4
