@@ -3,9 +3,11 @@
 Strict patterns with their checks find e-mail addresses, IP addresses, card and phone numbers; these
 spans always count. Wide patterns propose other spellings, such as "name (at) host (dot) org". All
 proposals are described by a few yes-or-no FEATURES of their format and context. The trees learn from
-the strict patterns' hits and near misses in all texts; as equal descriptions are counted together
-first, that takes a table of a few hundred rows. A wide proposal counts from the score on at which
-PRECISION of the known proposals of its kind are right.
+the strict patterns' hits and near misses in all texts, from wide card numbers, and from rows of round
+figures that look like phone numbers. Whether a proposal is right is told by its digits, which are no
+feature. As equal descriptions are counted together first, that takes a table of a few hundred rows. A
+wide proposal counts down to the lowest score above which, at every score, PRECISION of the proposals
+of its kind that were held out from learning are right.
 """
 
 from __future__ import annotations
@@ -35,8 +37,9 @@ WIDE = {
 }
 OCTET = r"0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 CUES = {"email": r"(?i)mail|contact|write", "ip": r"(?i)\bip\b|host|address", "card": r"(?i)card|visa|account", "phone": r"(?i)tel|phone|call|fax|mobile"}
-FEATURES = ["checked", "glued", "cued", "usual", *KINDS]
-TREES, RATE, PRECISION = 12, 0.5, 0.98
+FEATURES = ["glued", "cued", "usual", "marked", *KINDS]
+FIGURES = (False, False, True, False, *(k == "phone" for k in KINDS))  # a clean row of numbers
+TREES, RATE, PRECISION, HELD_OUT = 12, 0.5, 0.98, 0.25
 CONTEXT = 24
 
 
@@ -77,6 +80,8 @@ def proposed(text: Column, kind: str, strict: bool) -> Column:
             "glued": before.rlike("[A-Za-z0-9]$") | after.rlike("^[A-Za-z0-9]"),
             "cued": before.rlike(CUES[kind]),
             "usual": usual(value),
+            "marked": value.rlike("[()-]") if kind == "phone" else F.lit(True),
+            "round": value.rlike("00$"),
             **{k: F.lit(k == kind) for k in KINDS},
         }
         return F.struct(*(c.alias(name) for name, c in fields.items()))
@@ -123,8 +128,8 @@ class Trees:
         return F.when(span["strict"], span["checked"]).otherwise(span["checked"] & (self.score(span) >= limit))
 
 
-def boosted(x: np.ndarray, right: np.ndarray, wrong: np.ndarray) -> Trees:
-    """Trees for descriptions x (rows of FEATURES) that were right and wrong so many times."""
+def boosted(x: np.ndarray, right: np.ndarray, wrong: np.ndarray, held_right: np.ndarray, held_wrong: np.ndarray) -> Trees:
+    """Trees for descriptions x (rows of FEATURES) that were right and wrong so many times; the held ones set the thresholds."""
     weight, total, trees = right + wrong, np.zeros(len(x)), []
 
     def best(rows: np.ndarray, gradient: np.ndarray, curvature: np.ndarray) -> tuple[float, int, float, float]:
@@ -149,21 +154,33 @@ def boosted(x: np.ndarray, right: np.ndarray, wrong: np.ndarray) -> Trees:
     thresholds = {}
     for kind in KINDS:
         own = np.flatnonzero(x[:, FEATURES.index(kind)])
-        own = own[np.argsort(-total[own], kind="stable")]
-        good = np.cumsum(right[own]) / np.cumsum(weight[own]) >= PRECISION
-        thresholds[kind] = float(total[own][good][-1]) - 1e-9 if good.any() else float("inf")
+        thresholds[kind] = float("inf")
+        for score in sorted(set(total[own].round(9)), reverse=True):
+            level = own[total[own].round(9) == score]
+            if held_right[level].sum() < PRECISION * (held_right[level] + held_wrong[level]).sum():
+                break
+            thresholds[kind] = float(score) - 1e-8
     return Trees(trees, thresholds)
 
 
 def learn(texts: DataFrame, text_col: str = "text") -> Trees:
-    """Trees from all strict matches in the texts; each possible description also counts once in a thousand."""
+    """Trees from all proposals in the texts of which the digits tell whether they are right.
+
+    Each possible description also counts as right once in a thousand. Clean rows of numbers are as often
+    wrong as right at least: the phone numbers among them are known by their +, which others lack.
+    """
     span = F.explode(proposals(texts[text_col])).alias("span")
-    counted = texts.select(span).where("span.strict").groupBy(*(F.col(f"span.{f}") for f in FEATURES)).count().collect()
-    seen = {tuple(bool(v) for v in r[:-1]): r[-1] for r in counted}  # at most 2^4 for each kind
+    known = F.expr("span.strict OR span.card OR span.phone AND span.round AND NOT span.cued")
+    right = F.expr("span.checked AND (span.strict OR span.card)").alias("right")
+    counted = texts.select(span).where(known).groupBy(*(F.col(f"span.{f}") for f in FEATURES), right).count().collect()
+    seen = {tuple(bool(v) for v in r[:-1]): r[-1] for r in counted}  # at most 2^5 for each kind
     x = [(*bits, *(k == kind for k in KINDS)) for kind in KINDS for bits in product([False, True], repeat=4)]
-    right = np.array([(seen.get(d, 0) + 1e-3) * d[0] for d in x])
-    wrong = np.array([(seen.get(d, 0) + 1e-3) * (not d[0]) for d in x])
-    return boosted(np.array(x), right, wrong)
+    counts = np.array([[seen.get((*d, good), 0) for good in (True, False)] for d in x])
+    counts[x.index(FIGURES), 1] = max(counts[x.index(FIGURES)].max(), 20)
+    held = np.random.default_rng(7).binomial(counts, HELD_OUT)
+    held[x.index(FIGURES), 1] = max(held[x.index(FIGURES)].max(), 1)
+    learnt = counts - held
+    return boosted(np.array(x), learnt[:, 0] + 1e-3, learnt[:, 1], held[:, 0] + 1e-3, held[:, 1])
 
 
 def personal_spans(text: Column, trees: Trees) -> Column:

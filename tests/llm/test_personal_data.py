@@ -64,5 +64,15 @@ def test_other_spellings_and_redaction(spark):
     assert found == {1: "Write to [EMAIL] or [EMAIL].", 2: "card [CARD]", 3: "part 4111.1111.1111.1112", 4: "nothing 12 here"}
 
 
+def test_rows_of_numbers_are_no_phone_numbers(spark):
+    # Numbers made up for the test.
+    phones = [(k, f"write or ring +1 ({200 + k}) 555-{1000 + 7 * k} now") for k in range(300)]
+    rows = [(1000, "sums of 100 200 3000 in all"), (1001, "sums of 250 310 4075 in all"), (1002, "ask at (509) 555-6973 today")]
+    df = spark.createDataFrame(phones + rows, "doc_id long, text string")
+    text = pd.redacted(F.col("text"), pd.personal_spans(F.col("text"), pd.learn(df)))
+    found = dict(df.select("doc_id", text).where("doc_id >= 1000").collect())
+    assert found == {1000: rows[0][1], 1001: rows[1][1], 1002: "ask at [PHONE] today"}
+
+
 def test_no_rows(spark):
     assert pd.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
