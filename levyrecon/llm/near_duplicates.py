@@ -110,7 +110,8 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     dealt = dealt.select("id", "cluster", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     dealt = dealt.join(rows, "id").repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high", "id")
-    repeated = same.join(classes.select("id"), "id", "left_semi").select("id", "first")
+    several = same.groupBy("id").agg(F.count("*").alias("n")).where("n > 1")
+    repeated = same.join(classes.select("id").union(several.select("id")), "id", "left_semi").select("id", "first")
     links = connected_components(dealt.mapInPandas(_linked, "a long, b long").union(repeated))
 
     same = same.groupBy("id").agg(F.min("first").alias("first"))

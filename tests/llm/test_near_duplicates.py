@@ -70,6 +70,12 @@ def test_rows_that_repeat_an_id_share_a_group(spark):
     assert len(found) == 5 and {r.component_id for r in found} == {1}
 
 
+def test_an_id_of_two_copies_links_their_groups(spark):
+    rows = [(1, "a b c d e f"), (2, "u v w x y z"), (5, "a b c d e f"), (5, "u v w x y z")]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 4 and {r.component_id for r in found} == {1}
+
+
 def test_components_of_paths_and_stars(spark):
     path = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(path, "a long, b long")).collect()}
