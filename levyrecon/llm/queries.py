@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from levyrecon.llm import byte_pairs
 from levyrecon.llm.decontamination import benchmark_leaks
 from levyrecon.llm.fingerprints import edited_fingerprints
 from levyrecon.llm.frames import sums_before
@@ -15,6 +16,7 @@ from levyrecon.llm.licences import licensed_files
 from levyrecon.llm.near_duplicates import near_duplicate_groups
 from levyrecon.llm.personal_data import find_personal_data
 from levyrecon.llm.quality import held_out, learn_quality, with_quality
+from levyrecon.llm.ranked_search import build_index, ranked
 from levyrecon.llm.sentencepieces import decode_pieces, encode_texts, read_model
 from levyrecon.llm.sharding import sharded_documents
 from levyrecon.llm.token_files import read_token_files, token_checksums, write_token_files
@@ -71,6 +73,26 @@ def tokenized_documents(spark: SparkSession, tables_dir: str, tokenizer: str = "
     return sums_before(sums, ["doc_id"], "n_tokens", "start").select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+    """Encodes every document, decodes the ids again, and returns digests of both."""
+    with open(tokenizer_file(tokenizer), encoding="utf-8") as file:
+        definition = file.read()
+    encoded = byte_pairs.encode_texts(table(spark, tables_dir, "documents").select("doc_id", "text"), definition).drop("text")
+    return byte_pairs.decode_tokens(encoded, definition).select(
+        "doc_id",
+        (F.length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indexes every document, and ranks them all for each benchmark item."""
+    path = new_folder(spark, "index")
+    build_index(table(spark, tables_dir, "documents")).write.parquet(path)
+    return ranked(spark.read.parquet(path), table(spark, tables_dir, "benchmark"))
+
+
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints every document, and compares it with an edited form of itself and with its neighbour."""
     return edited_fingerprints(table(spark, tables_dir, "documents"))
