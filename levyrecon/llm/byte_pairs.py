@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,8 @@ from tokenizers import Tokenizer
 
 BORDER, GONE = -1, -2
 TAILS = ".,;:!?*#$%&()"
-SIMPLE = re.compile(f"([A-Za-z]+)([{re.escape(TAILS)}]*)").fullmatch
-HELD = 48 << 20  # bytes of words and their ids that a worker remembers
-ROWS, SYMBOLS = 2_000, 1 << 20  # handled at once
+HELD = 12 << 20  # bytes of words and their ids that a worker remembers
+ROWS, WORDS, SYMBOLS = 500, 1 << 18, 1 << 21  # texts, new words and symbols handled at once
 
 
 class PairMerges:
@@ -71,16 +71,18 @@ class PairMerges:
         active: list[int] = []
 
         def add(ranks: np.ndarray, at: np.ndarray) -> None:
-            at, ranks = at[ranks >= 0], ranks[ranks >= 0]
-            order = np.argsort(ranks, kind="stable")
+            known = ranks >= 0
+            at, ranks = at[known], ranks[known]
+            if not len(at):
+                return
+            order = ranks.argsort(kind="stable")
             at, ranks = at[order], ranks[order]
-            cuts = [0, *(np.flatnonzero(np.diff(ranks)) + 1).tolist(), len(ranks)]
-            for low, high in zip(cuts, cuts[1:], strict=False):
-                if high > low:
-                    if (rank := int(ranks[low])) not in places:
-                        places[rank] = []
-                        heappush(active, rank)
-                    places[rank].append(at[low:high])
+            cuts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist(), len(ranks)]
+            for low, high, rank in zip(cuts, cuts[1:], ranks[cuts[:-1]].tolist(), strict=False):
+                if rank not in places:
+                    places[rank] = []
+                    heappush(active, rank)
+                places[rank].append(at[low:high])
 
         add(self._ranks(symbols[:-1], symbols[1:]), np.arange(len(symbols) - 1))
         word = np.cumsum(symbols == BORDER)
@@ -106,7 +108,8 @@ class PairMerges:
             behind = after[own] = after[taken]
             before[behind] = own
             ahead = before[own]
-            add(self._ranks(np.r_[symbols[ahead], symbols[own]], np.r_[symbols[own], symbols[behind]]), np.r_[ahead, own])
+            left, right = np.concatenate([ahead, own]), np.concatenate([own, behind])
+            add(self._ranks(symbols[left], symbols[right]), left)
 
 
 class BytePairs:
@@ -137,13 +140,21 @@ class BytePairs:
         self.known: dict[bytes | str | int, bytes] = {k: np.array([k], "<u4").tobytes() for k in self.special.values()}
         self.held = 0
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers; no text has none."""
+    def learn(self, texts: Iterable[str | None]) -> None:
+        """Takes in the texts' new words, many at a time, which costs less than text by text."""
         if self.held > HELD:
             self._forget()
-        split = [(text or "").encode().split() for text in texts]
-        self._learn(list({word for words in split for word in words if word not in self.known}))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        new: set[bytes] = set()
+        for text in texts:
+            new.update(filterfalse(self.known.__contains__, (text or "").encode().split()))
+            if len(new) >= WORDS:
+                self._learn(list(new))
+                new.clear()
+        self._learn(list(new))
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a learnt text as little-endian unsigned 32-bit numbers; no text has none."""
+        return b"".join(map(self.known.__getitem__, (text or "").encode().split()))
 
     def decode(self, ids: bytes | None) -> str:
         """The text that the library's decode() makes of the ids, added tokens included."""
@@ -153,7 +164,7 @@ class BytePairs:
         return " ".join(map(self.tokens.__getitem__, numbers))
 
     def _learn(self, words: list[bytes]) -> None:
-        pieces = self._pieces([word.decode() for word in words])
+        pieces = self._pieces(words)
         block, size = [], 0
         for piece in {piece for own in pieces for piece in own if piece not in self.known}:
             block.append(piece)
@@ -168,15 +179,21 @@ class BytePairs:
         self.known.update(zip(keys, ids, strict=True))
         self.held += sum(map(len, keys)) + sum(map(len, ids))
 
-    def _pieces(self, words: list[str]) -> list[list[str | int]]:
+    def _pieces(self, words: list[bytes]) -> list[list[str | int]]:
         """What the tokenizer parts each word into before it merges: pieces, and ids of added tokens."""
         found: list = [None] * len(words)
+        others = range(len(words))
         if self.simple:
+            tails = TAILS.encode()
             for k, word in enumerate(words):
-                if hit := SIMPLE(word):
-                    found[k] = [hit[1].lower(), hit[2]] if hit[2] else [hit[1].lower()]
-        plain = [k for k, word in enumerate(words) if found[k] is None and word.split() == [word] and not self.parted.search(word)]
-        together = self._normal("\n".join(words[k] for k in plain))
+                letters = word.rstrip(tails)
+                if letters.isalpha():
+                    own = letters.lower().decode()
+                    found[k] = [own] if len(own) == len(word) else [own, word[len(own) :].decode()]
+            others = [k for k in others if found[k] is None]
+        texts = {k: words[k].decode() for k in others}
+        plain = [k for k, word in texts.items() if word.split() == [word] and not self.parted.search(word)]
+        together = self._normal("\n".join(texts[k] for k in plain))
         ends = np.cumsum([len(word) + 1 for word in re.split(r"\s", together)]) if plain else []
         if len(ends) != len(plain):
             plain = []
@@ -187,7 +204,7 @@ class BytePairs:
             owners = np.searchsorted(ends, [start for _, (start, _) in split], "right").tolist()
             for (piece, _), owner in zip(split, owners, strict=True):
                 found[plain[owner]].append(piece)
-        return [self._parts(word) if own is None else own for word, own in zip(words, found, strict=True)]
+        return [self._parts(texts[k]) if own is None else own for k, own in enumerate(found)]
 
     def _parts(self, word: str) -> list[str | int]:
         """The pieces of one word, which may hold added tokens or unusual blanks."""
@@ -210,29 +227,46 @@ def byte_pairs(definition: str) -> BytePairs:
     return BytePairs(definition)
 
 
-def _with(df: DataFrame, name: str, kind: str, value_of) -> DataFrame:
-    """The rows with one more column, which `value_of` makes of each record batch."""
-    kept = [f.name for f in df.schema if f.name != name]
+def _added(df: DataFrame, columns: dict[str, str], values_of: Callable[[pa.RecordBatch], Iterator[list[pa.Array]]]) -> DataFrame:
+    """The rows with more columns (name: type), made for each record batch, in parts that follow each other."""
+    kept = [f for f in df.schema if f.name not in columns]
 
     def added(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
-            for start in range(0, frame.num_rows, ROWS):
-                part = frame.slice(start, ROWS)
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), value_of(part)], [*kept, name])
+            start = 0
+            for values in values_of(frame):
+                part = frame.slice(start, len(values[0]))
+                start += len(values[0])
+                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), *values], [*(f.name for f in kept), *columns])
 
-    names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name != name)
-    return df.mapInArrow(added, f"{names}, `{name}` {kind}")
+    names = ", ".join(f"`{name}` {kind}" for name, kind in [*((f.name, f.dataType.simpleString()) for f in kept), *columns.items()])
+    return df.mapInArrow(added, names)
 
 
-def encode_texts(df: DataFrame, definition: str, text_col: str = "text", into: str = "tokens") -> DataFrame:
+def encode_texts(df: DataFrame, definition: str, text_col: str = "text", into: str = "tokens", decoded_into: str | None = None) -> DataFrame:
     """Adds the ids of each text as little-endian unsigned 32-bit numbers, in a binary column.
 
     `definition` is the tokenizer's JSON. The ids are those of the library's encode() without special
-    tokens, truncation and padding. A null, empty or blank text has none.
+    tokens, truncation and padding. A null, empty or blank text has none. With `decoded_into`, the text
+    that these ids decode to is added too.
     """
-    return _with(df, into, "binary", lambda part: pa.array(byte_pairs(definition).encode(part.column(text_col).to_pylist()), pa.binary()))
+
+    def encoded(frame: pa.RecordBatch) -> Iterator[list[pa.Array]]:
+        own, texts = byte_pairs(definition), frame.column(text_col)
+        own.learn(text.as_py() for text in texts)
+        for start in range(0, frame.num_rows, ROWS):
+            ids = [own.encode(text) for text in texts.slice(start, ROWS).to_pylist()]
+            yield [pa.array(ids, pa.binary()), *([pa.array(map(own.decode, ids), pa.string())] if decoded_into else [])]
+
+    return _added(df, {into: "binary"} | ({decoded_into: "string"} if decoded_into else {}), encoded)
 
 
 def decode_tokens(df: DataFrame, definition: str, tokens_col: str = "tokens", into: str = "decoded") -> DataFrame:
     """Adds the text that the library's decode() makes of the ids, special tokens included; '' without ids."""
-    return _with(df, into, "string", lambda part: pa.array(map(byte_pairs(definition).decode, part.column(tokens_col).to_pylist()), pa.string()))
+
+    def decoded(frame: pa.RecordBatch) -> Iterator[list[pa.Array]]:
+        own, tokens = byte_pairs(definition), frame.column(tokens_col)
+        for start in range(0, frame.num_rows, ROWS):
+            yield [pa.array(map(own.decode, tokens.slice(start, ROWS).to_pylist()), pa.string())]
+
+    return _added(df, {into: "string"}, decoded)

@@ -77,8 +77,8 @@ def byte_pair_round_trip(spark: SparkSession, tables_dir: str, tokenizer: str =
     """Encodes every document, decodes the ids again, and returns digests of both."""
     with open(tokenizer_file(tokenizer), encoding="utf-8") as file:
         definition = file.read()
-    encoded = byte_pairs.encode_texts(table(spark, tables_dir, "documents").select("doc_id", "text"), definition).drop("text")
-    return byte_pairs.decode_tokens(encoded, definition).select(
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return byte_pairs.encode_texts(documents, definition, decoded_into="decoded").select(
         "doc_id",
         (F.length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),

@@ -22,7 +22,9 @@ def test_ids_and_texts_equal_the_library(definition):
     signs = [*" \n\t.,'*#!9İßΣσé中🙂́AbZ", "<|endoftext|>", "'S", "it's", "The", "\xa0", "\x1c", "\x85", " ", "thing!!", "aaa", "ing", "\x00"]
     texts = ["".join(random.choice(signs) for _ in range(random.randint(0, 12))) for _ in range(8_000)]
     texts += ["".join(random.choice("aeinrst") for _ in range(random.randint(1, 40))) for _ in range(8_000)]
-    for text, ids in zip(texts, own.encode(texts), strict=True):
+    own.learn(texts)
+    for text in texts:
+        ids = own.encode(text)
         want = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(ids, "<u4").tolist() == want, text
         assert own.decode(ids) == library.decode(want, skip_special_tokens=False)
@@ -43,6 +45,7 @@ def test_columns_and_odd_rows(spark, definition):
     df = spark.createDataFrame(rows, "doc_id long, text string, tokens int")
     found = decode_tokens(encode_texts(df, definition), definition)
     assert found.columns == ["doc_id", "text", "tokens", "decoded"]
+    assert sorted(found.collect(), key=str) == sorted(encode_texts(df, definition, decoded_into="decoded").collect(), key=str)
     library = Tokenizer.from_file(PATH)
     for row in found.collect():
         want = library.encode(row.text or "", add_special_tokens=False).ids
