@@ -335,3 +335,27 @@ def levy_detail_exclusions(
     return rows.select(
         "week_date", "foracid", "tran_id", "tran_date", "part_tran_srl_num", reason.alias("reason")
     )
+
+
+def unbalanced_transactions(ledger: DataFrame) -> DataFrame:
+    """Ledger transactions whose posted, undeleted debits and credits differ.
+
+    Copies of a leg count once, and a NULL amount as 0. Legs of a lower-case type count as neither
+    debit nor credit. A positive difference is a surplus of debits.
+    """
+    transaction = ["bank_id", "tran_date", "tran_id"]
+    kept = ledger.where((F.col("pstd_flg") == "Y") & F.coalesce(F.col("del_flg") != "Y", F.lit(True)))
+    legs = kept.groupBy(*transaction, "part_tran_srl_num").agg(
+        F.max(F.struct("part_tran_type", "tran_amt")).alias("leg")
+    )
+
+    def total(kind: str) -> Column:
+        amount = F.when(F.col("leg.part_tran_type") == kind, F.col("leg.tran_amt"))
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,2)")
+
+    return (
+        legs.groupBy(*transaction)
+        .agg(F.count(F.lit(1)).alias("legs"), total("D").alias("debits"), total("C").alias("credits"))
+        .withColumn("difference", (F.col("debits") - F.col("credits")).cast("decimal(28,2)"))
+        .where("difference != 0")
+    )

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from levyrecon.config import DEFAULT_CONFIG, LevyConfig
 from levyrecon.functions.dates import RunDates
-from levyrecon.operators import audits, collection, merchants, reports
-from levyrecon.plans import daily, history, restatement
+from levyrecon.operators import audits, collection, merchants, persons, repair, reports
+from levyrecon.plans import daily, history, monitoring, restatement
 from levyrecon.plans.levy import LevyPlan
+from levyrecon.schemas import LEVY_REGISTER
 from levyrecon.session import job_dir
 from levyrecon.sources.tables import LevyInputs
 
@@ -337,6 +338,70 @@ def unlevied_credits(
     return collection.unlevied_credits(i.ledger, i.account_dim, i.levy_register, min_amount, cfg)
 
 
+def levy_free_spells(
+    spark: SparkSession,
+    tables_dir: str,
+    min_amount: str = "10000.00",
+    cfg: LevyConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Runs of days on which none of an account's levy-size credits was levied."""
+    i = _inputs(spark, tables_dir)
+    return collection.levy_free_spells(i.ledger, i.account_dim, i.levy_register, min_amount, cfg)
+
+
+def split_credits(
+    spark: SparkSession,
+    tables_dir: str,
+    min_amount: str = "10000.00",
+    cfg: LevyConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Accounts that receive several credits below ``min_amount`` which reach it within 24 hours."""
+    i = _inputs(spark, tables_dir)
+    return collection.split_credits(i.ledger, i.account_dim, min_amount, cfg)
+
+
+def levy_register_repair(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, cfg: LevyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Stores entries for charges that the register cannot trace, and a register completed by them."""
+    i, out = _inputs(spark, tables_dir), _job_dir(spark, "levy_register_repair", tables_dir, out_dir)
+    repairs = repair.register_repairs(i.ledger, i.levy_register, i.account_master, i.account_dim, cfg)
+    repairs.write.mode("overwrite").parquet(f"{out}/repairs")
+    repairs = spark.read.schema(repairs.schema).parquet(f"{out}/repairs")
+    columns = LEVY_REGISTER.names
+    completed = i.levy_register.select(*columns).unionByName(repairs.select(*columns))
+    completed.write.mode("overwrite").parquet(f"{out}/levy_register")
+    return repairs
+
+
+def unbalanced_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger transactions whose debits and credits differ."""
+    return audits.unbalanced_transactions(_inputs(spark, tables_dir).ledger)
+
+
+# Persons --------------------------------------------------------------------------------------
+
+
+def same_person_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer records grouped by person, through the identity numbers they share."""
+    return persons.same_person_customers(_inputs(spark, tables_dir).customer_bvn)
+
+
+def own_account_levies(
+    spark: SparkSession,
+    tables_dir: str,
+    start_date=DEFAULT_START,
+    end_date=DEFAULT_END,
+    cfg=DEFAULT_CONFIG,
+):
+    """Levied transfers of the range between two accounts of one person."""
+    i = _inputs(spark, tables_dir)
+    detail = LevyPlan(i, _range(start_date, end_date), cfg).levy_detail
+    return persons.own_account_levies(
+        detail, i.account_dim, persons.same_person_customers(i.customer_bvn), cfg
+    )
+
+
 # Merchant levy --------------------------------------------------------------------------------
 
 
@@ -475,6 +540,43 @@ def levy_charge_lag(
     return history.levy_charge_lag(_inputs(spark, tables_dir), _range(start_date, end_date), cfg)
 
 
+def branch_levy_outliers(
+    spark: SparkSession,
+    tables_dir: str,
+    start_date=DEFAULT_START,
+    end_date=DEFAULT_END,
+    cfg=DEFAULT_CONFIG,
+):
+    """Days on which a branch has far fewer or more levied credits than usual on that weekday."""
+    return monitoring.branch_levy_outliers(
+        _inputs(spark, tables_dir), _range(start_date, end_date), cfg
+    )
+
+
+def levy_difference_causes(
+    spark: SparkSession,
+    tables_dir: str,
+    start_date=DEFAULT_START,
+    end_date=DEFAULT_END,
+    cfg=DEFAULT_CONFIG,
+):
+    """Per day and cause, why the levy credited to the pools differs from the levy reported."""
+    return monitoring.levy_difference_causes(
+        _inputs(spark, tables_dir), _range(start_date, end_date), cfg
+    )
+
+
+def payers_by_period(
+    spark: SparkSession, tables_dir: str, start_date=DEFAULT_START, end_date=DEFAULT_END,
+    out_dir: str | None = None, cfg=DEFAULT_CONFIG,
+):
+    """Stores a small summary of each day's paying accounts, and counts them over longer periods."""
+    days = _range(start_date, end_date)
+    path = f"{_job_dir(spark, 'payers_by_period', tables_dir, out_dir)}/payers"
+    monitoring.store_payer_summaries(_inputs(spark, tables_dir), days, path, cfg)
+    return monitoring.payers_by_period(spark, path, days)
+
+
 # Jobs that write tables -----------------------------------------------------------------------
 
 
@@ -533,6 +635,23 @@ def ledger_stream_ingest(
     return read_ledger_store(spark, f"{out}/ledger")
 
 
+def late_charge_alerts(
+    spark: SparkSession, tables_dir: str, max_hours: int = 24, out_dir: str | None = None
+) -> DataFrame:
+    """Streams register and ledger, and returns the entries whose charge was not posted in time."""
+    from levyrecon.sources.tables import table_path
+    from levyrecon.streaming import charge_alerts
+    from levyrecon.streaming import ledger_stream as ls
+
+    out = _job_dir(spark, f"late_charge_alerts-{max_hours}", tables_dir, out_dir)
+    register = ls.ledger_table_stream(
+        spark, table_path(tables_dir, "levy_register", spark), schema=LEVY_REGISTER
+    )
+    ledger = ls.ledger_table_stream(spark, table_path(tables_dir, "ledger", spark))
+    ls.run_to_end(charge_alerts.start_late_charge_alerts(register, ledger, out, max_hours))
+    return charge_alerts.read_late_charge_alerts(spark, out)
+
+
 def levy_pool_daily_stream(
     spark: SparkSession,
     tables_dir: str,

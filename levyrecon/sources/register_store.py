@@ -11,16 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levyrecon.schemas import LEVY_REGISTER, column_names
+from levyrecon.sources.sinks import empty_unwritten, partition_marks
 
 COLL_DAY = "coll_day"
 
 
-def store_levy_register(register: DataFrame, path: str) -> None:
+def store_levy_register(register: DataFrame, path: str, whole: bool = True) -> None:
     """Writes the register partitioned by collection day, sorted by charge id within a day.
 
-    Only the days present are replaced, so a redelivered day overwrites its earlier copy. A
-    per-row id ends the range key, so repeated deliveries of one entry can still be split.
+    A whole register replaces all of the earlier one. Without ``whole`` it brings some days only, and
+    the others stay as they are. A per-row id ends the range key, so repeated deliveries of one
+    entry can still be split.
     """
+    spark, pattern = register.sparkSession, f"{path}/{COLL_DAY}=*"
+    before = partition_marks(spark, pattern) if whole else {}
     (
         register.withColumn(COLL_DAY, F.to_date("coll_date"))
         .repartitionByRange(
@@ -36,6 +40,7 @@ def store_levy_register(register: DataFrame, path: str) -> None:
         .partitionBy(COLL_DAY)
         .parquet(path)
     )
+    empty_unwritten(spark, pattern, before, LEVY_REGISTER)
 
 
 def read_register_store(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from levyrecon.config import DEFAULT_CONFIG, LevyConfig
@@ -27,12 +28,13 @@ def ledger_file_stream(
     file_pattern: str = "*.parquet",
     files_per_batch: int | None = None,
     recursive: bool = False,
+    schema: T.StructType = LEDGER,
 ) -> DataFrame:
-    """Ledger files arriving in ``landing_dir`` (names matching ``file_pattern``), as a stream.
+    """Ledger files (or those of another table, by its schema) arriving in ``landing_dir`` (names matching ``file_pattern``), as a stream.
 
     With ``recursive`` the files of delivery sub-folders are read too.
     """
-    reader = spark.readStream.schema(LEDGER).option("pathGlobFilter", file_pattern)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if recursive:
@@ -40,12 +42,14 @@ def ledger_file_stream(
     return reader.parquet(landing_dir)
 
 
-def ledger_table_stream(spark: SparkSession, path: str, files_per_batch: int = 64) -> DataFrame:
+def ledger_table_stream(
+    spark: SparkSession, path: str, files_per_batch: int = 64, schema: T.StructType = LEDGER
+) -> DataFrame:
     """The ledger at ``path`` as a stream: all files of a folder, with or without day folders, or one file."""
     if is_folder(spark, path):
-        return ledger_file_stream(spark, path, files_per_batch=files_per_batch)
+        return ledger_file_stream(spark, path, files_per_batch=files_per_batch, schema=schema)
     folder, _, name = path.rpartition("/")
-    return ledger_file_stream(spark, folder, name, files_per_batch)
+    return ledger_file_stream(spark, folder, name, files_per_batch, schema=schema)
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:

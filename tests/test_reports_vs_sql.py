@@ -27,6 +27,8 @@ WHOLE = [
     "account_snapshot_gaps",
     "dimension_key_audit",
     "levy_register_duplicates",
+    "unbalanced_transactions",
+    "levy_free_spells",
 ]
 
 SETS = ["sf0.01", "odd"]

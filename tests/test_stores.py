@@ -10,7 +10,7 @@ from levyrecon.functions.dates import RunDates
 from levyrecon.operators import audits
 from levyrecon.operators.reconcile import ledger_of_transfers
 from levyrecon.plans.levy import LevyPlan
-from levyrecon.sources.ledger_store import read_ledger_store, write_ledger_partitions
+from levyrecon.sources.ledger_store import ingest_ledger, read_ledger_store, write_ledger_partitions
 from levyrecon.sources.register_store import read_register_store, store_levy_register
 from levyrecon.sources.tables import LevyInputs
 
@@ -112,3 +112,32 @@ def test_copies_of_one_leg_are_spread_over_several_files(spark, tmp_path):
     stored = read_ledger_store(spark, f"{scratch}/ledger")
     assert stored.where("tran_id = 'T1'").count() == 40000
     assert stored.count() == 40000 + 48
+
+
+def test_a_corrected_delivery_leaves_nothing_of_the_earlier_one(spark, scratch):
+    """It has fewer days, and one of its legs has become malformed."""
+    ledger = LevyInputs.from_dir(spark, tables("sf0.001")).ledger.where("part_tran_type IN ('C', 'D') AND tran_amt IS NOT NULL")
+    days = "tran_date BETWEEN DATE '2023-11-17' AND DATE '2023-11-19'"
+    out = f"{scratch}/store", f"{scratch}/quarantine"
+    ledger.where("tran_date = DATE '2023-11-17'").write.parquet(f"{scratch}/other")
+    other = ingest_ledger(spark, f"{scratch}/other", *out).count()
+    ledger.where(days).write.parquet(f"{scratch}/given")
+    assert ingest_ledger(spark, f"{scratch}/given", *out).count() == ledger.where(days).count()
+    amount = F.when(F.col("tran_date") < "2023-11-19", F.col("tran_amt"))
+    corrected = ledger.where(f"{days} AND tran_date > DATE '2023-11-17'").withColumn("tran_amt", amount)
+    corrected.write.mode("overwrite").parquet(f"{scratch}/given")
+    returned = ingest_ledger(spark, f"{scratch}/given", *out)
+    assert returned.count() == corrected.where("tran_amt IS NOT NULL").count() > 0
+    quarantined = spark.read.parquet(out[1]).where("tran_amt IS NULL")
+    assert returned.count() + quarantined.count() == corrected.count()
+    assert read_ledger_store(spark, out[0]).count() == returned.count() + other
+
+
+def test_a_whole_register_replaces_the_earlier_one(spark, scratch):
+    register = LevyInputs.from_dir(spark, tables("sf0.001")).levy_register
+    store_levy_register(register, scratch)
+    one_day = register.where("to_date(coll_date) = DATE '2023-11-19'")
+    store_levy_register(one_day, scratch, whole=False)
+    assert read_register_store(spark, scratch).count() == register.count()
+    store_levy_register(one_day, scratch)
+    assert read_register_store(spark, scratch).count() == one_day.count() > 0
