@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from levyrecon.llm.frames import once
 
 KINDS = ["email", "ip", "card", "phone"]
-# Of each kind: a cheap sign that a text may hold one, and the pattern.
+# Of each kind: a cheap sign that a text may hold one, and the pattern. A search for addresses begins
+# only where a word or number does, and repeated groups give nothing back: long runs take linear time.
 STRICT = {
-    "email": ("@", r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": (r"[0-9]\.[0-9]", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
-    "card": (r"[0-9][\x20-]?[0-9]", r"[0-9]([\x20-]?[0-9])+"),
+    "email": ("@", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)++"),
+    "ip": (r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)"),
+    "card": (r"[0-9][\x20-]?[0-9]", r"[0-9]([\x20-]?[0-9])++"),
     "phone": (r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 WIDE = {
@@ -222,7 +223,8 @@ def redacted(text: Column, spans: Column) -> Column:
 def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For each row the id, the number of strict spans of each kind, their digest, and all accepted spans.
 
-    A null text is empty. Positions count code points; ends are exclusive.
+    A null text is empty. Positions count code points; ends are exclusive. Very long texts are searched
+    whole, also where one word or number fills them.
     """
     text = F.coalesce(documents[text_col].cast("string"), F.lit(""))
     rows = documents.select(documents[id_col].alias("id"), text.alias("text"))

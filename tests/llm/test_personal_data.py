@@ -1,6 +1,7 @@
 import hashlib
 import os
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +55,18 @@ def test_strict_spans_equal_a_plain_search(spark, source):
         assert row.n_ip == sum(s.startswith("ip") for s in spans)
 
 
+def test_long_runs_end_in_time(spark):
+    # Made up for the test: what fills a text, how many e-mail and IP addresses are in it, and one address at its end.
+    runs = [("1 " * 20_000, 0, 0), ("7" * 80_000, 0, 0), ("a" * 80_000 + " @ ", 0, 0), ("x@" + "b." * 20_000, 1, 0), ("1." * 20_000, 0, 5_000), ("+1" + " (" * 20_000, 0, 0), ("a-" * 40_000, 0, 0)]
+    df = spark.createDataFrame([(k, f"{run} jo@example.org") for k, (run, _, _) in enumerate(runs)], "doc_id long, text string")
+    started = time.monotonic()
+    found = {r.doc_id: r for r in pd.find_personal_data(df).collect()}
+    assert time.monotonic() - started < 100
+    for k, (run, emails, ips) in enumerate(runs):
+        assert (found[k].n_email, found[k].n_ip, found[k].n_card, found[k].n_phone) == (emails + 1, ips, 0, 0)
+        assert f"email:{len(run) + 1}:{len(run) + 15}" in found[k].spans
+
+
 def test_other_spellings_and_redaction(spark):
     # Names and numbers made up for the test.
     rows = [(1, "Write to jo (at) example (dot) org or a@b.co."), (2, "card 4111.1111.1111.1111"), (3, "part 4111.1111.1111.1112"), (4, "nothing 12 here")]
