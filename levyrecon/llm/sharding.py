@@ -3,12 +3,12 @@
 The tree splits all rows along the dimension in which they are spread widest, at the weighted median,
 and goes on with each side until a leaf holds the target bytes. Medians come from histograms that
 Spark sums up: each round looks closer at the bin that holds the median. The driver sees one row for
-each cell and bin.
+each cell.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from levyrecon.llm.frames import stored, sums_before
@@ -16,10 +16,18 @@ from levyrecon.llm.frames import stored, sums_before
 BINS, ROUNDS, CLOSE = 1024, 4, 0.0005
 
 
-def position(value: Column, kind: str, jitter: Column) -> Column:
-    """The value on an axis. The jitter parts rows with equal values and keeps the order of others."""
+WHOLE = ("tinyint", "smallint", "int", "bigint")
+
+
+def position(value: Column, kind: str, jitter: Column, least: int | None) -> Column:
+    """The value on an axis. The jitter parts rows with equal values and keeps the order of others.
+
+    Whole numbers count from the column's least, as doubles tell large ones apart only from afar.
+    """
     if kind == "string":
         value = F.pmod(F.xxhash64(value), F.lit(2**31))  # a name's place has no meaning, only its company
+    if kind in WHOLE:
+        value = value.cast("decimal(20,0)") - F.lit(least or 0).cast("decimal(20,0)")
     return F.coalesce(value.cast("double"), F.lit(-1.0)) + jitter
 
 
@@ -32,7 +40,9 @@ def kd_shards(df: DataFrame, size_col: str, by: list[str], spread_by: str, shard
     """
     kinds = dict(df.dtypes)
     jitter = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(2**20)) / 2**20
-    df = stored(df.withColumn("_at", F.array(*(position(F.col(c), kinds[c], jitter) for c in by))))
+    whole = [c for c in by if kinds[c] in WHOLE]
+    least = df.agg(F.count("*"), *(F.min(c).alias(c) for c in whole)).first()
+    df = stored(df.withColumn("_at", F.array(*(position(F.col(c), kinds[c], jitter, least[c] if c in whole else None) for c in by))))
     if shards is None:
         total = df.agg(F.sum(size_col)).first()[0] or 0
         shards = max(1, -(-total // target_bytes))
@@ -48,7 +58,8 @@ def kd_shards(df: DataFrame, size_col: str, by: list[str], spread_by: str, shard
             if leaves.get(shard, 1) > 1:
                 axis = max(range(len(by)), key=lambda k: spans[shard][k] / widths[k])
                 left = row["bytes"] * (leaves[shard] // 2) / leaves[shard]
-                open_[shard] = [axis, row[f"low{axis}"], row[f"high{axis}"] + 1e-6, left, row["bytes"] * CLOSE]
+                if spans[shard][axis] > 0:  # else its rows can't be told apart, and it stays whole
+                    open_[shard] = [axis, row[f"low{axis}"], row[f"high{axis}"], left, row["bytes"] * CLOSE]
         if not open_:
             break
         cuts = medians(df, size_col, open_)
@@ -63,28 +74,27 @@ def kd_shards(df: DataFrame, size_col: str, by: list[str], spread_by: str, shard
 
 def medians(df: DataFrame, size_col: str, cells: dict[int, list]) -> dict[int, float]:
     """For each cell [axis, low, high, bytes wanted below, tolerance], where to cut it."""
-    cuts = {s: c[1] for s, c in cells.items()}
-    cells = {s: list(c) for s, c in cells.items()}
+    cuts = {s: c[2] for s, c in cells.items()}
     for _ in range(ROUNDS):
         if not cells:
             break
-        seen = df.sparkSession.createDataFrame([(s, *c[:3]) for s, c in cells.items()], "shard int, _axis int, _low double, _high double")
-        value = F.element_at("_at", F.col("_axis") + 1)
-        inside = df.join(F.broadcast(seen), "shard").where((value >= F.col("_low")) & (value < F.col("_high")))
+        seen = df.sparkSession.createDataFrame([(s, *map(float, c)) for s, c in cells.items()], "shard int, _axis double, _low double, _high double, _wanted double, _near double")
+        value = F.element_at("_at", F.col("_axis").cast("int") + 1)
+        inside = df.join(F.broadcast(seen), "shard").where(value.between(F.col("_low"), F.col("_high")))  # a row for each cell
         bin_ = F.least(F.floor((value - F.col("_low")) / (F.col("_high") - F.col("_low")) * BINS), F.lit(BINS - 1))
-        bins: dict[int, list] = {}
-        for r in inside.groupBy("shard", bin_.alias("bin")).agg(F.sum(size_col).alias("bytes")).collect():
-            bins.setdefault(r["shard"], []).append((r["bin"], r["bytes"]))
-        for shard, (axis, low, high, wanted, near) in list(cells.items()):
-            step = (high - low) / BINS
-            for k, held in sorted(bins.get(shard, [])):
-                if held >= wanted:
-                    break
-                wanted -= held
+        bins = inside.groupBy("shard", "_wanted", bin_.alias("bin")).agg(F.sum(size_col).alias("held"))
+        below = F.sum("held").over(Window.partitionBy("shard").orderBy("bin")) - F.col("held")
+        # The last bin below which there is less than wanted.
+        found = bins.withColumn("below", below).where((F.col("below") < F.col("_wanted")) | (F.col("below") == 0))
+        found = found.groupBy("shard").agg(F.max(F.struct("bin", "held", "below")).alias("at"))
+        narrower = {}
+        for shard, (k, held, under) in found.select("shard", "at").collect():
+            axis, low, high, wanted, near = cells[shard]
+            step, wanted = (high - low) / BINS, wanted - under
             cuts[shard] = low + step * (k + (wanted > held / 2))
-            cells[shard] = [axis, low + step * k, low + step * (k + 1), wanted, near]
-            if held <= near:
-                del cells[shard]
+            if held > near and step > 0:
+                narrower[shard] = [axis, low + step * k, low + step * (k + 1), wanted, near]
+        cells = {s: c for s, c in narrower.items() if c[2] > c[1]}
     return cuts
 
 

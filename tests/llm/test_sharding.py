@@ -35,3 +35,13 @@ def test_odd_rows(spark):
     found = sharded_documents(df).collect()
     assert sorted(r.size for r in found) == [1, 1, 2, 2] and all(0 <= r.shard < 8 for r in found)
     assert sharded_documents(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("rows", [1, 3, 500])
+@pytest.mark.parametrize("first", [0, 2**40, 2**62, -(2**62)])
+def test_any_ids_and_few_rows(spark, rows, first):
+    df = spark.range(rows).select((F.col("id") + first).alias("doc_id"), F.lit("same text").alias("text"), F.lit("a").alias("source"), F.lit("b").alias("lang"))
+    found = sharded_documents(df).collect()
+    shards = [r.shard for r in found]
+    assert sorted(r.doc_id for r in found) == [first + k for k in range(rows)] and set(shards) <= set(range(8))
+    assert rows < 500 or max(map(shards.count, range(8))) <= 1.05 * min(map(shards.count, range(8)))
