@@ -1,8 +1,8 @@
 """A quality classifier on pooled random-indexing vectors.
 
 Every word, and every word's form (letters and signs without their number, or a repetition of the word
-before), has a fixed random index vector. A word's vector is its own index vector and the mean of its
-neighbours' in the labelled texts. A document is the mean of its words' vectors; a network of two
+before), has a fixed random index vector. A word's vector is its own index vector and the mean index
+vector of its neighbours in the labelled texts, less what all words' neighbours have in common. A document is the mean of its words' vectors; a network of two
 layers turns that into a probability, whose temperature is set on labelled rows kept back for it.
 """
 
@@ -73,17 +73,18 @@ class Network:
 
 
 def word_vectors(texts: list[str | None]) -> np.ndarray:
-    """Each slot's index vector and the mean index vector of what stands beside its words."""
+    """Each slot's index vector, and by how much its neighbours' mean index vector departs from the usual."""
     beside, seen = np.zeros((SLOTS, WIDTH), np.float32), np.ones(SLOTS, np.float32)
     for text in texts:
-        words, forms = slots(text)
+        words, _ = slots(text)
         if len(words) > 1:
             around = np.zeros((len(words), WIDTH), np.float32)
-            around[1:] += INDEX[forms[:-1]]
-            around[:-1] += INDEX[forms[1:]]
+            around[1:] += INDEX[words[:-1]]
+            around[:-1] += INDEX[words[1:]]
             np.add.at(beside, words, around)
             np.add.at(seen, words, 2)
-    return INDEX + beside / seen[:, None]
+    usual = beside.sum(axis=0) / max(seen.sum() - SLOTS, 1)
+    return INDEX + (beside - (seen - 1)[:, None] * usual) / seen[:, None]
 
 
 def trained(texts: list[str | None], labels: np.ndarray) -> Network:
@@ -120,9 +121,12 @@ def trained(texts: list[str | None], labels: np.ndarray) -> Network:
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text") -> Network:
-    """Learns from the labelled documents, or from SAMPLE of them that the ids' hash picks."""
+    """Learns from the labelled documents, or from SAMPLE of them that the ids' hash picks.
+
+    Of several labels of an id the most frequent counts; of equally frequent ones, the smaller.
+    """
     known = labels.where(labels[label_col].isin(0, 1)).select(labels[id_col].alias("id"), labels[label_col].alias("label"))
-    known = known.where("id IS NOT NULL").dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(SAMPLE)
+    known = known.where("id IS NOT NULL").groupBy("id").agg((F.avg("label") > 0.5).cast("int").alias("label")).orderBy(F.xxhash64("id"), "id").limit(SAMPLE)
     rows = documents.select(documents[id_col].alias("id"), documents[text_col].cast("string").alias("text"))
     # 12,000 ids and labels take less than a megabyte.
     found = rows.join(F.broadcast(known), "id").select("text", "label", F.xxhash64("id").alias("h")).toPandas().sort_values(["h", "label"])

@@ -23,3 +23,11 @@ def test_odd_rows(spark):
         scores = [r.score for r in quality.with_quality(df, quality.learn_quality(df, known)).collect()]
         assert len(scores) == 5 and all(0 <= s <= 1 for s in scores)
     assert quality.trained([], np.array([])).probability(np.zeros((1, 2 * quality.WIDTH + 1)))[0] == 0.5
+
+
+def test_word_vectors_tell_contexts_apart():
+    """Words used beside the same words come near each other; no direction is common to all."""
+    texts = [f"{w} {x} {w}" for w, x in (("cup", "tea"), ("cup", "milk"), ("road", "car"), ("road", "bus"))] * 50
+    contexts = quality.word_vectors(texts) - quality.INDEX
+    tea, milk, car, bus = (contexts[quality.slots(w)[0][0]] for w in ("tea", "milk", "car", "bus"))
+    assert np.allclose(tea, milk, atol=0.05) and np.allclose(car, bus, atol=0.05) and tea @ car < 0
