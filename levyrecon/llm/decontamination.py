@@ -5,9 +5,9 @@
 2. A randomised singular value decomposition of the items' TF-IDF vectors gives the latent space. Its
    products are summed over the rows of the benchmark, wherever they lie.
 3. Every document is cut into overlapping passages, whose latent vectors are compared with the items'.
-4. Items of which the latent space keeps less than WELL are looked for by their rarest words instead:
-   a large benchmark has more directions than the space. So are items longer than the longest passage,
-   which holds too little of them. No copy that step 5 accepts lacks these words.
+4. All items are looked for by their rarest words too. A large benchmark has more directions than the
+   latent space keeps, and a passage holds too little of a long item; no copy that step 5 accepts lacks
+   these words.
 5. Where the cosine reaches NEAR and the passage holds HELD of the item's weight, or enough of the rarest
    words lie together, the words decide: the longest common subsequence of the item and the
    passage must hold SAME of the item's words, or REWORDED of them and the item's whole answer, which
@@ -31,7 +31,7 @@ COMMON, FEW, KEPT = 0.01, 100, 8
 RANK, SPARE, POWERS = 256, 16, 2
 STRIDE, PASSAGES = 8, (16, 48)
 NEAR, HELD, SAME, REWORDED, ANSWER = 0.35, 0.3, 0.75, 0.6, 5
-WELL = 0.9  # of an item's norm
+SHORT = 8
 SLICE = 4_096  # words of a document, looked through at once for rare words
 ITEMS = 20_000  # of a benchmark, searched for at once
 _TABLE = 20
@@ -148,17 +148,17 @@ class RareWords:
 
     starts: np.ndarray  # of each term's items, and the end of the last
     items: np.ndarray
-    least: np.ndarray  # 0 for items that are not looked for
+    least: np.ndarray
     spans: np.ndarray
 
     @classmethod
-    def of(cls, items: list[np.ndarray], wanted: np.ndarray, idf: np.ndarray) -> RareWords:
-        """The items' terms in their order; only the wanted ones are looked for.
+    def of(cls, items: list[np.ndarray], idf: np.ndarray) -> RareWords:
+        """Given the items' terms in their order.
 
         A copy may lack all but REWORDED of the words. A sixth more of the rarest are taken than that, so some are left.
         """
         least, held = np.zeros(len(items), np.int64), [np.zeros((0, 2), np.int64)]
-        for k in np.flatnonzero(wanted).tolist():
+        for k in range(len(items)):
             distinct, n = np.unique(items[k], return_counts=True)
             lacking = len(items[k]) - int(np.ceil(REWORDED * len(items[k]) - 1e-9))
             rarest = np.argsort(-idf[distinct], kind="stable")[: lacking + max(1, len(items[k]) // 6)]
@@ -208,8 +208,7 @@ class Search:
     latent: np.ndarray  # terms x rank, times the terms' weights
     targets: np.ndarray  # items x rank, normed
     norms: np.ndarray  # of the items in the latent space, before that
-    kept: np.ndarray  # the items that are looked for in the latent space
-    rare: RareWords  # of the others
+    rare: RareWords
 
     def found(self, text: str | None) -> list[tuple]:
         """(item id, cosine, share of its words) for each item in the text, by its best passage."""
@@ -218,6 +217,8 @@ class Search:
         tried, best = set(), {}
         for item, centre, length, cosine in chain(self._near(numbers), self._rare(numbers)):
             own = self.words[item]
+            if len(own) < SHORT and len(words) > 2 * len(own):
+                continue
             size, step = width(own)
             low = max(0, (centre - len(own)) // step * step)
             if (item, low, length) in tried:
@@ -244,9 +245,9 @@ class Search:
         """(item, centre, length, cosine) of the passages that come near an item in the latent space."""
         places = np.flatnonzero(numbers >= 0)
         places = places[self.weights[numbers[places]] > 0]
-        if not len(places) or not len(self.kept):
+        if not len(places):
             return
-        targets, norms = self.targets[self.kept], self.norms[self.kept]
+        targets, norms = self.targets, self.norms
         weights = self.weights[numbers[places]]
         held = np.concatenate([[0], np.cumsum(weights.astype(np.float64) ** 2)])
         running = None
@@ -263,7 +264,7 @@ class Search:
             products = vectors @ targets.T
             cosines = products / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
             for passage, item in np.argwhere((cosines >= NEAR) & (products >= HELD * norms)).tolist():
-                yield int(self.kept[item]), int(starts[passage]) + length // 2, length, float(cosines[passage, item])
+                yield item, int(starts[passage]) + length // 2, length, float(cosines[passage, item])
 
 
 def benchmark_leaks(
@@ -296,12 +297,10 @@ def _leaks(texts: DataFrame, items: list[tuple], schema: str) -> DataFrame:
     basis = latent_space(spark, rows, len(terms.hashes))
     targets = np.array([v @ basis[t] for t, v in rows], np.float32)
     norms = np.maximum(np.linalg.norm(targets, axis=1), 1e-9)
-    kept = norms >= WELL * np.array([np.linalg.norm(v) for _, v in rows])
     words = [w for _, w in items]
-    kept &= np.array([len(w) for w in words]) <= max(PASSAGES)
-    rare = RareWords.of([terms.numbers(w) for w in words], ~kept, idf)
+    rare = RareWords.of([terms.numbers(w) for w in words], idf)
     targets /= norms[:, None]
-    search = Search([k for k, _ in items], words, terms, weights, basis * weights[:, None], targets, norms, np.flatnonzero(kept), rare)
+    search = Search([k for k, _ in items], words, terms, weights, basis * weights[:, None], targets, norms, rare)
     sent = spark.sparkContext.broadcast(search)
 
     def searched(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

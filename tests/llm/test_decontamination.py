@@ -1,6 +1,7 @@
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from levyrecon.llm.decontamination import benchmark_leaks, common_words
@@ -18,11 +19,12 @@ def test_all_passages_of_the_sample(spark):
     assert len(found) < 1.1 * len(whole) + 15
 
 
-def test_reworded_items(spark):
+@pytest.mark.parametrize("count", [40, 1_000])
+def test_reworded_items(spark, count):
     random.seed(4)
     word = lambda: "".join(random.choices("abcdefghij", k=4))
     filler = lambda n: [word() for _ in range(n)]
-    items = [filler(30) for _ in range(40)]
+    items = [filler(30) for _ in range(count)]
     rows = []
     for k, item in enumerate(items):
         changed = list(item)
@@ -30,11 +32,11 @@ def test_reworded_items(spark):
             changed[place] = word()
         rows.append((k, " ".join([*filler(200), *changed, *filler(50)])))
         scattered = [w for w in item for w in (w, *filler(4))][:100]
-        rows.append((1000 + k, " ".join(scattered)))
+        rows.append((10_000 + k, " ".join(scattered)))
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     benchmark = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in benchmark_leaks(documents, benchmark).collect()}
-    assert found == {(k, k) for k in range(40)}
+    assert found == {(k, k) for k in range(count)}
 
 
 def copies(items, per_document):
@@ -82,3 +84,10 @@ def test_odd_rows(spark):
     found = benchmark_leaks(documents, benchmark).collect()
     assert sorted(((r.doc_id, r.item_id) for r in found), key=repr) == [(3, 7), (3, 7), (3, None), (3, None), (None, 7), (None, None)]
     assert benchmark_leaks(documents, benchmark.limit(0)).count() == 0 == benchmark_leaks(documents.limit(0), benchmark).count()
+
+
+def test_short_items_count_only_in_short_documents(spark):
+    rows = [(k, f"word{k} says yes to all of them") for k in range(300)] + [(900, "Yes"), (901, "so yes")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = benchmark_leaks(documents, spark.createDataFrame([(1, "yes")], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == [900, 901]
