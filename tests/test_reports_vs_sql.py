@@ -20,7 +20,6 @@ DAILY = [
 WHOLE = [
     "leg_payment_type",
     "account_type_code",
-    "gl_account_roles",
     "account_branch_state",
     "customer_best_bvn",
     "customer_bvn_conflicts",

@@ -71,6 +71,14 @@ def test_office_accounts(spark):
     assert [(r.p, r.i) for r in got] == [(r.pool, r.ib) for r in got]
 
 
+def test_office_account_roles(spark):
+    from levyrecon.operators.audits import gl_account_roles
+
+    roles = {"NGN00012508080": "LEVY_POOL", "USD00011220434": "INTERBANK", "1022334931": "MERCHANT_POOL", "1022334932": None}
+    df = spark.createDataFrame([(f"a{k}", k, "name") for k in roles], "acid string, foracid string, acct_name string")
+    assert {r.foracid: r.role for r in gl_account_roles(df).collect()} == {k: v for k, v in roles.items() if v}
+
+
 def test_branch_code(spark):
     rows = [("NG01000001", "0001"), ("NG0100", None), ("NG010012", "12"), (None, None)]
     df = spark.createDataFrame(rows, "v string, expected string")
