@@ -31,6 +31,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--start", required=True)
     backfill.add_argument("--end", required=True)
     backfill.add_argument("--chunk-days", type=int, default=31)
+    backfill.add_argument("--keep-reference", action="store_true", help="do not redo finished days when account, branch or customer tables have changed")
 
     ingest = jobs.add_parser("ingest", help="store a delivered ledger by day, quarantining bad legs")
     ingest.add_argument("--ledger", required=True, help="delivered ledger (Parquet)")
@@ -43,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app_name=f"levyrecon-{args.job}")
     from levyrecon.plans import daily
     from levyrecon.sources.ledger_store import ingest_ledger
-    from levyrecon.sources.tables import LevyInputs
+    from levyrecon.sources.tables import LevyInputs, day_stores
 
     if args.job == "daily":
         inputs = LevyInputs.from_dir(spark, args.tables)
@@ -52,7 +53,14 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "backfill":
         inputs = LevyInputs.from_dir(spark, args.tables)
         days = RunDates.of(args.start, args.end)
-        summary = daily.levy_backfill(inputs, days, args.out, chunk_days=args.chunk_days)
+        summary = daily.levy_backfill(
+            inputs,
+            days,
+            args.out,
+            chunk_days=args.chunk_days,
+            stores=day_stores(spark, args.tables),
+            keep_reference=args.keep_reference,
+        )
         print(f"category summary rows: {summary.count()}")
     else:
         stored = ingest_ledger(

@@ -223,6 +223,11 @@ def posting_day_span(ledger: DataFrame, days: RunDates) -> Column:
     )
 
 
+def posting_days(ledger: DataFrame, days: RunDates) -> DataFrame:
+    """Distinct (tran_date, pstd_day) of the run dates' posted debits."""
+    return _posted_debits(ledger, days).select("tran_date", F.to_date("pstd_date").alias("pstd_day")).distinct()
+
+
 def debit_lookups(debits: DataFrame) -> DataFrame:
     """Distinct (week_date, account, charge id, posting day, acid) of charge debit rows."""
     return debits.select(

@@ -10,18 +10,17 @@ ledger.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from levyrecon.config import DEFAULT_CONFIG, LevyConfig
 from levyrecon.functions.dates import RunDates, yesterday
 from levyrecon.operators import reports
+from levyrecon.plans import progress
 from levyrecon.plans.levy import LevyPlan
 from levyrecon.schemas import (
     CATEGORY_BY_DATE,
@@ -76,7 +75,7 @@ class JobPaths:
 
     @property
     def progress(self) -> str:
-        return f"{self.root.rstrip('/')}/_progress"
+        return f"{self.root.rstrip('/')}/_completed_days"
 
 
 def present_days(df: DataFrame, column: str = "week_date") -> list[dt.date]:
@@ -239,43 +238,6 @@ def daily_levy_run(
 
 # Backfill -----------------------------------------------------------------------------------
 
-PROGRESS_SCHEMA = T.StructType(
-    [T.StructField("day", T.DateType()), T.StructField("state", T.StringType())]
-)
-
-
-def run_state(inputs: LevyInputs, cfg: LevyConfig) -> str:
-    """A digest of the configuration and of every row of the seven inputs, in any order.
-
-    Each input is reduced to its row count and the sum of its row hashes in one scan, so a
-    changed, added or removed row gives another digest and a rewritten but equal table does not.
-    """
-    parts = [repr(cfg)]
-    for name, df in vars(inputs).items():
-        row_hash = F.xxhash64(*[F.struct(F.lit(c), F.col(c)) for c in df.columns])
-        total = F.sum(row_hash.cast("decimal(20,0)"))
-        parts.append(f"{name}={tuple(df.agg(F.count(F.lit(1)), total).first())}")
-    return hashlib.sha256("\n".join(parts).encode()).hexdigest()
-
-
-def completed_days(spark: SparkSession, out_dir: str, state: str | None = None) -> set[dt.date]:
-    """Run dates whose last recorded run had this ``state`` (any, if None).
-
-    The record has one row per day and run, so it is bounded.
-    """
-    try:
-        done = spark.read.schema(PROGRESS_SCHEMA).parquet(JobPaths(out_dir).progress)
-    except AnalysisException:
-        return set()
-    last = done.groupBy("day").agg(F.max_by("state", "_metadata.file_modification_time").alias("s"))
-    return {r.day for r in last.collect() if state is None or r.s == state}
-
-
-def _mark_complete(spark: SparkSession, out_dir: str, days: list[dt.date], state: str) -> None:
-    rows = spark.createDataFrame([(d, state) for d in days], PROGRESS_SCHEMA)
-    rows.coalesce(1).write.mode("append").parquet(JobPaths(out_dir).progress)
-
-
 def _contiguous_runs(days: list[dt.date], max_len: int) -> list[list[dt.date]]:
     runs: list[list[dt.date]] = []
     for d in sorted(days):
@@ -292,26 +254,33 @@ def levy_backfill(
     out_dir: str,
     cfg: LevyConfig = DEFAULT_CONFIG,
     chunk_days: int = 31,
+    stores: dict[str, tuple[str, str]] | None = None,
+    keep_reference: bool = False,
 ) -> DataFrame:
     """Runs the daily job for every day of the range; resumable after a stop.
 
-    Days already recorded as complete are skipped, unless the configuration or any input has
-    changed since: what a late posting alters is not known beforehand, so a change redoes every
-    day of the range. The others are processed in chunks of
+    Days recorded as complete are skipped, unless something that they read has changed since: the
+    configuration, the ledger of the day or of a transfer levied on it, the register entries that
+    its charges can match, or an account, branch or customer table. With ``keep_reference``, a
+    change of these last tables redoes nothing: a finished day keeps what they said at the time.
+    The ledger and the register are checked without reading them where ``stores`` names the
+    folders that hold them by day (see ``day_stores``).
+
+    The other days are processed in chunks of
     consecutive days, each chunk as one range job (the run date is a column, so a chunk costs
     about one daily run); a chunk is recorded as complete only after all four outputs of its
     days are written. A stop mid-chunk leaves its days unrecorded, and the rerun replaces their
     partial rows, so the end state equals that of one uninterrupted run.
     Returns the category_summary rows of the whole range.
     """
-    spark = inputs.ledger.sparkSession
-    state = run_state(inputs, cfg)
-    done = completed_days(spark, out_dir, state)
+    spark, paths = inputs.ledger.sparkSession, JobPaths(out_dir)
+    marks = progress.input_marks(inputs, cfg, stores)
+    done = progress.completed_days(spark, paths.progress, marks, keep_reference)
     pending = [d for d in days.days() if d not in done]
     for run in _contiguous_runs(pending, chunk_days):
-        run_levy_days(inputs, RunDates.of(run[0], run[-1]), out_dir, cfg)
-        _mark_complete(spark, out_dir, run, state)
-    summary = sinks.read_day_table(
-        spark, JobPaths(out_dir).table("category_summary"), CATEGORY_SUMMARY
-    )
+        chunk = RunDates.of(run[0], run[-1])
+        run_levy_days(inputs, chunk, out_dir, cfg)
+        matches = sinks.read_day_table(spark, paths.stage("register_match", chunk), REGISTER_MATCH_STAGE)
+        progress.mark_complete(paths.progress, progress.parts_read(inputs, chunk, matches), marks)
+    summary = sinks.read_day_table(spark, paths.table("category_summary"), CATEGORY_SUMMARY)
     return days_filter(summary, days)

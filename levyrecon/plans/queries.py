@@ -20,7 +20,7 @@ from levyrecon.plans import daily, history, monitoring, restatement
 from levyrecon.plans.levy import LevyPlan
 from levyrecon.schemas import LEVY_REGISTER
 from levyrecon.session import job_dir
-from levyrecon.sources.tables import LevyInputs
+from levyrecon.sources.tables import LevyInputs, day_stores
 
 DEFAULT_RUN_DATE = dt.date(2023, 11, 19)
 DEFAULT_START = dt.date(2023, 10, 1)
@@ -602,7 +602,8 @@ def levy_backfill(
 ):
     """Runs the daily job for every day of the range (resumable); returns the category summaries."""
     out = _job_dir(spark, "levy_backfill", tables_dir, out_dir)
-    return daily.levy_backfill(_inputs(spark, tables_dir), _range(start_date, end_date), out, cfg)
+    days, stores = _range(start_date, end_date), day_stores(spark, tables_dir)
+    return daily.levy_backfill(_inputs(spark, tables_dir), days, out, cfg, stores=stores)
 
 
 def ledger_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None):

@@ -52,6 +52,13 @@ def is_partitioned_by(spark: SparkSession, path: str, column: str) -> bool:
     return any(st.getPath().getName().startswith(f"{column}=") for st in fs.listStatus(hpath))
 
 
+def day_stores(spark: SparkSession, tables_dir: str) -> dict[str, tuple[str, str]]:
+    """The folder and the partition column of each input that ``tables_dir`` holds by day."""
+    columns = {"ledger": "tran_date", "levy_register": "coll_day"}
+    stores = {name: (table_path(tables_dir, name, spark), column) for name, column in columns.items()}
+    return {name: at for name, at in stores.items() if is_partitioned_by(spark, *at)}
+
+
 @dataclass(frozen=True)
 class LevyInputs:
     """The seven inputs of the levy reconciliation, as lazy DataFrames."""

@@ -15,10 +15,12 @@ from levyrecon.functions.dates import RunDates
 from levyrecon.operators.ingest import split_legs
 from levyrecon.plans import daily, history, queries
 from levyrecon.plans.levy import LevyPlan
+from levyrecon.plans.progress import completed_days
 from levyrecon.plans.report_load import load_report_tables
 from levyrecon.schemas import CATEGORY_BY_DATE, CATEGORY_SUMMARY, LEVY_DETAIL
-from levyrecon.sources.ledger_store import ingest_ledger, read_ledger_store
-from levyrecon.sources.tables import LevyInputs, read_table
+from levyrecon.sources.ledger_store import ingest_ledger, read_ledger_store, write_ledger_partitions
+from levyrecon.sources.register_store import store_levy_register
+from levyrecon.sources.tables import LevyInputs, day_stores, read_table
 from levyrecon.streaming import ledger_stream as ls
 
 
@@ -70,11 +72,11 @@ def test_backfill_resumes_without_repeats_or_gaps(spark, scratch):
     # A first attempt finishes two days, then stops part-way through a chunk it never records.
     daily.levy_backfill(inputs, RunDates.of("2023-11-17", "2023-11-18"), resumed)
     daily.run_levy_days(inputs, RunDates.of("2023-11-19", "2023-11-20"), resumed)
-    assert daily.completed_days(spark, resumed) == {dt.date(2023, 11, 17), dt.date(2023, 11, 18)}
+    assert completed_days(spark, daily.JobPaths(resumed).progress) == {dt.date(2023, 11, 17), dt.date(2023, 11, 18)}
     got = sorted(map(tuple, daily.levy_backfill(inputs, days, resumed).collect()), key=repr)
     assert got == expected
     assert _table_rows(spark, resumed, "levy_detail") == _table_rows(spark, whole, "levy_detail")
-    assert len(daily.completed_days(spark, resumed)) == 6
+    assert len(completed_days(spark, daily.JobPaths(resumed).progress)) == 6
 
 
 def test_backfill_redoes_days_after_a_change(spark, scratch):
@@ -95,6 +97,48 @@ def test_backfill_redoes_days_after_a_change(spark, scratch):
     assert records() == 3
 
 
+def test_backfill_of_a_stored_ledger_redoes_only_days_that_a_posting_changes(spark, scratch):
+    """Transfer T2 was made on the 18th and charged on the 19th, so both days read the ledger of the 18th."""
+    source, out = f"{scratch}/tables", f"{scratch}/out"
+    given = golden_inputs(spark)
+    for name, rows in vars(given).items():
+        if name not in ("ledger", "levy_register"):
+            rows.write.parquet(f"{source}/{name}.parquet")
+    write_ledger_partitions(given.ledger, f"{source}/ledger", delivery="first")
+    store_levy_register(given.levy_register, f"{source}/levy_register")
+    stores = day_stores(spark, source)
+    assert set(stores) == {"ledger", "levy_register"}
+
+    def backfill(change=lambda inputs: inputs, **options):
+        inputs = change(LevyInputs.from_dir(spark, source))
+        days = RunDates.of("2023-11-17", "2023-11-20")
+        rows = daily.levy_backfill(inputs, days, out, stores=stores, **options).collect()
+        runs = spark.read.parquet(daily.JobPaths(out).progress).groupBy("day").count().orderBy("day").collect()
+        return {(r.week_date, r.category): r.volume_txn for r in rows}, [r["count"] for r in runs]
+
+    def unreadable(inputs):
+        broken = F.raise_error(F.lit("the ledger was read")).cast("boolean")
+        return replace(inputs, ledger=inputs.ledger.where(broken), levy_register=inputs.levy_register.where(broken))
+
+    first, runs = backfill()
+    assert runs == [1, 1, 1, 1]
+    assert backfill(unreadable) == (first, runs)
+
+    late = given.ledger.where("tran_id = 'M2'")
+    write_ledger_partitions(late, f"{source}/ledger", delivery="late")
+    second, runs = backfill()
+    assert runs == [1, 2, 2, 1]
+    merchant = (dt.date(2023, 11, 18), "WEB_MERCHANT")
+    assert second == first | {merchant: 2 * first[merchant]}
+
+    entry = given.levy_register.where("chrg_tran_id = 'S1'").withColumn("coll_date", F.col("coll_date") + F.expr("INTERVAL 30 DAYS"))
+    store_levy_register(given.levy_register.union(entry), f"{source}/levy_register")
+    changed = lambda inputs: replace(inputs, customer_bvn=inputs.customer_bvn.limit(0))
+    assert backfill()[1] == [1, 2, 3, 1]  # the whole register was written anew, which only the 19th reads
+    assert backfill(changed, keep_reference=True)[1] == [1, 2, 3, 1]
+    assert backfill(changed)[1] == [2, 3, 4, 2]
+
+
 def test_queries_store_what_they_return(spark, scratch):
     names = [
         "charge_pairs", "register_match", "levy_detail", "state_report", "category_by_date",
