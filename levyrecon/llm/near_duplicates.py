@@ -4,10 +4,14 @@
    sets are one class from here on; the smallest id stands for it.
 2. Classes that share a band key hang together by the smallest of them, which costs one row for
    each class and band, not one for each pair. Components of these ties are the candidate clusters.
-3. Within a cluster, sketches are compared first; where the corrected estimate comes near the
-   threshold and the two aren't connected yet, the full sets decide. Clusters of over CLUSTER
-   classes or LOAD characters are dealt out as pairs of blocks, so that no task holds more than two.
-4. Components of the confirmed links are the groups.
+3. Texts are compared in groups that one task can hold: a whole cluster, or in a cluster of over
+   CLUSTER classes or LOAD characters, texts with the smallest text that they share a band with.
+   Sketches are compared first; where the corrected estimate comes near the threshold and the two
+   aren't connected yet, the full sets decide.
+4. In large clusters, bands whose texts aren't all connected by then are compared too, but for what is
+   connected already. So texts that share no band are never brought together there, however many
+   loosely similar ones lie between them.
+5. Components of the confirmed links are the groups.
 
 A pair at the threshold shares no band with a probability of (1 - 0.75^6)^80, about 2 in 10 million.
 """
@@ -21,7 +25,7 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levyrecon.llm import hyperminhash
@@ -45,16 +49,17 @@ def _sketched(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"id": frame["id"], "n_shingles": sizes, "digest": digests, "bands": bands})
 
 
-def links_within(members: list[tuple[int, int, str]], across: bool) -> Iterator[tuple[int, int]]:
-    """Confirmed links that connect the members (id, block, text) as all links would.
+def links_within(members: list[tuple[int, int, int, str]], across: bool) -> Iterator[tuple[int, int]]:
+    """Confirmed links that connect the members (id, block, known, text) as all links would.
 
-    With `across`, only pairs from different blocks are looked at.
+    Members with the same `known` are connected already. With `across`, only pairs from different
+    blocks are looked at.
     """
     ids, blocks = [m[0] for m in members], np.array([m[1] for m in members])
-    sets = [shingle_set(word_hashes(m[2])) for m in members]
+    group = np.array([m[2] for m in members])
+    sets = [shingle_set(word_hashes(m[3])) for m in members]
     sizes = np.array([len(s) for s in sets])
     sketches = np.array([hyperminhash.registers(s) for s in sets])
-    group = np.arange(len(ids))
     for k in range(len(ids) - 1):
         rest = slice(k + 1, None)
         open_ = (group[rest] != group[k]) & (100 * np.minimum(sizes[rest], sizes[k]) >= PERCENT * np.maximum(sizes[rest], sizes[k]))
@@ -74,8 +79,8 @@ def links_within(members: list[tuple[int, int, str]], across: bool) -> Iterator[
 
 
 def _linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows come sorted by cluster and pair of blocks; one such pair is held at a time."""
-    columns = ["cluster", "low", "high", "id", "block", "text"]
+    """Rows come sorted by key and pair of blocks; one such pair is held at a time."""
+    columns = ["key", "low", "high", "id", "block", "known", "text"]
     rows = (row for frame in frames for row in zip(*(frame[c] for c in columns), strict=True))
     for (_, low, high), members in groupby(rows, itemgetter(0, 1, 2)):
         found = list(links_within([m[3:] for m in members], low != high))
@@ -83,6 +88,70 @@ def _linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(found, columns=["a", "b"])
 
 
+def _links(members: DataFrame, rows: DataFrame) -> DataFrame:
+    """Confirmed links (a, b) among the members that share a key and a pair of blocks."""
+    keys = ["key", "low", "high"]
+    members = members.select(*keys, "id", "block", "known").join(rows, "id")
+    return members.repartition(*keys).sortWithinPartitions(*keys, "id").mapInPandas(_linked, "a long, b long")
+
+
+def _parts(classes: Column, shingles: Column) -> Column:
+    """Blocks needed for so many classes with so many shingles, at about six characters each."""
+    return F.ceil(F.greatest(classes / CLUSTER, shingles * 6 / LOAD))
+
+
+def _block(parts: str) -> Column:
+    return F.pmod(F.xxhash64("id"), F.col(parts))
+
+
+def _first_members(clusters: DataFrame, ties: DataFrame) -> DataFrame:
+    """Small clusters whole; of large ones, each class with the smallest that it shares a band with.
+
+    Where many share the same smallest class, it takes part in each of their blocks.
+    """
+    nearest = ties.groupBy("a").agg(F.min("b").alias("nearest")).withColumnRenamed("a", "id")
+    large = clusters.where("parts > 1").join(nearest, "id")
+    hubs = large.groupBy("nearest").agg(_parts(F.count("*"), F.sum("n_shingles")).alias("blocks"))
+    around = large.join(hubs, "nearest").select(F.col("nearest").alias("key"), "id", _block("blocks").alias("block"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    hubs = hubs.select(F.col("nearest").alias("key"), F.col("nearest").alias("id"), every.alias("block"))
+    small = clusters.where("parts = 1").select(F.col("cluster").alias("key"), "id", F.lit(0).cast("long").alias("block"))
+    members = small.union(around).union(hubs)
+    return members.select("*", F.col("block").alias("low"), F.col("block").alias("high"), F.col("id").alias("known"))
+
+
+def _open_members(clusters: DataFrame, banded: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of large clusters by band, for bands that the links leave in several components.
+
+    A band's largest component is dealt out on its own, and its blocks only meet those of the others.
+    Of bands with the same members, one is enough.
+    """
+    known = F.coalesce("component", "id").alias("known")
+    large = clusters.where("parts > 1").join(connected_components(links).withColumnRenamed("node", "id"), "id", "left")
+    members = stored(banded.join(large.select("id", "n_shingles", known), "id"))
+    sums = [F.count("*").alias("n"), F.sum("n_shingles").alias("size"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("ids")]
+    bands = members.groupBy("band", "known").agg(*sums)
+    most = F.max(F.struct("n", "size", "known"))
+    bands = bands.groupBy("band").agg(F.count("*").alias("components"), most.alias("most"), F.sum("n").alias("n"), F.sum("size").alias("size"), F.sum("ids").alias("ids"))
+    bands = bands.where("components > 1").groupBy("n", "ids").agg(F.min(F.struct("band", "most", "size")).alias("one"))
+    bands = bands.select("one.*", "n")
+    whole = _parts(F.col("n"), F.col("size")) == 1
+    rest = _parts(F.col("n") - F.col("most.n"), F.col("size") - F.col("most.size"))
+    own = _parts(F.col("most.n"), F.col("most.size"))
+    bands = bands.select(
+        F.col("band").alias("key"),
+        F.when(~whole, F.col("most.known")).alias("most"),
+        F.when(whole, 1).otherwise(rest).alias("others"),
+        F.when(whole, 0).otherwise(own).alias("own"),
+    )
+    members = members.withColumnRenamed("band", "key").join(bands, "key")
+    apart = F.col("known").eqNullSafe(F.col("most"))
+    block = F.when(apart, F.col("others") + _block("own")).otherwise(_block("others"))
+    last = F.col("others") - 1 + F.when(apart, 0).otherwise(F.col("own"))
+    members = members.select("key", "id", "known", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
+    return members.select("*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+
 def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For each row: the id, n_shingles, component_id (smallest id of its group) and kept.
 
@@ -100,19 +169,18 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     banded = classes.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     ties = banded.join(shared, "band").where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    clusters = connected_components(ties)
-
+    ties = stored(ties.distinct())
     load = known.select("id", "n_shingles").groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
-    clusters = stored(clusters.join(load, clusters["node"] == load["id"]).select("id", F.col("component").alias("cluster"), "n_shingles"))
-    parts = F.ceil(F.greatest(F.count("*") / CLUSTER, F.sum("n_shingles") * 6 / LOAD))
-    dealt = clusters.join(clusters.groupBy("cluster").agg(parts.alias("parts")), "cluster")
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), F.col("parts")))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    dealt = dealt.select("id", "cluster", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    dealt = dealt.join(rows, "id").repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high", "id")
+    clusters = connected_components(ties).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+    clusters = stored(clusters.join(load, "id"))
+    parts = clusters.groupBy("cluster").agg(_parts(F.count("*"), F.sum("n_shingles")).alias("parts"))
+    clusters = clusters.join(parts, "cluster")
+    links = stored(_links(_first_members(clusters, ties), rows))
+    links = links.union(_links(_open_members(clusters, banded, links), rows))
+
     several = same.groupBy("id").agg(F.count("*").alias("n")).where("n > 1")
     repeated = same.join(classes.select("id").union(several.select("id")), "id", "left_semi").select("id", "first")
-    links = connected_components(dealt.mapInPandas(_linked, "a long, b long").union(repeated))
+    links = connected_components(links.union(repeated))
 
     same = same.groupBy("id").agg(F.min("first").alias("first"))
     out = sketched.select("id", "n_shingles").join(same, "id", "left").withColumn("node", F.coalesce("first", "id"))

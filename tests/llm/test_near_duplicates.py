@@ -55,6 +55,37 @@ def test_one_group_in_many_blocks(spark, monkeypatch):
     assert grouped(spark.createDataFrame(rows, "doc_id long, text string")) == brute_force(rows)
 
 
+def test_chain_of_loosely_similar_texts(spark, monkeypatch):
+    """Neighbours in the chain share about two thirds of their shingles, and a few of them three quarters."""
+    monkeypatch.setattr(near_duplicates, "CLUSTER", 10)
+    compared, links = [], near_duplicates._links
+
+    def counted(members, rows):
+        compared.append(members.count())
+        return links(members, rows)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    random.seed(4)
+    words, rows, start = [f"word{i}" for i in range(9_000)], [], 0
+    for key in random.sample(range(1_000), 400):
+        rows.append((key, " ".join(words[start : start + 104])))
+        start += random.choice([14, 20, 20, 22])
+    assert grouped(spark.createDataFrame(rows, "doc_id long, text string")) == brute_force(rows)
+    assert len(rows) < sum(compared) < 20 * len(rows)  # 40 blocks in pairs would take each text 40 times
+
+
+@pytest.mark.parametrize("cluster", [3, 15])
+def test_same_groups_with_small_tasks(spark, monkeypatch, cluster):
+    monkeypatch.setattr(near_duplicates, "CLUSTER", cluster)
+    df = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
+    random.seed(5)
+    rows = [(r.doc_id, r.text) for r in df.select("doc_id", "text").collect()]
+    for key, text in random.sample(rows, 20):  # made up: each text again, with ever more of its words gone
+        words = (text or "").split(" ")
+        rows += [(10_000 + 100 * key + k, " ".join(words[: len(words) * (30 - k) // 30])) for k in range(25)]
+    assert grouped(spark.createDataFrame(rows, "doc_id long, text string")) == brute_force(rows)
+
+
 def test_odd_rows(spark):
     rows = [(5, "a b", "x"), (4, "A\tB", None), (3, None, "x"), (2, "", "x"), (1, " \n", "x"), (6, "a b c", "x"), (7, "a b", "x"), (None, "a b", "x"), (9, "w " * 300_000, "x")]
     df = spark.createDataFrame(rows, "doc_id long, text string, component_id string").withColumn("digest", F.lit(1))
