@@ -8,9 +8,9 @@
    CLUSTER classes or LOAD characters, texts with the smallest text that they share a band with.
    Sketches are compared first; where the corrected estimate comes near the threshold and the two
    aren't connected yet, the full sets decide.
-4. In large clusters, bands whose texts aren't all connected by then are compared too, but for what is
-   connected already. So texts that share no band are never brought together there, however many
-   loosely similar ones lie between them.
+4. In large clusters, texts outside the largest component by then are compared with all that share a
+   band with them, but for what is connected already. So texts that share no band are seldom brought
+   together there, however many loosely similar ones lie between them.
 5. Components of the confirmed links are the groups.
 
 A pair at the threshold shares no band with a probability of (1 - 0.75^6)^80, about 2 in 10 million.
@@ -49,13 +49,12 @@ def _sketched(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"id": frame["id"], "n_shingles": sizes, "digest": digests, "bands": bands})
 
 
-def links_within(members: list[tuple[int, int, int, str]], across: bool) -> Iterator[tuple[int, int]]:
-    """Confirmed links that connect the members (id, block, known, text) as all links would.
+def links_within(members: list[tuple[int, bool, int, str]]) -> Iterator[tuple[int, int]]:
+    """Confirmed links that connect the members (id, guest, known, text) as all links would.
 
-    Members with the same `known` are connected already. With `across`, only pairs from different
-    blocks are looked at.
+    Members with the same `known` are connected already. Two guests are not compared.
     """
-    ids, blocks = [m[0] for m in members], np.array([m[1] for m in members])
+    ids, guests = [m[0] for m in members], np.array([m[1] for m in members], bool)
     group = np.array([m[2] for m in members])
     sets = [shingle_set(word_hashes(m[3])) for m in members]
     sizes = np.array([len(s) for s in sets])
@@ -63,8 +62,8 @@ def links_within(members: list[tuple[int, int, int, str]], across: bool) -> Iter
     for k in range(len(ids) - 1):
         rest = slice(k + 1, None)
         open_ = (group[rest] != group[k]) & (100 * np.minimum(sizes[rest], sizes[k]) >= PERCENT * np.maximum(sizes[rest], sizes[k]))
-        if across:
-            open_ &= blocks[rest] != blocks[k]
+        if guests[k]:
+            open_ &= ~guests[rest]
         others = np.flatnonzero(open_) + k + 1
         if not len(others):
             continue
@@ -79,20 +78,20 @@ def links_within(members: list[tuple[int, int, int, str]], across: bool) -> Iter
 
 
 def _linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows come sorted by key and pair of blocks; one such pair is held at a time."""
-    columns = ["key", "low", "high", "id", "block", "known", "text"]
+    """Rows come sorted by group, which is a key, a part of it and a block; one group is held at a time."""
+    columns = ["key", "part", "block", "id", "guest", "known", "text"]
     rows = (row for frame in frames for row in zip(*(frame[c] for c in columns), strict=True))
-    for (_, low, high), members in groupby(rows, itemgetter(0, 1, 2)):
-        found = list(links_within([m[3:] for m in members], low != high))
+    for _, members in groupby(rows, itemgetter(0, 1, 2)):
+        found = list(links_within([m[3:] for m in members]))
         if found:
             yield pd.DataFrame(found, columns=["a", "b"])
 
 
 def _links(members: DataFrame, rows: DataFrame) -> DataFrame:
-    """Confirmed links (a, b) among the members that share a key and a pair of blocks."""
-    keys = ["key", "low", "high"]
-    members = members.select(*keys, "id", "block", "known").join(rows, "id")
-    return members.repartition(*keys).sortWithinPartitions(*keys, "id").mapInPandas(_linked, "a long, b long")
+    """Confirmed links (a, b) among the members that share a group."""
+    group = ["key", "part", "block"]
+    members = members.select(*group, "id", "guest", "known").join(rows, "id")
+    return members.repartition(*group).sortWithinPartitions(*group, "id").mapInPandas(_linked, "a long, b long")
 
 
 def _parts(classes: Column, shingles: Column) -> Column:
@@ -117,39 +116,35 @@ def _first_members(clusters: DataFrame, ties: DataFrame) -> DataFrame:
     hubs = hubs.select(F.col("nearest").alias("key"), F.col("nearest").alias("id"), every.alias("block"))
     small = clusters.where("parts = 1").select(F.col("cluster").alias("key"), "id", F.lit(0).cast("long").alias("block"))
     members = small.union(around).union(hubs)
-    return members.select("*", F.col("block").alias("low"), F.col("block").alias("high"), F.col("id").alias("known"))
+    return members.select("*", F.lit(0).cast("long").alias("part"), F.lit(False).alias("guest"), F.col("id").alias("known"))
 
 
-def _open_members(clusters: DataFrame, banded: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of large clusters by band, for bands that the links leave in several components.
+def _open_members(clusters: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of large clusters that the links leave in several components, for another comparison.
 
-    A band's largest component is dealt out on its own, and its blocks only meet those of the others.
-    Of bands with the same members, one is enough.
+    Classes outside the largest component are dealt out in parts. Each part meets, as guests and in
+    blocks, all others that share a band with one of its classes.
     """
-    known = F.coalesce("component", "id").alias("known")
-    large = clusters.where("parts > 1").join(connected_components(links).withColumnRenamed("node", "id"), "id", "left")
-    members = stored(banded.join(large.select("id", "n_shingles", known), "id"))
-    sums = [F.count("*").alias("n"), F.sum("n_shingles").alias("size"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("ids")]
-    bands = members.groupBy("band", "known").agg(*sums)
-    most = F.max(F.struct("n", "size", "known"))
-    bands = bands.groupBy("band").agg(F.count("*").alias("components"), most.alias("most"), F.sum("n").alias("n"), F.sum("size").alias("size"), F.sum("ids").alias("ids"))
-    bands = bands.where("components > 1").groupBy("n", "ids").agg(F.min(F.struct("band", "most", "size")).alias("one"))
-    bands = bands.select("one.*", "n")
-    whole = _parts(F.col("n"), F.col("size")) == 1
-    rest = _parts(F.col("n") - F.col("most.n"), F.col("size") - F.col("most.size"))
-    own = _parts(F.col("most.n"), F.col("most.size"))
-    bands = bands.select(
-        F.col("band").alias("key"),
-        F.when(~whole, F.col("most.known")).alias("most"),
-        F.when(whole, 1).otherwise(rest).alias("others"),
-        F.when(whole, 0).otherwise(own).alias("own"),
-    )
-    members = members.withColumnRenamed("band", "key").join(bands, "key")
-    apart = F.col("known").eqNullSafe(F.col("most"))
-    block = F.when(apart, F.col("others") + _block("own")).otherwise(_block("others"))
-    last = F.col("others") - 1 + F.when(apart, 0).otherwise(F.col("own"))
-    members = members.select("key", "id", "known", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
-    return members.select("*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    components = connected_components(links).withColumnRenamed("node", "id")
+    large = clusters.where("parts > 1").join(components, "id", "left").withColumn("known", F.coalesce("component", "id"))
+    large = stored(large.select("id", "cluster", "known", "n_shingles"))
+    sizes = large.groupBy("cluster", "known").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    sizes = sizes.groupBy("cluster").agg(F.max(F.struct("n", "size", "known")).alias("most"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+    left = _parts(F.col("n") - F.col("most.n"), F.col("size") - F.col("most.size"))
+    sizes = sizes.where("n > most.n").select("cluster", F.col("most.known").alias("most"), left.alias("left"))
+    own = F.when(F.col("known") != F.col("most"), _block("left")).alias("own")
+    members = stored(large.join(sizes, "cluster").select("id", F.col("cluster").alias("key"), "known", "n_shingles", own))
+
+    banded = members.select("id", "key", "own").join(classes.select("id", "bands"), "id")
+    wanted = banded.where("own IS NOT NULL").select(F.explode("bands").alias("band"), "key", F.col("own").alias("part"))
+    # All texts of a band are in one cluster.
+    met = banded.select("id", F.explode("bands").alias("band")).join(wanted.distinct(), "band")
+    met = stored(met.select("id", "key", "part").distinct()).join(members, ["id", "key"])
+    met = met.withColumn("guest", ~F.col("own").eqNullSafe(F.col("part")))
+    guests = met.where("guest").groupBy("key", "part").agg(_parts(F.count("*"), F.sum("n_shingles")).alias("blocks"))
+    met = met.join(guests, ["key", "part"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    return met.withColumn("block", F.explode(F.when(F.col("guest"), F.array(_block("blocks"))).otherwise(every)))
 
 
 def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -176,7 +171,7 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     parts = clusters.groupBy("cluster").agg(_parts(F.count("*"), F.sum("n_shingles")).alias("parts"))
     clusters = clusters.join(parts, "cluster")
     links = stored(_links(_first_members(clusters, ties), rows))
-    links = links.union(_links(_open_members(clusters, banded, links), rows))
+    links = links.union(_links(_open_members(clusters, classes, links), rows))
 
     several = same.groupBy("id").agg(F.count("*").alias("n")).where("n > 1")
     repeated = same.join(classes.select("id").union(several.select("id")), "id", "left_semi").select("id", "first")
