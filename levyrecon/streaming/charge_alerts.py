@@ -24,6 +24,7 @@ ENTRIES = T.StructType([*LEVY_REGISTER.fields, T.StructField("day", T.DateType()
 CHARGES = T.StructType([T.StructField("charge_id", T.StringType()), T.StructField("posted", T.TimestampNTZType()), T.StructField("day", T.DateType())])
 CLOCK = T.StructType([T.StructField("latest", T.TimestampNTZType()), T.StructField("batch_id", T.LongType())])
 ALERTS = T.StructType([*LEVY_REGISTER.fields, T.StructField("deadline", T.TimestampNTZType())])
+ALERT_DAYS = T.StructType([T.StructField("day", T.DateType())])
 
 
 def late_charges(entries: DataFrame, charges: DataFrame, latest: dt.datetime | None, max_hours: int) -> DataFrame:
@@ -32,7 +33,7 @@ def late_charges(entries: DataFrame, charges: DataFrame, latest: dt.datetime | N
     due = entries.select(*ENTRY, (F.col("coll_date") + hours).alias("deadline")).distinct()
     due = due.where(F.col("deadline") < F.lit(latest).cast("timestamp_ntz"))
     in_time = F.col("posted").between(F.col("coll_date") - hours, F.col("deadline"))
-    return due.join(charges.distinct(), (F.col("chrg_tran_id") == F.col("charge_id")) & in_time, "left_anti")
+    return due.join(charges, (F.col("chrg_tran_id") == F.col("charge_id")) & in_time, "left_anti")
 
 
 def start_late_charge_alerts(
@@ -60,7 +61,6 @@ def _alerting(store_path: str, max_hours: int):
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
         entries = batch.where("coll_flg = 'Y'").select(*ENTRY, F.to_date("coll_date").alias("day"))
         charges = batch.where("charge_id IS NOT NULL AND pstd_flg = 'Y'").select("charge_id", "posted", F.to_date("posted").alias("day"))
         for rows, name in ((entries, "entries"), (charges, "charges")):
@@ -74,7 +74,6 @@ def _alerting(store_path: str, max_hours: int):
         touched = {r.day for r in entries.select("day").distinct().collect()}
         for row in charges.select("day").distinct().collect():
             touched |= {row.day + dt.timedelta(days=k) for k in range(-near.days, near.days + 1)}
-        batch.unpersist()
         stored = _table(spark, f"{store_path}/entries", ENTRIES)
         if latest is not None:
             fell_due = F.col("day") <= latest.date()
@@ -88,7 +87,10 @@ def _alerting(store_path: str, max_hours: int):
         alerts = late_charges(stored.where(F.col("day").isin(*touched)), known, latest, max_hours)
         alerts = alerts.withColumn("day", F.to_date("coll_date")).checkpoint()
         present = [r.day for r in alerts.select("day").distinct().collect()]
-        replace_days(alerts, f"{store_path}/alerts", sorted(touched), present, "day")
+        # Most days have no alerts, before or after; only those that lose their last one are emptied.
+        held = _table(spark, f"{store_path}/alerts", ALERT_DAYS).distinct().collect()
+        changed = touched & {*present, *(r.day for r in held)}
+        replace_days(alerts, f"{store_path}/alerts", sorted(changed), present, "day")
 
     return update
 

@@ -90,3 +90,13 @@ def test_late_charges_in_any_order(spark, scratch, order, backwards):
         got = charge_alerts.read_late_charge_alerts(spark, f"{scratch}/store").collect()
         assert len(got) == len(set(got)) and {tuple(r) for r in got} == late(seen[1], seen[0])
     assert got
+
+
+def test_only_days_with_alerts_are_written(spark, scratch):
+    i = LevyInputs.from_dir(spark, tables("sf0.001"))
+    i.ledger.write.parquet(f"{scratch}/ledger")
+    i.levy_register.write.parquet(f"{scratch}/register")
+    streams = [ledger_file_stream(spark, f"{scratch}/register", schema=LEVY_REGISTER), ledger_file_stream(spark, f"{scratch}/ledger")]
+    run_to_end(charge_alerts.start_late_charge_alerts(*streams, f"{scratch}/store"))
+    days = {r.coll_date.date() for r in charge_alerts.read_late_charge_alerts(spark, f"{scratch}/store").collect()}
+    assert days and {name for name in os.listdir(f"{scratch}/store/alerts") if name.startswith("day=")} == {f"day={day}" for day in days}
