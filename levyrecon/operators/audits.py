@@ -30,6 +30,8 @@ REGISTER_COLUMNS = [
     "coll_flg",
 ]
 
+LEGS_PER_TASK = 250_000  # in the balance check; they take about 225 MB
+
 
 def leg_payment_types(ledger: DataFrame, cfg: LevyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Payment type code of every credit leg; repeated legs give one row."""
@@ -345,17 +347,26 @@ def unbalanced_transactions(ledger: DataFrame) -> DataFrame:
     """
     transaction = ["bank_id", "tran_date", "tran_id"]
     kept = ledger.where((F.col("pstd_flg") == "Y") & F.coalesce(F.col("del_flg") != "Y", F.lit(True)))
-    legs = kept.groupBy(*transaction, "part_tran_srl_num").agg(
-        F.max(F.struct("part_tran_type", "tran_amt")).alias("leg")
+    kind, amount = F.col("part_tran_type"), F.col("tran_amt")
+    # Of copies that differ, the greatest type counts, and its greatest amount. As numbers, types are
+    # compared without sorting the legs.
+    rank = F.when(kind > "D", 4).when(kind == "D", 3).when(kind > "C", 2).when(kind == "C", 1).otherwise(0)
+    # Almost every leg is a group of its own, so gathering them before they are dealt out saves nothing.
+    # A task gets so many legs, however large the ledger is, and its memory stays the same.
+    leg_key = [*transaction, "part_tran_srl_num"]
+    dealt = kept.select(*leg_key, kind, amount).repartition(1 + ledger.count() // LEGS_PER_TASK, *leg_key)
+    legs = dealt.groupBy(*leg_key).agg(
+        F.max(rank).alias("rank"),
+        F.max(F.when(kind == "D", amount)).alias("debit"),
+        F.max(F.when(kind == "C", amount)).alias("credit"),
     )
 
-    def total(kind: str) -> Column:
-        amount = F.when(F.col("leg.part_tran_type") == kind, F.col("leg.tran_amt"))
-        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,2)")
+    def total(rank: int, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("rank") == rank, F.col(name))), F.lit(0)).cast("decimal(28,2)")
 
     return (
         legs.groupBy(*transaction)
-        .agg(F.count(F.lit(1)).alias("legs"), total("D").alias("debits"), total("C").alias("credits"))
+        .agg(F.count(F.lit(1)).alias("legs"), total(3, "debit").alias("debits"), total(1, "credit").alias("credits"))
         .withColumn("difference", (F.col("debits") - F.col("credits")).cast("decimal(28,2)"))
         .where("difference != 0")
     )

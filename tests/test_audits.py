@@ -1,7 +1,10 @@
 """Data-quality audits on small hand-made rows, odd ones included."""
 
+import datetime as dt
+from decimal import Decimal
+
 from levyrecon.operators import audits
-from levyrecon.schemas import ACCOUNT_DIM, ACCOUNT_MASTER, BRANCH_STATE, CUSTOMER_MASTER
+from levyrecon.schemas import ACCOUNT_DIM, ACCOUNT_MASTER, BRANCH_STATE, CUSTOMER_MASTER, LEDGER
 
 
 def test_dimension_key_audit_counts_rows_and_distinct_rows(spark):
@@ -81,3 +84,18 @@ def test_register_duplicates_and_bvn_conflicts(spark):
         ("C1", 2, "22000000001", " 22000000001"),
         ("C3", 2, "23000000003", "22000000003"),
     }
+
+
+def test_balance_gathers_legs_in_small_tasks(spark, monkeypatch):
+    # Made-up legs: a balanced transaction in three copies, one with copies that differ, one of odd types.
+    day, at = dt.date(2023, 11, 19), dt.datetime(2023, 11, 19, 8)
+    legs = [("T1", "1", "D", 5), ("T1", "2", "C", 5)] * 3
+    legs += [("T2", "1", "C", 9), ("T2", "1", "D", 4), ("T2", "1", "D", None), ("T2", "2", "C", 1)]
+    legs += [("T3", "1", "d", 7), ("T3", "1", "D", 7), ("T3", "2", "C", 3), ("T4", "1", "C", None), ("T4", "2", "CR", 8)]
+    rows = [("NG", day, t, leg, kind, "A", amount and Decimal(amount), "T", "CI", "", "", "Y", None, day, at, at) for t, leg, kind, amount in legs]
+    ledger = spark.createDataFrame(rows, LEDGER)
+    monkeypatch.setattr(audits, "LEGS_PER_TASK", 4)
+    found = audits.unbalanced_transactions(ledger)
+    assert {(r.tran_id, r.legs, r.debits, r.credits, r.difference) for r in found.collect()} == {("T2", 2, 4, 1, 3), ("T3", 2, 0, 3, -3)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "part_tran_srl_num" in plan and "SortAggregate" not in plan and f", {1 + len(rows) // 4}), REPARTITION_BY_NUM" in plan
