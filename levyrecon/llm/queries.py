@@ -12,7 +12,7 @@ from levyrecon.llm import byte_pairs
 from levyrecon.llm.decontamination import benchmark_leaks
 from levyrecon.llm.fingerprints import edited_fingerprints
 from levyrecon.llm.frames import sums_before
-from levyrecon.llm.licences import licensed_files
+from levyrecon.llm.licences import SIGN, licensed_files
 from levyrecon.llm.near_duplicates import near_duplicate_groups
 from levyrecon.llm.personal_data import find_personal_data
 from levyrecon.llm.quality import held_out, learn_quality, with_quality
@@ -23,6 +23,8 @@ from levyrecon.llm.token_files import read_token_files, token_checksums, write_t
 from levyrecon.llm.warc import read_archives, write_archives
 from levyrecon.session import checkpoint_dir
 
+OPENING = 100  # characters in which a licence file names its licence
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -123,6 +125,12 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Finds the licence of every document, which lies in the directory of its source and language."""
+    """Finds the licence of every document, which lies in the directory of its source and language.
+
+    A document that opens with a licence is that directory's licence file: the others without a
+    notice of their own take what it declares.
+    """
     documents = table(spark, tables_dir, "documents")
-    return licensed_files(documents.withColumn("path", F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string"))))
+    opens = F.substring(F.ltrim("text"), 1, OPENING).rlike(SIGN)
+    name = F.concat(F.when(opens, F.lit("LICENSE-")).otherwise(F.lit("")), F.col("doc_id").cast("string"))
+    return licensed_files(documents.withColumn("path", F.concat_ws("/", "source", "lang", name)))

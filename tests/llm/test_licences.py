@@ -1,6 +1,7 @@
 import random
 
 from levyrecon.llm.licences import full_texts, licensed_files
+from levyrecon.llm.queries import document_licences
 
 
 def test_headers_and_inheritance(spark):
@@ -73,3 +74,29 @@ def test_inheritance_equals_a_search_upwards(spark):
     found = {r.path: r.licence for r in licensed_files(df).collect()}
     assert found == {path: upwards(path) for path, _ in files}
     assert len(set(found.values())) == 4
+
+
+def test_documents_inherit_from_those_that_open_with_a_licence(spark, scratch):
+    # Made-up documents: one is a notice, one a full text, one long text only begins with the word.
+    rows = [
+        (1, "Short.\nReleased under the MIT License.", "en", "web"),
+        (2, "Plain words", "en", "web"),
+        (3, "Plain words " * 20 + "\nLicensed under CC BY-NC 4.0.", "en", "web"),
+        (4, dict(full_texts())["Apache-2.0"], "de", "web"),
+        (5, None, "de", "web"),
+        (6, "License to drive. " + "Other words. " * 200 + "Released under the MIT License.", "fr", "web"),
+        (-7, "Plain words", "fr", "web"),
+        (8, "Plain words", None, "web"),
+    ]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: (r.licence, r.origin) for r in document_licences(spark, scratch).collect()}
+    assert found == {
+        1: ("MIT", "header"),
+        2: ("MIT", "directory"),
+        3: ("CC-BY-NC-4.0", "header"),
+        4: ("Apache-2.0", "header"),
+        5: ("Apache-2.0", "directory"),
+        6: ("MIT", "header"),
+        -7: (None, None),
+        8: (None, None),
+    }
