@@ -177,7 +177,9 @@ def charge_debits(
             F.max("part_tran_srl_num").alias("max_cr_leg"),
         )
     )
-    debits = _posted_debits(ledger, days).join(credit_keys, ["tran_date", "tran_id", "tran_amt"])
+    debits = _posted_debits(ledger, days).join(
+        credit_keys.hint("shuffle_hash"), ["tran_date", "tran_id", "tran_amt"]
+    )
     debits = debits.where(
         (F.col("min_cr_leg") != F.col("part_tran_srl_num"))
         | (F.col("max_cr_leg") != F.col("part_tran_srl_num"))
@@ -321,7 +323,8 @@ def ledger_of_transfers(ledger: DataFrame, transfers: DataFrame) -> DataFrame:
     span = transfers.agg(span).scalar()
     within = day.between(span.getField("lo"), span.getField("hi"))
     bounded = ledger.where(within & F.array_contains(span.getField("days"), day))
-    return bounded.join(transfers, ["tran_date", "tran_id"])
+    # The transfers are few beside the ledger, whose rows then need no sorting.
+    return bounded.join(transfers.hint("shuffle_hash"), ["tran_date", "tran_id"])
 
 
 def transfer_legs(
@@ -400,10 +403,12 @@ def sender_profile(
     account_dim: DataFrame,
     best_bvn: DataFrame,
     cfg: LevyConfig = DEFAULT_CONFIG,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Adds the sender's customer, name and identity number; masks office-account senders.
 
-    Senders without an in-scope warehouse account are dropped. The name is never masked.
+    Senders without an in-scope warehouse account are dropped. The name is never masked. Columns
+    of ``senders`` named in ``keep`` come last.
     Columns: week_date, foracid, bank_id, tran_date, tran_id, customer_id, account_name, bvn,
     sender_account_number, sender_bvn.
     """
@@ -423,4 +428,5 @@ def sender_profile(
         "bvn",
         rules.mask_sender("customer_id", "foracid", cfg).alias("sender_account_number"),
         rules.mask_sender("customer_id", "bvn", cfg).alias("sender_bvn"),
+        *keep,
     )

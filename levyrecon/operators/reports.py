@@ -41,7 +41,6 @@ CATEGORIZED_COLUMNS = [*DETAIL_BODY, "category"]
 def categorized_detail(
     legs: DataFrame,
     matches: DataFrame,
-    debit_summary: DataFrame,
     profiles: DataFrame,
     account_dim: DataFrame,
     best_bvn: DataFrame,
@@ -50,7 +49,8 @@ def categorized_detail(
     """Levied credit legs with receiver, sender, codes and channel category.
 
     A credit leg qualifies when its (account, day, transaction, leg) is a register match, its
-    receiving account is in scope with an eligible type, and its transfer has a sender profile.
+    receiving account is in scope with an eligible type, and its transfer has a sender profile
+    (which here carries the transfer's funding source, ``source1``).
     Distinct rows of week_date, the 15 detail columns and category. The category depends only
     on the leg and its transfer, so dropping it leaves distinct detail rows.
     """
@@ -83,14 +83,14 @@ def categorized_detail(
         "sender_account_number",
         F.col("account_name").alias("sender_account_name"),
         "sender_bvn",
+        "source1",
     )
-    funding = debit_summary.select("week_date", "bank_id", "tran_date", "tran_id", "source1")
     key = ["week_date", "bank_id", "tran_date", "tran_id"]
+    # Joined by transfer last, equal rows already lie together and are not dealt out again.
     rows = (
         credits.join(receivers, ["foracid", "bank_id"])
-        .join(senders, key)
-        .join(funding, key, "left")
         .join(receiver_bvn, "receiver_customer_id", "left")
+        .join(senders, key)
     )
     return rows.select(
         "week_date",

@@ -13,6 +13,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from levyrecon.config import DEFAULT_CONFIG, LevyConfig
 from levyrecon.functions.dates import RunDates
@@ -20,6 +21,21 @@ from levyrecon.operators import merchants, reconcile, reports
 from levyrecon.session import stored
 from levyrecon.sources.tables import LevyInputs
 
+LEG_COLUMNS = [
+    "week_date",
+    "bank_id",
+    "tran_date",
+    "tran_id",
+    "part_tran_srl_num",
+    "part_tran_type",
+    "tran_amt",
+    "tran_type",
+    "tran_particular",
+    "pstd_user_id",
+    "pstd_date",
+    "foracid",
+]
+
 
 class LevyPlan:
     """All stages of the levy reconciliation for the run dates ``days``."""
@@ -77,7 +93,20 @@ class LevyPlan:
 
     @cached_property
     def transfer_legs(self) -> DataFrame:
-        return stored(self.levied_legs)
+        """The transfer legs with what later stages read of them.
+
+        Those look at the narrations of channel credits alone, and at the day of posting.
+        """
+        i = self.inputs
+        told = (F.col("part_tran_type") == "C") & (F.col("pstd_user_id") == self.cfg.channel_user)
+        ledger = i.ledger.withColumns(
+            {
+                "tran_particular": F.when(told, F.col("tran_particular")),
+                "pstd_date": F.to_date("pstd_date"),
+            }
+        )
+        legs = reconcile.transfer_legs(ledger, i.account_dim, self.register_match, self.cfg)
+        return stored(legs.select(*LEG_COLUMNS))
 
     @cached_property
     def debit_summary(self) -> DataFrame:
@@ -101,6 +130,13 @@ class LevyPlan:
             self.transfer_sender, self.inputs.account_dim, self.best_bvn, self.cfg
         )
 
+    @cached_property
+    def funded_senders(self) -> DataFrame:
+        """The sender profiles with the funding source of their transfers, from one aggregation."""
+        return reconcile.sender_profile(
+            self.debit_summary, self.inputs.account_dim, self.best_bvn, self.cfg, ("source1",)
+        )
+
     # Detail and reports ----------------------------------------------------------------
     @cached_property
     def categorized(self) -> DataFrame:
@@ -108,8 +144,7 @@ class LevyPlan:
         return reports.categorized_detail(
             self.transfer_legs,
             self.register_match,
-            self.debit_summary,
-            self.sender_profile,
+            self.funded_senders,
             self.inputs.account_dim,
             self.best_bvn,
             self.cfg,

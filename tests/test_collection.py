@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from golden import RUN_DATE, golden_inputs
 from levyrecon.functions.dates import RunDates
 from levyrecon.operators.collection import levy_charge_differences, unlevied_credits
+from levyrecon.plans.levy import LEG_COLUMNS, LevyPlan
 from levyrecon.plans.restatement import levy_detail_restatement
 
 
@@ -58,3 +59,11 @@ def test_late_postings_restate_the_detail(spark):
         ("REMOVED", "T2", "Ada"),
     ]
     assert levy_detail_restatement(i, RunDates.of(RUN_DATE)).count() == 0
+
+
+def test_stored_legs_hold_what_the_detail_reads(spark):
+    i = golden_inputs(spark)
+    legs = LevyPlan(i, RUN_DATE).transfer_legs
+    assert legs.columns == LEG_COLUMNS
+    told = legs.where("tran_particular IS NOT NULL")
+    assert told.count() == told.where("part_tran_type = 'C' AND pstd_user_id = 'CDCI'").count() > 0
