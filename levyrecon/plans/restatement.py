@@ -14,22 +14,38 @@ from levyrecon.session import stored
 from levyrecon.sources.tables import LevyInputs
 
 
-def detail_as_first_reported(
+TRANSFER = ["week_date", "tran_date", "tran_id"]
+
+
+def restated_plans(
     inputs: LevyInputs, days: RunDates, cfg: LevyConfig = DEFAULT_CONFIG
-) -> DataFrame:
-    """The levy detail of each run date from what was posted by the end of that date.
+) -> tuple[LevyPlan, LevyPlan]:
+    """The plans of the final levy detail and of the first reported one, for transfers that can differ.
 
-    Charges fall on the run date itself, so theirs is a test of single ledger rows; the legs of
-    the levied transfers are tested once they carry the run date. The register needs no test: an
-    entry matches only a debit posted on the day the entry was collected.
+    The first one comes from what was posted by the end of each run date. Charges fall on the run
+    date itself, so theirs is a test of single ledger rows; the legs of the levied transfers are
+    tested once they carry the run date. The register needs no test: an entry matches only a debit
+    posted on the day the entry was collected.
+
+    A transfer's detail rows depend on its own legs and register matches alone. So both versions
+    are equal where no leg was late and the first charges match all that the final ones do.
     """
     on_time = F.to_date("pstd_date") <= F.col("tran_date")
+    whole = LevyPlan(inputs, days, cfg)
     charges = LevyPlan(replace(inputs, ledger=inputs.ledger.where(on_time)), days, cfg)
-    first = LevyPlan(inputs, days, cfg)
-    first.use_stage("register_match", charges.register_match)
-    legs = first.levied_legs.where(F.to_date("pstd_date") <= F.col("week_date"))
-    first.use_stage("transfer_legs", stored(legs))
-    return first.levy_detail
+    entry = [*TRANSFER, "foracid", "part_tran_srl_num"]
+    late_matches = whole.register_match.join(charges.register_match, entry, "left_anti")
+    posted_late = F.col("pstd_date") > F.col("week_date")
+    late_legs = whole.transfer_legs.where(posted_late)
+    differ = stored(late_matches.select(*TRANSFER).union(late_legs.select(*TRANSFER)).distinct())
+
+    legs = stored(whole.transfer_legs.join(differ, TRANSFER, "left_semi"))
+    final, first = LevyPlan(inputs, days, cfg), LevyPlan(inputs, days, cfg)
+    final.use_stage("register_match", whole.register_match.join(differ, TRANSFER, "left_semi"))
+    first.use_stage("register_match", charges.register_match.join(differ, TRANSFER, "left_semi"))
+    final.use_stage("transfer_legs", legs)
+    first.use_stage("transfer_legs", legs.where(~posted_late))
+    return final, first
 
 
 def levy_detail_restatement(
@@ -39,8 +55,7 @@ def levy_detail_restatement(
 
     Both versions hold each row once, so a row of a single version is a group of one.
     """
-    final = LevyPlan(inputs, days, cfg).levy_detail
-    first = detail_as_first_reported(inputs, days, cfg)
+    final, first = (plan.levy_detail for plan in restated_plans(inputs, days, cfg))
     return (
         final.withColumn("change", F.lit("ADDED"))
         .unionByName(first.withColumn("change", F.lit("REMOVED")))

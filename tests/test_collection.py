@@ -10,7 +10,7 @@ from golden import RUN_DATE, golden_inputs
 from levyrecon.functions.dates import RunDates
 from levyrecon.operators.collection import levy_charge_differences, unlevied_credits
 from levyrecon.plans.levy import LEG_COLUMNS, LevyPlan
-from levyrecon.plans.restatement import levy_detail_restatement
+from levyrecon.plans.restatement import levy_detail_restatement, restated_plans
 
 
 def test_charges_that_differ_from_the_levy_due(spark):
@@ -59,6 +59,19 @@ def test_late_postings_restate_the_detail(spark):
         ("REMOVED", "T2", "Ada"),
     ]
     assert levy_detail_restatement(i, RunDates.of(RUN_DATE)).count() == 0
+    # Only the transfers that a late posting touches are worked out twice.
+    for plan in restated_plans(replace(i, ledger=ledger), RunDates.of(RUN_DATE)):
+        assert {r.tran_id for r in plan.transfer_legs.collect()} == {"T1", "T2"}
+
+
+def test_late_charges_restate_the_detail(spark):
+    i = golden_inputs(spark)
+    # The levy of one charge is posted a day late, so the first report lacks what it was collected for.
+    late = (F.col("tran_id") == "S1") & (F.col("part_tran_type") == "C")
+    posted = F.when(late, F.lit(dt.datetime(2023, 11, 20))).otherwise(F.col("pstd_date"))
+    ledger = i.ledger.withColumn("pstd_date", posted.cast("timestamp_ntz"))
+    rows = levy_detail_restatement(replace(i, ledger=ledger), RunDates.of(RUN_DATE)).collect()
+    assert [(r.change, r.tran_id) for r in rows] == [("ADDED", "T1")]
 
 
 def test_stored_legs_hold_what_the_detail_reads(spark):
