@@ -93,8 +93,7 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     sketched = stored(rows.mapInPandas(_sketched, "id long, n_shingles long, digest binary, bands array<long>"))
     known = sketched.where("id IS NOT NULL AND digest IS NOT NULL")
     copies = known.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = stored(copies.drop("n"))
-    same = known.select("id", "digest").join(copies, "digest").where("id <> first").distinct()
+    same = stored(known.select("id", "digest").join(copies.drop("n"), "digest").where("id <> first").distinct())
     classes = known.join(same, ["id", "digest"], "left_anti")
 
     banded = classes.select("id", F.explode("bands").alias("band"))

@@ -103,3 +103,27 @@ def test_components_of_paths_and_stars(spark):
     path = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(path, "a long, b long")).collect()}
     assert found == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 160), 100)}
+
+
+def test_components_of_a_random_graph(spark):
+    random.seed(6)
+    edges = [(random.randrange(600), random.randrange(600)) for _ in range(330)] + [(None, 3), (5, 5), (1, 2), (2, 1)]
+    group = {k: k for k in range(600)}
+    for a, b in edges:
+        if a is not None:
+            low, high = sorted((group[a], group[b]))
+            group = {k: low if g == high else g for k, g in group.items()}
+    found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    linked = {node for a, b in edges if a is not None and a != b for node in (a, b)}
+    assert sorted(map(tuple, found)) == sorted((node, group[node]) for node in linked)
+
+
+def test_components_take_few_jobs(spark):
+    """Each job and exchange costs the driver threads and memory, however small the graph."""
+    edges = spark.createDataFrame([(0, k) for k in range(1, 41)], "a long, b long")
+    spark.sparkContext.setJobGroup("few-jobs", "components of a star")
+    try:
+        assert connected_components(edges).count() == 41
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few-jobs")) <= 10
