@@ -7,7 +7,8 @@
 3. Within a cluster, sketches are compared first; where the corrected estimate comes near the
    threshold and the two aren't connected yet, the full sets decide. Clusters of over CLUSTER
    classes or LOAD characters are dealt out as pairs of blocks, so that no task holds more than two.
-4. Components of the confirmed links are the groups.
+4. Confirmed links tie each text to the first of its cluster that it hangs together with. Components
+   of these ties are the groups.
 
 A pair at the threshold shares no band with a probability of (1 - 0.75^6)^80, about 2 in 10 million.
 """
@@ -45,10 +46,11 @@ def _sketched(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"id": frame["id"], "n_shingles": sizes, "digest": digests, "bands": bands})
 
 
-def links_within(members: list[tuple[int, int, str]], across: bool) -> Iterator[tuple[int, int]]:
-    """Confirmed links that connect the members (id, block, text) as all links would.
+def ties_within(members: list[tuple[int, int, str]], across: bool) -> list[tuple[int, int]]:
+    """Ties each member (id, block, text) to the first one that confirmed links connect it with.
 
-    With `across`, only pairs from different blocks are looked at.
+    With `across`, only pairs from different blocks are looked at. Ties to one member, not links from
+    text to text, leave the component search no paths to shorten, except between blocks.
     """
     ids, blocks = [m[0] for m in members], np.array([m[1] for m in members])
     sets = [shingle_set(word_hashes(m[2])) for m in members]
@@ -70,7 +72,8 @@ def links_within(members: list[tuple[int, int, str]], across: bool) -> Iterator[
             both = len(np.intersect1d(sets[k], sets[other], assume_unique=True))
             if 100 * both >= PERCENT * (sizes[k] + sizes[other] - both):
                 group[group == group[other]] = group[k]
-                yield ids[k], ids[other]
+    _, firsts, places = np.unique(group, return_index=True, return_inverse=True)
+    return [(ids[k], ids[first]) for k, first in enumerate(firsts[places].tolist()) if k != first]
 
 
 def _linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -78,7 +81,7 @@ def _linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = ["cluster", "low", "high", "id", "block", "text"]
     rows = (row for frame in frames for row in zip(*(frame[c] for c in columns), strict=True))
     for (_, low, high), members in groupby(rows, itemgetter(0, 1, 2)):
-        found = list(links_within([m[3:] for m in members], low != high))
+        found = ties_within([m[3:] for m in members], low != high)
         if found:
             yield pd.DataFrame(found, columns=["a", "b"])
 

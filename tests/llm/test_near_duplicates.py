@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from levyrecon.llm import near_duplicates
-from levyrecon.llm.near_duplicates import near_duplicate_groups
+from levyrecon.llm.near_duplicates import near_duplicate_groups, ties_within
 from levyrecon.operators.components import connected_components
 
 
@@ -99,6 +99,13 @@ def test_an_id_of_two_copies_links_their_groups(spark):
     assert len(found) == 4 and {r.component_id for r in found} == {1}
 
 
+def test_a_chain_in_one_cluster_hangs_on_its_first_text():
+    """Only neighbours in the chain are linked; the component search is spared the path."""
+    words = [f"word{k}" for k in range(100)]
+    members = [(key, 0, " ".join(words[start : start + 60])) for key, start in [(1, 0), (2, 12), (3, 6), (4, 18)]]
+    assert ties_within([*members, (5, 0, "another text of a few words")], across=False) == [(2, 1), (3, 1), (4, 1)]
+
+
 def test_components_of_paths_and_stars(spark):
     path = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(path, "a long, b long")).collect()}
